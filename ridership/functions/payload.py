@@ -79,11 +79,16 @@ def payload_reason(result: Column | str, spec: ReportSpec) -> Column:
 
 
 def decoded_fields(result: Column | str, spec: ReportSpec) -> dict[str, Column]:
-    """One count column per field of ``spec`` plus ``valid``, true when every field decodes."""
+    """One count column per field of ``spec`` plus ``valid``, true when every field decodes.
+
+    A payload decodes only as a whole: when any field fails, every count is null.
+    """
     tokens = payload_tokens(result)
-    out = {f.name: _count(_token(tokens, f.token), f.width) for f in spec.fields}
+    raw = {f.name: _count(_token(tokens, f.token), f.width) for f in spec.fields}
     valid = F.lit(True)
     for name in spec.field_names:
-        valid = valid & out[name].isNotNull()
-    out["valid"] = F.coalesce(valid, F.lit(False))
+        valid = valid & raw[name].isNotNull()
+    valid = F.coalesce(valid, F.lit(False))
+    out = {name: F.when(valid, c) for name, c in raw.items()}
+    out["valid"] = valid
     return out

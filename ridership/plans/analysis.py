@@ -210,3 +210,53 @@ def late_impact_by_hour(spark: SparkSession, data_dir: str, lag_hours: int = 8)
         F.col("malePercent").alias("malePercent_full"),
         "malePercent_published",
     )
+
+
+def passenger_count_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    history_days: int = 14,
+    alpha: float = 0.25,
+    until: str | None = None,
+    min_hours: int = 12,
+) -> DataFrame:
+    """Forecast the next day's hourly passenger counts from the hourly gender totals.
+
+    The forecast for an hour of the day is an exponentially weighted mean of that hour's
+    count over the last ``history_days`` days (weight ``(1 - alpha) ** age``), with hours
+    without a report row counted as zero. ``low`` and ``high`` bound it by two weighted
+    standard deviations. The last day of history is ``until`` (UTC date) or the latest day
+    with at least ``min_hours`` report hours, which keeps stray clock-skewed days out.
+    """
+    sums = _gender_sums(spark, data_dir).select(
+        floor_div(F.col("hour"), 24).alias("day"), F.pmod("hour", F.lit(24)).alias("hod"), "peopleNum"
+    )
+    if until is not None:
+        last = F.lit(int(utc_timestamp(until).timestamp()) // 86_400)
+    else:
+        days = sums.groupBy("day").agg(F.count(F.lit(1)).alias("hours"))
+        last = days.where(F.col("hours") >= min_hours).select(F.max("day")).scalar()
+    window = sums.where((F.col("day") <= last) & (F.col("day") > last - F.lit(history_days)))
+    present = window.select("day").distinct()
+    grid = present.select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod"))
+    filled = grid.join(window, ["day", "hod"], "left").select(
+        "day", "hod", F.coalesce("peopleNum", F.lit(0).cast("long")).cast("double").alias("y")
+    )
+    w = F.pow(F.lit(1.0 - alpha), (last - F.col("day")).cast("double"))
+    stats = filled.groupBy("hod").agg(
+        (F.sum(w * F.col("y")) / F.sum(w)).alias("mean"),
+        (F.sum(w * F.col("y") * F.col("y")) / F.sum(w)).alias("sq"),
+        F.count(F.lit(1)).alias("days_used"),
+    )
+    sd = F.sqrt(F.greatest(F.col("sq") - F.col("mean") * F.col("mean"), F.lit(0.0)))
+    target = (last + F.lit(1)) * F.lit(24) + F.col("hod")
+    out = stats.select(
+        target.alias("hour"),
+        F.col("mean").alias("forecast_people"),
+        F.greatest(F.col("mean") - F.lit(2.0) * sd, F.lit(0.0)).alias("low"),
+        (F.col("mean") + F.lit(2.0) * sd).alias("high"),
+        "days_used",
+    )
+    return rep.with_report_keys(out).select(
+        "time_day", "time_hour", "forecast_people", "low", "high", "days_used"
+    )

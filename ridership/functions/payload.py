@@ -78,17 +78,27 @@ def payload_reason(result: Column | str, spec: ReportSpec) -> Column:
     return F.when(result.isNull(), F.lit(REASON_NULL)).otherwise(F.coalesce(*per_token))
 
 
+def parsed_counts(result: Column | str, spec: ReportSpec) -> Column:
+    """All counts of ``spec`` as one array in field order, or null when any fails to decode.
+
+    Project this once and read its elements, so each token is parsed once per record.
+    """
+    tokens = payload_tokens(result)
+    parsed = F.array(*[_count(_token(tokens, f.token), f.width) for f in spec.fields])
+    complete = parsed[0].isNotNull()
+    for i in range(1, len(spec.fields)):
+        complete = complete & parsed[i].isNotNull()
+    return F.when(complete, parsed)
+
+
 def decoded_fields(result: Column | str, spec: ReportSpec) -> dict[str, Column]:
     """One count column per field of ``spec`` plus ``valid``, true when every field decodes.
 
-    A payload decodes only as a whole: when any field fails, every count is null.
+    A payload decodes only as a whole: when any field fails, every count is null. The
+    columns are expressions; ``ridership.operators.decode.decode`` projects the parsed
+    array first so that the payload is parsed once.
     """
-    tokens = payload_tokens(result)
-    raw = {f.name: _count(_token(tokens, f.token), f.width) for f in spec.fields}
-    valid = F.lit(True)
-    for name in spec.field_names:
-        valid = valid & raw[name].isNotNull()
-    valid = F.coalesce(valid, F.lit(False))
-    out = {name: F.when(valid, c) for name, c in raw.items()}
-    out["valid"] = valid
+    parsed = parsed_counts(result, spec)
+    out = {f.name: parsed[i] for i, f in enumerate(spec.fields)}
+    out["valid"] = parsed.isNotNull()
     return out

@@ -9,17 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridership.functions.payload import decoded_fields, payload_reason
+from ridership.functions.payload import parsed_counts, payload_reason
 from ridership.operators import filters
 from ridership.specs import ReportSpec
 
 ON_ERROR = ("fail", "drop")
 
 
+PARSED = "_counts"
+
+
 def decode(records: DataFrame, spec: ReportSpec, result: str = "result") -> DataFrame:
-    """Add one count column per field of ``spec`` and ``valid``; malformed rows get nulls."""
-    cols = decoded_fields(result, spec)
-    return records.withColumns(cols)
+    """Add one count column per field of ``spec`` and ``valid``; malformed rows get nulls.
+
+    The payload is parsed once into an array column; the counts are its elements. The
+    array is referenced by every count, so the optimizer keeps it as one projection.
+    """
+    parsed = records.withColumn(PARSED, parsed_counts(result, spec))
+    counts = {f.name: F.col(PARSED)[i] for i, f in enumerate(spec.fields)}
+    counts["valid"] = F.col(PARSED).isNotNull()
+    return parsed.withColumns(counts).drop(PARSED)
 
 
 def with_people(df: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -67,6 +76,30 @@ def select_records(
     return rows
 
 
+def usable(
+    records: DataFrame,
+    spec: ReportSpec,
+    start=None,
+    end=None,
+    max_records: int | None = None,
+    on_error: str = "fail",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Qualifying records decoded, malformed ones kept with null counts and ``valid`` false.
+
+    Aggregates over this skip malformed rows by their nulls and need no row filter, so the
+    payload is parsed once per record. With ``on_error="fail"`` a malformed payload raises.
+    """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    rows = select_records(records, spec, start, end, max_records)
+    decoded = decode(rows, spec)
+    if on_error == "fail":
+        decoded = handle_errors(decoded, spec, "fail")
+    decoded = with_people(decoded, spec)
+    return decoded.select(*spec.observation_columns, "valid", *keep)
+
+
 def observations(
     records: DataFrame,
     spec: ReportSpec,
@@ -84,3 +117,23 @@ def observations(
     rows = select_records(records, spec, start, end, max_records)
     decoded = with_people(handle_errors(decode(rows, spec), spec, on_error), spec)
     return decoded.select(*spec.observation_columns, *keep)
+
+
+def malformed(records: DataFrame, specs: tuple[ReportSpec, ...]) -> DataFrame:
+    """Records of the ``specs`` tasks whose payload cannot be decoded, with the reason.
+
+    One scan covers all tasks: each row is parsed under its own task's spec, and the
+    reason is worked out only for the rows that fail, so a clean row is parsed once.
+    Columns: record_id, task, createTime, result, reason.
+    """
+    rows = records.where(F.col("task").isin(*[s.task for s in specs]))
+    ok = None
+    reason = None
+    for spec in specs:
+        is_task = F.col("task") == F.lit(spec.task)
+        parsed = parsed_counts("result", spec).isNotNull()
+        ok = F.when(is_task, parsed) if ok is None else ok.when(is_task, parsed)
+        why = payload_reason("result", spec)
+        reason = F.when(is_task, why) if reason is None else reason.when(is_task, why)
+    bad = rows.where(~ok)
+    return bad.select("record_id", "task", "createTime", "result", reason.alias("reason"))

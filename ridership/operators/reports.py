@@ -33,10 +33,15 @@ def hourly_sums(
 ) -> DataFrame:
     """Sums of every count per hour number (and the extra ``by`` columns).
 
-    Columns: ``by``, ``hour``, then the totals of ``spec``.
+    ``obs`` holds observations, or decoded rows with a ``valid`` column whose malformed
+    rows carry null counts; an hour with no valid row then gives no row. Columns: ``by``,
+    ``hour``, then the totals of ``spec``.
     """
     hour = hour_number("createTime", offset_hours).alias(HOUR)
-    return obs.groupBy(*by, hour).agg(*_sums(spec))
+    if "valid" not in obs.columns:
+        return obs.groupBy(*by, hour).agg(*_sums(spec))
+    sums = obs.groupBy(*by, hour).agg(*_sums(spec), F.count_if("valid").alias("_usable"))
+    return sums.where(F.col("_usable") > 0).drop("_usable")
 
 
 def hourly_totals(

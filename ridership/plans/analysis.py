@@ -15,13 +15,13 @@ from ridership.specs import AGE, GENDER
 
 
 def _gender_sums(spark, data_dir) -> DataFrame:
-    obs = dec.observations(read_records(spark, data_dir), GENDER, on_error="drop")
-    return rep.hourly_sums(obs, GENDER)
+    rows = dec.usable(read_records(spark, data_dir), GENDER, on_error="drop")
+    return rep.hourly_sums(rows, GENDER)
 
 
 def _age_sums(spark, data_dir) -> DataFrame:
-    obs = dec.observations(read_records(spark, data_dir), AGE, on_error="drop")
-    return rep.hourly_sums(obs, AGE)
+    rows = dec.usable(read_records(spark, data_dir), AGE, on_error="drop")
+    return rep.hourly_sums(rows, AGE)
 
 
 def _hour_of(ts: str) -> int:
@@ -173,9 +173,7 @@ def late_record_audit(spark: SparkSession, data_dir: str, lag_hours: int = 8) ->
 
 
 def _replay_sums(spark, data_dir, lag_hours: int) -> DataFrame:
-    obs = dec.observations(
-        read_records(spark, data_dir), GENDER, on_error="drop", keep=("storeTime",)
-    )
+    obs = dec.usable(read_records(spark, data_dir), GENDER, on_error="drop", keep=("storeTime",))
     cutoff = (hour_number("createTime") + F.lit(1 + lag_hours)) * F.lit(MICROS_PER_HOUR)
     on_time = obs.where(F.unix_micros("storeTime") < cutoff)
     return rep.hourly_sums(on_time, GENDER)

@@ -46,7 +46,7 @@ def hourly_messages(
     qualifying record.
     """
     start, end = previous_hour_range(as_of, lag_hours)
-    obs = dec.observations(records, spec, start, end, max_records=max_records, on_error=on_error)
+    obs = dec.usable(records, spec, start, end, max_records=max_records, on_error=on_error)
     return msg.to_messages(rep.report(obs, spec), spec, with_batch=True)
 
 
@@ -210,8 +210,8 @@ def _latest_history(history: DataFrame) -> DataFrame:
 
 
 def _gender_report(spark, data_dir) -> DataFrame:
-    obs = dec.observations(read_records(spark, data_dir), GENDER, on_error="drop")
-    return rep.report(obs, GENDER)
+    rows = dec.usable(read_records(spark, data_dir), GENDER, on_error="drop")
+    return rep.report(rows, GENDER)
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -316,7 +316,7 @@ def report_partition_refresh(
     )
     day = floor_div(hour_number("createTime"), 24)
     affected = records.join(touched, day == touched["day"], "left_semi")
-    obs = dec.observations(affected, GENDER, on_error="drop")
+    obs = dec.usable(affected, GENDER, on_error="drop")
     fresh = rep.report(obs, GENDER)
     (
         fresh.write.mode("overwrite")
@@ -393,7 +393,7 @@ def union_sources_gender_report(spark: SparkSession, data_dir: str) -> DataFrame
     stored = read_records(spark, data_dir).select("createTime", "task", "result")
     export = flatten_export(read_export(spark, table_path(data_dir, "recognize_export")))
     rows = stored.unionByName(export.select("createTime", "task", "result"))
-    return rep.report(dec.observations(rows, GENDER, on_error="drop"), GENDER)
+    return rep.report(dec.usable(rows, GENDER, on_error="drop"), GENDER)
 
 
 def sampled_gender_shares(

@@ -19,7 +19,7 @@ def routed_reports(records: DataFrame, batch_by: str = "hour") -> DataFrame:
     """Both reports over ``records`` as messages with their batch id (report hour or day)."""
     parts = []
     for spec in (GENDER, AGE):
-        report = rep.report(dec.observations(records, spec, on_error="drop"), spec)
+        report = rep.report(dec.usable(records, spec, on_error="drop"), spec)
         parts.append(msg.to_messages(report, spec, with_batch=True, batch_by=batch_by))
     return parts[0].unionByName(parts[1])
 

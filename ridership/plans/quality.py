@@ -55,5 +55,5 @@ def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_gender_hourly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender report over the latest version of each record id."""
     latest = latest_versions(read_records(spark, data_dir))
-    obs = dec.observations(latest, GENDER, on_error="drop")
+    obs = dec.usable(latest, GENDER, on_error="drop")
     return rep.report(obs, GENDER)

@@ -5,22 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridership.functions import (
-    format_time as _format_time,
-)
-from ridership.functions import (
-    hour_bounds as _hour_bounds,
-)
-from ridership.functions import (
-    hour_number,
-    payload_reason,
-    positional_count as _positional_count,
-    zero_safe_share as _zero_safe_share,
-)
+from ridership.functions import format_time as _format_time
+from ridership.functions import hour_bounds as _hour_bounds
+from ridership.functions import hour_number
+from ridership.functions import positional_count as _positional_count
+from ridership.functions import zero_safe_share as _zero_safe_share
 from ridership.functions.timekeys import day_key as _day_key
 from ridership.functions.timekeys import hour_key as _hour_key
 from ridership.operators import decode as dec
 from ridership.operators import filters
+from ridership.operators.reports import with_report_keys
 from ridership.sources import read_records
 from ridership.specs import AGE, GENDER, SPECS
 
@@ -147,16 +141,7 @@ def zero_safe_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _malformed(records: DataFrame) -> DataFrame:
-    parts = []
-    for spec in (GENDER, AGE):
-        rows = filters.for_task(records, spec.task)
-        reason = payload_reason("result", spec).alias("reason")
-        parts.append(
-            rows.select("record_id", "task", "createTime", "result", reason).where(
-                F.col("reason").isNotNull()
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    return dec.malformed(records, (GENDER, AGE))
 
 
 def malformed_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +168,6 @@ def task_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_record_counts_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record volume per UTC day, hour and stored task value."""
-    from ridership.operators.reports import with_report_keys
-
     rows = filters.with_time(read_records(spark, data_dir))
     counts = rows.groupBy(hour_number("createTime").alias("hour"), "task").agg(
         F.count(F.lit(1)).alias("records")

@@ -14,7 +14,8 @@ from ridership.specs import AGE, GENDER, ReportSpec
 
 
 def _obs(spark, data_dir, spec: ReportSpec, keep=()) -> DataFrame:
-    return dec.observations(read_records(spark, data_dir), spec, on_error="drop", keep=keep)
+    """Decoded rows for aggregation; malformed rows stay with null counts."""
+    return dec.usable(read_records(spark, data_dir), spec, on_error="drop", keep=keep)
 
 
 def gender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def camera_hourly_gender_shares(spark: SparkSession, data_dir: str) -> DataFrame
 
 def zero_total_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender report hours with usable records that counted nobody."""
-    obs = _obs(spark, data_dir, GENDER)
+    obs = dec.observations(read_records(spark, data_dir), GENDER, on_error="drop")
     hourly = obs.groupBy(rep.hour_number("createTime").alias("hour")).agg(
         F.sum("peopleNum").alias("peopleNum"), F.count(F.lit(1)).alias("records")
     )

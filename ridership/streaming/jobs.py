@@ -15,7 +15,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ridership.functions.payload import decoded_fields, payload_reason
+from ridership.functions.payload import decoded_fields
+from ridership.operators.decode import malformed
 from ridership.functions.shares import zero_safe_share
 from ridership.functions.timekeys import MICROS_PER_HOUR, hour_number
 from ridership.operators import messages as msg
@@ -150,13 +151,7 @@ _QUARANTINE = StructType(
 
 def quarantine_rows(records: DataFrame) -> DataFrame:
     """Gender and age rows whose payload cannot be decoded, with the reason."""
-    reason = F.when(F.col("task") == GENDER.task, payload_reason("result", GENDER)).when(
-        F.col("task") == AGE.task, payload_reason("result", AGE)
-    )
-    rows = records.where(F.col("task").isin(GENDER.task, AGE.task))
-    return rows.select("record_id", "task", "createTime", "result", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return malformed(records, (GENDER, AGE))
 
 
 def stream_malformed_quarantine(

@@ -279,33 +279,58 @@ _ALERTS = StructType(
 _SILENCE_STATE = StructType([StructField("last_seen", LongType()), StructField("alerted", LongType())])
 
 
+def _alert_frame(camera: str, starts: list[int], silence_micros: int) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "cameraId": [camera] * len(starts),
+            "last_seen": pd.to_datetime(starts, unit="us", utc=True),
+            "alert_at": pd.to_datetime([t + silence_micros for t in starts], unit="us", utc=True),
+        }
+    )
+
+
 def _silence_detector(silence_micros: int):
+    """Per camera: alert for every silence longer than ``silence_micros`` in event time.
+
+    A silence is closed either by a later sighting (found inside a micro-batch) or by the
+    watermark passing the last sighting plus the silence (an event-time timeout). Sightings
+    are reduced chunk by chunk to the first and last time per silence-wide bucket, so the
+    memory per camera grows with the time span of a batch, not with its rows: two times in
+    one bucket are closer than the silence, so gaps can only run between buckets.
+    """
+
     def detect(key, batches, state):
         camera = key[0]
         if state.hasTimedOut:
             last, _ = state.get
             state.update((last, 1))
-            yield pd.DataFrame(
-                {
-                    "cameraId": [camera],
-                    "last_seen": [pd.Timestamp(last, unit="us", tz="UTC")],
-                    "alert_at": [pd.Timestamp(last + silence_micros, unit="us", tz="UTC")],
-                }
-            )
+            yield _alert_frame(camera, [last], silence_micros)
             return
-        newest = None
+        first, final = {}, {}
         for pdf in batches:
-            if len(pdf):
-                m = int(pdf["micros"].max())
-                newest = m if newest is None else max(newest, m)
-        if newest is None:
+            if not len(pdf):
+                continue
+            micros = pdf["micros"].to_numpy()
+            per = pd.DataFrame({"b": micros // silence_micros, "t": micros}).groupby("b")["t"]
+            for b, lo, hi in zip(per.min().index, per.min().to_numpy(), per.max().to_numpy()):
+                b, lo, hi = int(b), int(lo), int(hi)
+                first[b] = min(first.get(b, lo), lo)
+                final[b] = max(final.get(b, hi), hi)
+        if not first:
             return
-        if state.exists:
-            last, alerted = state.get
-            if newest <= last:
-                return
-        state.update((newest, 0))
-        state.setTimeoutTimestamp((newest + silence_micros) // 1000)
+        last, alerted = state.get if state.exists else (None, 0)
+        reported = last if alerted else None
+        starts = []
+        for b in sorted(first):
+            if last is not None and final[b] <= last:
+                continue
+            if last is not None and first[b] - last > silence_micros and last != reported:
+                starts.append(last)
+            last = final[b] if last is None else max(last, final[b])
+        state.update((last, 0))
+        state.setTimeoutTimestamp((last + silence_micros) // 1000)
+        if starts:
+            yield _alert_frame(camera, starts, silence_micros)
 
     return detect
 
@@ -317,11 +342,13 @@ def stream_camera_silence_alerts(
     silence_hours: int = 6,
     watermark: str = "1 hour",
 ) -> DataFrame:
-    """Alert once when a camera has sent no sighting for ``silence_hours`` of event time.
+    """Alert once for every silence of a camera longer than ``silence_hours`` of event time.
 
-    State per camera is its latest sighting time; an event-time timeout fires when the
-    watermark passes that time plus the silence, and emits (cameraId, last_seen,
-    alert_at). A later sighting re-arms the camera.
+    State per camera is its latest sighting time. A silence inside the data (a sighting
+    followed by the next one more than ``silence_hours`` later) is reported when the later
+    sighting arrives; a camera that stops altogether is reported by an event-time timeout
+    once the watermark passes its last sighting plus the silence. Each alert is
+    (cameraId, last_seen, alert_at = last_seen + silence).
     """
     root = root or run_dir(spark, "stream_camera_silence_alerts")
     rows = (

@@ -78,6 +78,12 @@ def payload_reason(result: Column | str, spec: ReportSpec) -> Column:
     return F.when(result.isNull(), F.lit(REASON_NULL)).otherwise(F.coalesce(*per_token))
 
 
+def raw_counts(result: Column | str, spec: ReportSpec) -> Column:
+    """All counts of ``spec`` as one array in field order; a field that fails is null."""
+    tokens = payload_tokens(result)
+    return F.array(*[_count(_token(tokens, f.token), f.width) for f in spec.fields])
+
+
 def parsed_counts(result: Column | str, spec: ReportSpec) -> Column:
     """All counts of ``spec`` as one array in field order, or null when any fails to decode.
 

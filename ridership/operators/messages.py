@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridership.functions.text import report_json
+from ridership.operators.reports import slot_report_columns, with_report_keys
 from ridership.schemas import GENDER_REPORT_BODY
 from ridership.specs import ReportSpec
 
@@ -40,6 +41,39 @@ def to_messages(
     return report.select(*cols)
 
 
+def messages_from_task_sums(
+    sums: DataFrame, specs: tuple[ReportSpec, ...], batch_by: str = "hour", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One message per (task, hour) row of ``task_hourly_sums`` with a usable record.
+
+    Each row is addressed and serialised under its own task's spec in a single
+    projection, so several reports become messages without a union or a second scan.
+    Columns: ``keep``, exchange, routing_key, body, batch_id (report hour or day).
+    """
+    keyed = with_report_keys(sums.where(F.col("usable") > 0))
+    exchange = routing_key = body = None
+    for spec in specs:
+        is_task = F.col("task") == F.lit(spec.task)
+        values = [F.col("time_day").alias("time_day"), F.col("time_hour").alias("time_hour")]
+        text = F.to_json(F.struct(*values, *slot_report_columns(spec)))
+        if exchange is None:
+            exchange = F.when(is_task, F.lit(spec.exchange))
+            routing_key = F.when(is_task, F.lit(spec.routing_key))
+            body = F.when(is_task, text)
+        else:
+            exchange = exchange.when(is_task, F.lit(spec.exchange))
+            routing_key = routing_key.when(is_task, F.lit(spec.routing_key))
+            body = body.when(is_task, text)
+    hour = F.concat(F.col("time_day"), F.lit("T"), F.trim(F.col("time_hour")))
+    return keyed.select(
+        *keep,
+        exchange.alias("exchange"),
+        routing_key.alias("routing_key"),
+        body.alias("body"),
+        (F.col("time_day") if batch_by == "day" else hour).alias("batch_id"),
+    )
+
+
 def subscribe(messages: DataFrame, exchange: str, binding_key: str) -> DataFrame:
     """Messages that a queue bound to ``exchange`` with ``binding_key`` receives."""
     return messages.where(

@@ -132,28 +132,24 @@ def hourly_share_outliers(
 
 
 def demographics_hourly_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gender and age reports side by side, one row per hour present in either."""
-    gender = rep.hourly_shares(rep.with_report_keys(_gender_sums(spark, data_dir)), GENDER)
-    age = rep.hourly_shares(rep.with_report_keys(_age_sums(spark, data_dir)), AGE)
-    g = gender.select(
-        "time_day", "time_hour", F.col("peopleNum").alias("gender_people"), "malePercent", "femalePercent"
-    )
-    a = age.select(
-        "time_day",
-        "time_hour",
-        F.col("peopleNum").alias("age_people"),
-        *[f.share for f in AGE.fields],
-    )
-    joined = g.join(a, ["time_day", "time_hour"], "full_outer")
-    return joined.select(
-        "time_day",
-        "time_hour",
-        "gender_people",
-        "age_people",
-        "malePercent",
-        "femalePercent",
-        *[f.share for f in AGE.fields],
-    )
+    """Gender and age reports side by side, one row per hour present in either.
+
+    Both reports come from one scan: records are summed per (task, hour), each summed row
+    carries its own report's columns, and a second aggregate over those few rows per
+    hour places the two reports side by side. No join is needed.
+    """
+    specs = (GENDER, AGE)
+    sums = rep.task_hourly_sums(read_records(spark, data_dir), specs).where(F.col("usable") > 0)
+    cols = {}
+    for spec in specs:
+        is_task = F.col("task") == F.lit(spec.task)
+        report = dict(zip(spec.report_columns[2:], rep.slot_report_columns(spec)))
+        cols[f"{spec.task}_people"] = F.when(is_task, F.col("peopleNum"))
+        for f in spec.fields:
+            cols[f.share] = F.when(is_task, report[f.share])
+    wanted = ["gender_people", "age_people", "malePercent", "femalePercent", *[f.share for f in AGE.fields]]
+    side_by_side = sums.groupBy("hour").agg(*[F.max(cols[c]).alias(c) for c in wanted])
+    return rep.with_report_keys(side_by_side).select("time_day", "time_hour", *wanted)
 
 
 def late_record_audit(spark: SparkSession, data_dir: str, lag_hours: int = 8) -> DataFrame:
@@ -172,41 +168,55 @@ def late_record_audit(spark: SparkSession, data_dir: str, lag_hours: int = 8) ->
     )
 
 
+def _on_time(lag_hours: int):
+    cutoff = (hour_number("createTime") + F.lit(1 + lag_hours)) * F.lit(MICROS_PER_HOUR)
+    return F.unix_micros("storeTime") < cutoff
+
+
 def _replay_sums(spark, data_dir, lag_hours: int) -> DataFrame:
     obs = dec.usable(read_records(spark, data_dir), GENDER, on_error="drop", keep=("storeTime",))
-    cutoff = (hour_number("createTime") + F.lit(1 + lag_hours)) * F.lit(MICROS_PER_HOUR)
-    on_time = obs.where(F.unix_micros("storeTime") < cutoff)
-    return rep.hourly_sums(on_time, GENDER)
+    return rep.hourly_sums(obs.where(_on_time(lag_hours)), GENDER)
 
 
 def replay_published_gender_report(
     spark: SparkSession, data_dir: str, lag_hours: int = 8
 ) -> DataFrame:
-    """The gender report as hourly runs published it: only records stored before each cutoff."""
+    """The gender report as hourly runs published it: only records stored before each cutoff.
+
+    A record counts when it was stored before its hour's run, at hour end plus the lag.
+    """
     sums = _replay_sums(spark, data_dir, lag_hours)
     return rep.hourly_shares(rep.with_report_keys(sums), GENDER)
 
 
 def late_impact_by_hour(spark: SparkSession, data_dir: str, lag_hours: int = 8) -> DataFrame:
-    """Per gender hour, the full count against what the hourly run saw."""
-    full = rep.hourly_shares(rep.with_report_keys(_gender_sums(spark, data_dir)), GENDER)
-    seen = rep.hourly_shares(rep.with_report_keys(_replay_sums(spark, data_dir, lag_hours)), GENDER)
-    s = seen.select(
-        "time_day",
-        "time_hour",
-        F.col("peopleNum").alias("seen_people"),
-        F.col("malePercent").alias("malePercent_published"),
+    """Per gender hour, the full count against what the hourly run saw.
+
+    One aggregate computes both: the sums over every usable record and the sums over the
+    records stored before the hour's run cutoff.
+    """
+    obs = dec.usable(read_records(spark, data_dir), GENDER, on_error="drop", keep=("storeTime",))
+    seen = F.col("valid") & _on_time(lag_hours)
+    sums = obs.groupBy(hour_number("createTime").alias("hour")).agg(
+        F.sum("peopleNum").alias("people_full"),
+        F.sum("maleNum").alias("male_full"),
+        F.count_if("valid").alias("usable"),
+        F.sum(F.when(seen, F.col("peopleNum"))).alias("people_seen"),
+        F.sum(F.when(seen, F.col("maleNum"))).alias("male_seen"),
+        F.count_if(seen).alias("usable_seen"),
     )
-    joined = full.join(s, ["time_day", "time_hour"], "left")
-    published = F.coalesce(F.col("seen_people"), F.lit(0).cast("long"))
-    return joined.select(
+    full = rep.with_report_keys(sums.where(F.col("usable") > 0))
+    published = F.when(F.col("usable_seen") > 0, F.col("people_seen")).otherwise(F.lit(0).cast("long"))
+    return full.select(
         "time_day",
         "time_hour",
-        F.col("peopleNum").alias("people_full"),
+        "people_full",
         published.alias("people_published"),
-        (F.col("peopleNum") - published).alias("missed"),
-        F.col("malePercent").alias("malePercent_full"),
-        "malePercent_published",
+        (F.col("people_full") - published).alias("missed"),
+        zero_safe_share("male_full", "people_full").alias("malePercent_full"),
+        F.when(F.col("usable_seen") > 0, zero_safe_share("male_seen", "people_seen")).alias(
+            "malePercent_published"
+        ),
     )
 
 

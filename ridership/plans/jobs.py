@@ -20,6 +20,7 @@ from ridership.functions.timekeys import (
     utc_timestamp,
 )
 from ridership.operators import decode as dec
+from ridership.operators import filters
 from ridership.operators import messages as msg
 from ridership.operators import reports as rep
 from ridership.operators import sinks
@@ -154,39 +155,31 @@ def hourly_catchup_backfill(
     last = int(end.timestamp()) // 3600
     pending = _write_read(pending_hours(spark, runs, first, last), f"{work}/pending/run={run}")
 
-    records = read_records(spark, data_dir)
-    parts = []
-    counts = []
-    for spec in (GENDER, AGE):
-        obs = dec.observations(records, spec, start, end, on_error=on_error)
-        sums = rep.with_report_keys(rep.hourly_sums(obs, spec))
-        report = rep.shares_of(sums, spec, ("hour", "time_day", "time_hour"))
-        parts.append(
-            msg.to_messages(
-                report.withColumn("report", F.lit(spec.task)), spec, True, ("report", "hour")
-            )
-        )
-        counts.append(
-            obs.groupBy(hour_number("createTime").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("records_read"))
-            .withColumn("report", F.lit(spec.task))
-        )
-    emitted = parts[0].unionByName(parts[1]).join(pending.select("report", "hour"), ["report", "hour"], "left_semi")
+    # Both reports from one scan of the candidate span: decoded per task, summed per
+    # (task, hour), turned into messages, and kept only for pending hours.
+    records = filters.time_range(read_records(spark, data_dir), start, end)
+    sums = rep.task_hourly_sums(records, (GENDER, AGE), on_error=on_error)
+    messages = msg.messages_from_task_sums(sums, (GENDER, AGE), keep=("task", "hour", "usable"))
+    emitted = messages.withColumnRenamed("task", "report").join(
+        pending.select("report", "hour"), ["report", "hour"], "left_semi"
+    )
     emitted = _write_read(
         emitted.select(
             "report",
+            "hour",
             F.timestamp_micros(F.col("hour") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
             "exchange",
             "routing_key",
             "body",
             "batch_id",
+            F.col("usable").alias("records_read"),
         ),
         f"{work}/emitted/run={run}",
     )
     sinks.write_outbox(emitted, outbox or f"{work}/outbox")
 
-    read = counts[0].unionByName(counts[1])
     now = _dt.datetime.now(_dt.timezone.utc)
+    read = emitted.select("report", "hour", "records_read")
     done = pending.join(read, ["report", "hour"], "left").select(
         (F.lit(int(now.timestamp()) * 1_000_000) + F.monotonically_increasing_id()).alias("run_id"),
         "report",

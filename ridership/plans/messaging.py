@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ridership.functions.timekeys import floor_div, hour_number
 from ridership.operators import messages as msg
 from ridership.operators import sinks
-from ridership.operators import decode as dec
 from ridership.operators import reports as rep
 from ridership.sources import read_bindings, read_messages, read_records
 from ridership.specs import AGE, GENDER
@@ -16,12 +15,13 @@ from ridership.workspace import run_dir
 
 
 def routed_reports(records: DataFrame, batch_by: str = "hour") -> DataFrame:
-    """Both reports over ``records`` as messages with their batch id (report hour or day)."""
-    parts = []
-    for spec in (GENDER, AGE):
-        report = rep.report(dec.usable(records, spec, on_error="drop"), spec)
-        parts.append(msg.to_messages(report, spec, with_batch=True, batch_by=batch_by))
-    return parts[0].unionByName(parts[1])
+    """Both reports over ``records`` as messages with their batch id (report hour or day).
+
+    One scan and one shuffle: records are decoded under their own task's spec and summed
+    per (task, hour); each summed row becomes its report's message.
+    """
+    sums = rep.task_hourly_sums(records, (GENDER, AGE))
+    return msg.messages_from_task_sums(sums, (GENDER, AGE), batch_by=batch_by)
 
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:

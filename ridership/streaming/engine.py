@@ -25,7 +25,8 @@ def drain(
     """Run ``stream`` and write ``transform(batch, batch_id)`` of every micro-batch.
 
     Rows land in ``<root>/table/batch_id=<n>``, replaced when batch ``n`` is replayed after
-    a failure; ``on_batch`` may write further outputs (an outbox) the same way. The
+    a failure; ``on_batch`` receives those rows read back and may write further outputs
+    (an outbox) the same way. The
     checkpoint is ``<root>/checkpoint``. With the default trigger the call returns after
     all available input is processed; otherwise it returns the running query.
     """
@@ -35,7 +36,9 @@ def drain(
         path = f"{root}/table/batch_id={batch_id}"
         out.write.mode("overwrite").parquet(path)
         if on_batch is not None:
-            on_batch(out, batch_id)
+            # Further outputs read the rows just written, so the micro-batch (its scan and
+            # its state update) runs once however many outputs it feeds.
+            on_batch(batch.sparkSession.read.schema(out.schema).parquet(path), batch_id)
 
     writer = (
         stream.writeStream.foreachBatch(write)

@@ -70,7 +70,10 @@ def hourly_report_stream(
     watermark: str = "8 hours",
     trigger: str = "available_now",
 ) -> DataFrame:
-    """Emit each closed hour's report once; write its message to ``<root>/outbox``."""
+    """Emit each closed hour's report once; write its message to ``<root>/outbox``.
+
+    Outbox messages are filed under the micro-batch that emitted them (``micro-<n>``).
+    """
     sums = windowed_sums(records, spec, "1 hour", None, watermark)
 
     def to_report(batch: DataFrame, _: int) -> DataFrame:
@@ -79,8 +82,12 @@ def hourly_report_stream(
         )
         return rep.hourly_shares(rep.with_report_keys(closed), spec)
 
-    def to_outbox(report: DataFrame, _: int) -> None:
-        sinks.write_outbox(msg.to_messages(report, spec, with_batch=True), f"{root}/outbox")
+    def to_outbox(report: DataFrame, batch_id: int) -> None:
+        # Append mode emits every hour in exactly one micro-batch, so filing the messages
+        # under the micro-batch number keeps each hour once, and a replayed micro-batch
+        # overwrites only its own folder.
+        messages = msg.to_messages(report, spec).withColumn("batch_id", F.lit(f"micro-{batch_id}"))
+        sinks.write_outbox(messages, f"{root}/outbox")
 
     drain(sums, root, to_report, on_batch=to_outbox, trigger=trigger)
     return read_drained(spark, root, _report_schema(spec))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ridership.workspace import shared_dir
+
 _SUMMARY = StructType(
     [
         StructField("key", StringType()),
@@ -39,7 +41,7 @@ def _misra_gries(column: str, k: int):
         )
         out["is_total"] = 0
         total = pd.DataFrame({"key": [None], "count": [rows], "is_total": [1]})
-        yield pd.concat([out, total], ignore_index=True)
+        yield total if out.empty else pd.concat([out, total], ignore_index=True)
 
     return summarize
 
@@ -55,6 +57,11 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, epsilon: float =
         _misra_gries(column, k), _SUMMARY
     )
     merged = summaries.groupBy("is_total", "key").agg(F.sum("count").alias("count"))
+    # The merged summary holds at most k counters per input partition. It is written to
+    # the checkpoint folder once, so reading its total and its candidates does not run
+    # the pass over the data twice.
+    shared_dir(df.sparkSession)
+    merged = merged.checkpoint()
     total = merged.where("is_total = 1").select(F.sum("count")).scalar()
     candidates = merged.where("is_total = 0")
     bound = 1.0 / (k + 1)

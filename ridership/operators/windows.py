@@ -16,15 +16,21 @@ def trailing_sums(
 ) -> DataFrame:
     """For every row of ``hourly``, sums of ``value_cols`` over rows with hour in (h - hours, h].
 
-    ``hourly`` holds one row per hour number. Returns ``hour`` and one ``<col>`` sum each.
+    ``hourly`` holds one row per hour number. Every row contributes to the ``hours``
+    target hours it covers; offset 0 marks the hours present, so the result needs no join
+    back to the input and the input is computed once. Returns ``hour`` and one ``<col>``
+    sum each.
     """
     offsets = F.sequence(F.lit(0), F.lit(hours - 1))
     spread = hourly.select(
         F.col(hour), F.explode(offsets).alias("_offset"), *[F.col(c) for c in value_cols]
     ).withColumn("_target", F.col(hour) + F.col("_offset"))
-    sums = spread.groupBy("_target").agg(*[F.sum(c).alias(c) for c in value_cols])
-    targets = hourly.select(F.col(hour).alias("_target"))
-    return targets.join(sums, "_target").withColumnRenamed("_target", hour)
+    sums = spread.groupBy("_target").agg(
+        *[F.sum(c).alias(c) for c in value_cols],
+        F.max((F.col("_offset") == 0).cast("int")).alias("_present"),
+    )
+    present = sums.where(F.col("_present") == 1)
+    return present.select(F.col("_target").alias(hour), *value_cols)
 
 
 def iso_weekday(day_number) -> F.Column:

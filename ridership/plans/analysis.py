@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridership.functions import zero_safe_share
@@ -12,6 +12,7 @@ from ridership.operators import reports as rep
 from ridership.operators.windows import iso_weekday, trailing_sums
 from ridership.sources import read_records
 from ridership.specs import AGE, GENDER
+from ridership.workspace import shared_dir
 
 
 def _gender_sums(spark, data_dir) -> DataFrame:
@@ -122,10 +123,15 @@ def hourly_share_outliers(
     """Report hours whose male share lies more than ``sigmas`` deviations from its hour's mean."""
     report = rep.hourly_shares(rep.with_report_keys(_gender_sums(spark, data_dir)), GENDER)
     busy = report.where(F.col("peopleNum") >= min_people)
-    stats = busy.groupBy("time_hour").agg(
-        F.avg("malePercent").alias("mean"), F.stddev_pop("malePercent").alias("sd")
+    # A window per hour of the day holds one row per day, so the statistics need neither a
+    # second pass over the records nor a join.
+    by_hour = Window.partitionBy("time_hour")
+    stats = busy.select(
+        "*",
+        F.avg("malePercent").over(by_hour).alias("mean"),
+        F.stddev_pop("malePercent").over(by_hour).alias("sd"),
     )
-    flagged = busy.join(stats, "time_hour").where(
+    flagged = stats.where(
         (F.col("sd") > 0) & (F.abs(F.col("malePercent") - F.col("mean")) > F.lit(sigmas) * F.col("sd"))
     )
     return flagged.select("time_day", "time_hour", "malePercent", "mean", "sd")
@@ -239,6 +245,11 @@ def passenger_count_forecast(
     sums = _gender_sums(spark, data_dir).select(
         floor_div(F.col("hour"), 24).alias("day"), F.pmod("hour", F.lit(24)).alias("hod"), "peopleNum"
     )
+    if until is None:
+        # One row per report hour: written once, so finding the last day does not scan
+        # the records a second time.
+        shared_dir(spark)
+        sums = sums.checkpoint()
     if until is not None:
         last = F.lit(int(utc_timestamp(until).timestamp()) // 86_400)
     else:

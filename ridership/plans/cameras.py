@@ -111,16 +111,19 @@ def camera_traffic_anomalies(
     counts = camera_hourly_counts(read_records(spark, data_dir)).withColumn(
         "hod", F.pmod("hour", F.lit(24))
     )
-    active = counts.groupBy("cameraId").agg(F.count(F.lit(1)).alias("active"))
-    norm = counts.groupBy("cameraId", "hod").agg(
-        F.percentile_approx("records", [0.25, 0.5, 0.75], 1000).alias("q")
+    # Windows over the camera-hour counts: a camera's partition holds one row per active
+    # hour, however many sightings those hours had, and the counts are computed once.
+    per_camera = Window.partitionBy("cameraId")
+    per_slot = Window.partitionBy("cameraId", "hod")
+    judged = counts.withColumn("active", F.count(F.lit(1)).over(per_camera)).where(
+        F.col("active") >= min_hours
+    )
+    normed = judged.withColumn(
+        "q", F.percentile_approx("records", [0.25, 0.5, 0.75], 1000).over(per_slot)
     )
     scale = F.greatest((F.col("q")[2] - F.col("q")[0]) / F.lit(1.349), F.lit(1.0))
-    scored = (
-        counts.join(active.where(F.col("active") >= min_hours), "cameraId")
-        .join(norm, ["cameraId", "hod"])
-        .withColumn("expected", F.col("q")[1].cast("double"))
-        .withColumn("score", (F.col("records") - F.col("expected")) / scale)
+    scored = normed.withColumn("expected", F.col("q")[1].cast("double")).withColumn(
+        "score", (F.col("records") - F.col("expected")) / scale
     )
     flagged = scored.where(F.abs("score") > threshold)
     return rep.with_report_keys(flagged).select(

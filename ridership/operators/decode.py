@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridership.functions.payload import parsed_counts, payload_reason
+from ridership.functions.payload import parsed_counts, payload_reason, raw_counts
 from ridership.operators import filters
 from ridership.specs import ReportSpec
 
@@ -17,6 +17,8 @@ ON_ERROR = ("fail", "drop")
 
 
 PARSED = "_counts"
+SLOT = "_slot"
+RAW = "_raw"
 
 
 def decode(records: DataFrame, spec: ReportSpec, result: str = "result") -> DataFrame:
@@ -137,3 +139,54 @@ def malformed(records: DataFrame, specs: tuple[ReportSpec, ...]) -> DataFrame:
         reason = F.when(is_task, why) if reason is None else reason.when(is_task, why)
     bad = rows.where(~ok)
     return bad.select("record_id", "task", "createTime", "result", reason.alias("reason"))
+
+
+def decode_by_task(
+    records: DataFrame,
+    specs: tuple[ReportSpec, ...],
+    on_error: str = "drop",
+    keep: tuple = ("record_id", "task"),
+) -> DataFrame:
+    """Records of several tasks decoded in one pass, each under its own task's spec.
+
+    Returns the ``keep`` columns (names or columns) and ``_slot``: the counts in the
+    spec's field order, or null for a malformed payload (``on_error="drop"``; ``"fail"``
+    raises instead). The per-task array is projected first and checked for completeness
+    as a column: subexpressions inside one branch of a CASE are not shared, so checking
+    inside the branch would rebuild the array once per field.
+    """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    raw = None
+    for spec in specs:
+        is_task = F.col("task") == F.lit(spec.task)
+        counts = raw_counts("result", spec)
+        raw = F.when(is_task, counts) if raw is None else raw.when(is_task, counts)
+    keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
+    extra = ["task", "result"] if on_error == "fail" else []
+    rows = records.where(F.col("task").isin(*[s.task for s in specs])).select(
+        *keep_cols, raw.alias(RAW), *[F.col(c).alias(f"_{c}") for c in extra]
+    )
+    complete = F.size(F.array_compact(F.col(RAW))) == F.size(F.col(RAW))
+    checked = F.when(complete, F.col(RAW))
+    if on_error == "fail":
+        message = F.concat(
+            F.lit("malformed "), F.col("_task"), F.lit(" payload: "),
+            F.coalesce(F.col("_result"), F.lit("null")),
+        )
+        checked = checked.otherwise(F.raise_error(message).cast("array<bigint>"))
+    out = [c for c in rows.columns if c not in (RAW, "_task", "_result")]
+    return rows.select(*out, checked.alias(SLOT))
+
+
+def slot_people(width: int) -> tuple[list, object]:
+    """The ``width`` slot columns of ``decode_by_task`` and their row-wise sum.
+
+    Slots past a task's field count are null and add nothing; a malformed record has a
+    null sum.
+    """
+    slot = [F.get(F.col(SLOT), i) for i in range(width)]
+    people = slot[0]
+    for s in slot[1:]:
+        people = people + F.coalesce(s, F.lit(0).cast("long"))
+    return slot, people

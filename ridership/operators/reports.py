@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridership.functions.payload import raw_counts
 from ridership.functions.shares import zero_safe_share
+from ridership.operators import decode as dec
 from ridership.functions.timekeys import day_key, hour_key, hour_number
 from ridership.specs import ReportSpec
 
@@ -85,8 +85,7 @@ def register_totals(totals: DataFrame, spec: ReportSpec) -> str:
     return spec.view
 
 
-SLOT = "_slot"
-RAW = "_raw"
+SLOT = dec.SLOT
 
 
 def task_hourly_sums(
@@ -104,33 +103,13 @@ def task_hourly_sums(
     usable record are kept; callers filter on ``usable``. With ``on_error="fail"`` a
     malformed payload raises instead of being left out.
     """
-    # The per-task array is projected first and checked for completeness as a column:
-    # subexpressions inside one branch of a CASE are not shared, so checking inside the
-    # branch would rebuild the array once per field.
-    raw = None
-    for spec in specs:
-        is_task = F.col("task") == F.lit(spec.task)
-        counts = raw_counts("result", spec)
-        raw = F.when(is_task, counts) if raw is None else raw.when(is_task, counts)
-    width = max(len(s.fields) for s in specs)
-    if on_error not in ("fail", "drop"):
-        raise ValueError("on_error must be 'fail' or 'drop'")
-    extra = ["result"] if on_error == "fail" else []
-    rows = records.where(
-        F.col("task").isin(*[s.task for s in specs]) & F.col("createTime").isNotNull()
-    ).select(*by, "task", hour_number("createTime").alias(HOUR), raw.alias(RAW), *extra)
-    complete = F.size(F.array_compact(F.col(RAW))) == F.size(F.col(RAW))
-    checked = F.when(complete, F.col(RAW))
-    if on_error == "fail":
-        message = F.concat(
-            F.lit("malformed "), F.col("task"), F.lit(" payload: "), F.coalesce(F.col("result"), F.lit("null"))
-        )
-        checked = checked.otherwise(F.raise_error(message).cast("array<bigint>"))
-    rows = rows.select(*by, "task", HOUR, checked.alias(SLOT))
-    slot = [F.get(F.col(SLOT), i) for i in range(width)]
-    people = slot[0]
-    for s in slot[1:]:
-        people = people + F.coalesce(s, F.lit(0).cast("long"))
+    rows = dec.decode_by_task(
+        records.where(F.col("createTime").isNotNull()),
+        specs,
+        on_error=on_error,
+        keep=(*by, "task", hour_number("createTime").alias(HOUR)),
+    )
+    slot, people = dec.slot_people(max(len(s.fields) for s in specs))
     return rows.groupBy(*by, "task", HOUR).agg(
         *[F.sum(s).alias(f"{SLOT}{i}") for i, s in enumerate(slot)],
         F.sum(people).alias("peopleNum"),

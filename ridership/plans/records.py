@@ -86,13 +86,13 @@ def age_observations(spark: SparkSession, data_dir: str, on_error: str = "drop")
 
 
 def people_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Head count of every decodable gender or age record (any time)."""
-    records = read_records(spark, data_dir)
-    parts = []
-    for spec in (GENDER, AGE):
-        rows = dec.with_people(dec.decode(filters.for_task(records, spec.task), spec), spec)
-        parts.append(rows.where("valid").select("record_id", "task", "peopleNum"))
-    return parts[0].unionByName(parts[1])
+    """Head count of every decodable gender or age record (any time).
+
+    One pass: each record is decoded under its own task's spec and its counts summed.
+    """
+    rows = dec.decode_by_task(read_records(spark, data_dir), (GENDER, AGE))
+    _, people = dec.slot_people(max(len(GENDER.fields), len(AGE.fields)))
+    return rows.where(F.col(dec.SLOT).isNotNull()).select("record_id", "task", people.alias("peopleNum"))
 
 
 def positional_count(

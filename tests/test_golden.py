@@ -110,3 +110,21 @@ def test_publisher_receives_every_message(spark, golden, tmp_path):
             got += [json.loads(line) for line in f]
     assert {b for _, k, b in got if k == "sexPercentOfHour"} == GENDER_BODIES
     assert len(got) == 5
+
+
+def test_combined_decode_matches_per_report_decode_and_fails_when_asked(spark, golden, tmp_path):
+    from ridership.operators import reports as rep
+    from ridership.sources import read_records
+    from ridership.specs import AGE, GENDER
+
+    sums = rep.task_hourly_sums(read_records(spark, golden), (GENDER, AGE)).where("usable > 0")
+    got = {(r["task"], r["hour"]): (r["peopleNum"], r["usable"]) for r in sums.collect()}
+    assert got[("gender", 473696)] == (40, 2)
+    assert got[("age", 473696)] == (40, 2)
+    folder = write_records(
+        spark, str(tmp_path / "bad"), [(1, "2024-01-15 08:10:00", "age", "x:1,y:2,z:3,(55+):1")]
+    )
+    bad = rep.task_hourly_sums(read_records(spark, folder), (GENDER, AGE), on_error="fail")
+    with pytest.raises(Exception, match="malformed age payload"):
+        bad.collect()
+    assert rep.task_hourly_sums(read_records(spark, folder), (GENDER, AGE)).first()["usable"] == 0

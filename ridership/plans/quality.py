@@ -52,8 +52,30 @@ def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.where(F.col("copies") >= 2)
 
 
+def latest_for_report(records: DataFrame, spec) -> DataFrame:
+    """The fields a report reads (createTime, task, result) of each record id's latest version.
+
+    Picks the same winner as ``latest_versions`` wherever the report can tell the
+    difference, but shuffles less: the payload travels only for rows of the report's
+    task, and the camera is left out. Among tied versions of other tasks any winner is
+    as good, since the report skips them; among tied versions of the report's task, the
+    payload still breaks the tie, and versions equal up to the camera count the same.
+    """
+    payload = F.when(F.col("task") == F.lit(spec.task), F.col("result"))
+    pick = F.min(
+        F.struct(
+            (-F.unix_micros("storeTime")).alias("neg_store"),
+            "createTime",
+            "task",
+            payload.alias("result"),
+        )
+    ).alias("v")
+    best = records.groupBy("record_id").agg(pick)
+    return best.select(*[F.col(f"v.{c}").alias(c) for c in ("createTime", "task", "result")])
+
+
 def dedup_gender_hourly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender report over the latest version of each record id."""
-    latest = latest_versions(read_records(spark, data_dir))
+    latest = latest_for_report(read_records(spark, data_dir), GENDER)
     obs = dec.usable(latest, GENDER, on_error="drop")
     return rep.report(obs, GENDER)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridership.operators import decode as dec
 from ridership.operators import reports as rep
 from ridership.sources import read_records
-from ridership.specs import GENDER
+from ridership.specs import AGE, GENDER
 
 _ROW = ["record_id", "createTime", "task", "result", "cameraId", "storeTime"]
 
@@ -79,3 +79,10 @@ def dedup_gender_hourly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_for_report(read_records(spark, data_dir), GENDER)
     obs = dec.usable(latest, GENDER, on_error="drop")
     return rep.report(obs, GENDER)
+
+
+def dedup_age_hourly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age report over the latest version of each record id."""
+    latest = latest_for_report(read_records(spark, data_dir), AGE)
+    obs = dec.usable(latest, AGE, on_error="drop")
+    return rep.report(obs, AGE)

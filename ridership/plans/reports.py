@@ -94,6 +94,12 @@ def camera_hourly_gender_shares(spark: SparkSession, data_dir: str) -> DataFrame
     return rep.report(obs, GENDER, by=("cameraId",))
 
 
+def camera_hourly_age_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age report per camera, UTC day and hour; a null camera is its own group."""
+    obs = _obs(spark, data_dir, AGE, keep=("cameraId",))
+    return rep.report(obs, AGE, by=("cameraId",))
+
+
 def zero_total_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender report hours with usable records that counted nobody."""
     obs = dec.observations(read_records(spark, data_dir), GENDER, on_error="drop")

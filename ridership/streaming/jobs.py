@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,11 +200,15 @@ def stream_dedupe_records(
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(hpath):
             return firsts
+        low = batch.agg(F.min("storeTime")).first()[0]
+        if low is None:
+            return firsts
+        # A literal bound on first_store reaches the Parquet scan, so row groups of
+        # batches older than the horizon are skipped by their statistics, unread.
         seen = spark.read.schema("record_id bigint, first_store timestamp, batch_id bigint").parquet(path)
-        low = batch.select(F.min("storeTime")).scalar()
         recent = seen.where(
             (F.col("batch_id") < batch_id)
-            & (F.unix_micros("first_store") >= F.unix_micros(low) - F.lit(horizon))
+            & (F.col("first_store") >= F.lit(low - _dt.timedelta(microseconds=horizon)))
         )
         return firsts.join(recent.select("record_id"), "record_id", "left_anti")
 

@@ -73,3 +73,19 @@ def test_silence_alerts_match_the_batch_gaps(spark, sf001):
     final = [a for a in alerts if a["last_seen"] == last[a["cameraId"]]]
     assert len({a["cameraId"] for a in final}) == len(final)
     assert all(a["alert_at"] - a["last_seen"] == dt.timedelta(hours=6) for a in alerts)
+
+
+def test_dedupe_across_batches_and_restarts(spark, sf001, tmp_path):
+    """Copies split over two appends and two runs still pass each id once, earliest store."""
+    folder = str(tmp_path / "tables")
+    table = f"{folder}/recognize_result.parquet"
+    records = read_records(spark, sf001)
+    cut = dt.datetime(2025, 3, 18, tzinfo=dt.timezone.utc)
+    records.where(F.col("storeTime") < F.lit(cut)).write.parquet(table)
+    root = str(tmp_path / "run")
+    streams.stream_dedupe_records(spark, folder, root=root)
+    records.where(F.col("storeTime") >= F.lit(cut)).write.mode("append").parquet(table)
+    got = streams.stream_dedupe_records(spark, folder, root=root)
+    want = records.groupBy("record_id").agg(F.min("storeTime").alias("first_store"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0

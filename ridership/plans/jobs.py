@@ -349,26 +349,29 @@ def records_ingest_validated(
     decoded once. Returns one status row per qualifying input row.
     """
     root = out or run_dir(spark, "ingest")
-    records = read_records(spark, data_dir).where(
-        F.col("task").isin(GENDER.task, AGE.task) & F.col("createTime").isNotNull()
+    specs = (GENDER, AGE)
+    records = read_records(spark, data_dir).where(F.col("createTime").isNotNull())
+    # One pass: each record decoded under its own task's spec; the reason is worked out
+    # only for the records that fail.
+    decoded = dec.decode_by_task(records, specs, keep=("record_id", "task", "createTime", "result"))
+    valid = F.col(dec.SLOT).isNotNull()
+    slots, people = dec.slot_people(max(len(s.fields) for s in specs))
+    reason = None
+    fields = {}
+    for spec in specs:
+        is_task = F.col("task") == F.lit(spec.task)
+        why = payload_reason("result", spec)
+        reason = F.when(is_task, why) if reason is None else reason.when(is_task, why)
+        for i, f in enumerate(spec.fields):
+            fields[f.name] = F.when(is_task, slots[i])
+    staged_rows = decoded.select(
+        "record_id", "task", "createTime", "result",
+        F.when(valid, "ok").otherwise("malformed").alias("status"),
+        people.alias("peopleNum"),
+        F.when(~valid, reason).alias("reason"),
+        *[c.alias(n) for n, c in fields.items()],
     )
-    parts = []
-    for spec in (GENDER, AGE):
-        rows = dec.with_people(dec.decode(records.where(F.col("task") == spec.task), spec), spec)
-        fields = {f.name: F.col(f.name) for f in (GENDER.fields + AGE.fields)}
-        parts.append(
-            rows.select(
-                "record_id", "task", "createTime", "result",
-                F.when(F.col("valid"), "ok").otherwise("malformed").alias("status"),
-                F.when(F.col("valid"), F.col("peopleNum")).alias("peopleNum"),
-                payload_reason("result", spec).alias("reason"),
-                *[
-                    (F.col(n) if n in spec.field_names else F.lit(None).cast("long")).alias(n)
-                    for n in fields
-                ],
-            )
-        )
-    staged = _write_read(parts[0].unionByName(parts[1]), f"{root}/_staged")
+    staged = _write_read(staged_rows, f"{root}/_staged")
     for spec in (GENDER, AGE):
         ok = staged.where((F.col("task") == spec.task) & (F.col("status") == "ok"))
         ok.select(*spec.observation_columns).write.mode("overwrite").parquet(

@@ -58,6 +58,13 @@ def test_validated_ingest_splits_every_row_once(spark, sf001, tmp_path):
     ok = spark.read.parquet(f"{out}/gender_observations").count() + spark.read.parquet(f"{out}/age_observations").count()
     bad = spark.read.parquet(f"{out}/quarantine").count()
     assert ok + bad == total and bad > 0
+    from ridership.plans import records
+
+    want = records.malformed_payload_quarantine(spark, sf001).where(F.col("createTime").isNotNull())
+    got = spark.read.parquet(f"{out}/quarantine")
+    cols = ["record_id", "task", "result", "reason"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
     again = jobs.records_ingest_validated(spark, sf001, out=out)
     assert again.count() == total
     assert spark.read.parquet(f"{out}/quarantine").count() == bad

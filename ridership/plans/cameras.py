@@ -105,8 +105,8 @@ def camera_traffic_anomalies(
     hour of the day: the median count and the interquartile range, scaled to a standard
     deviation and floored at 1. An hour is flagged when its robust z-score exceeds
     ``threshold`` in either direction. Cameras with fewer than ``min_hours`` active hours
-    are not judged. All steps aggregate per (camera, hour of day), so a camera holding a
-    large share of the rows is pre-aggregated before any shuffle.
+    are left out. Sightings are first counted per (camera, hour), so a camera holding a
+    large share of the rows is reduced to one row per hour before any window.
     """
     counts = camera_hourly_counts(read_records(spark, data_dir)).withColumn(
         "hod", F.pmod("hour", F.lit(24))
@@ -115,10 +115,10 @@ def camera_traffic_anomalies(
     # hour, however many sightings those hours had, and the counts are computed once.
     per_camera = Window.partitionBy("cameraId")
     per_slot = Window.partitionBy("cameraId", "hod")
-    judged = counts.withColumn("active", F.count(F.lit(1)).over(per_camera)).where(
+    eligible = counts.withColumn("active", F.count(F.lit(1)).over(per_camera)).where(
         F.col("active") >= min_hours
     )
-    normed = judged.withColumn(
+    normed = eligible.withColumn(
         "q", F.percentile_approx("records", [0.25, 0.5, 0.75], 1000).over(per_slot)
     )
     scale = F.greatest((F.col("q")[2] - F.col("q")[0]) / F.lit(1.349), F.lit(1.0))

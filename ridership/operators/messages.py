@@ -81,20 +81,40 @@ def subscribe(messages: DataFrame, exchange: str, binding_key: str) -> DataFrame
     )
 
 
+# Largest binding table broadcast to every task. Bindings are configuration, so a table
+# beyond this is unexpected; it is then joined by a salted shuffle instead.
+MAX_BROADCAST_BINDINGS = 100_000
+# Buckets each (exchange, key) of the message side is spread over in the salted join.
+SALT_BUCKETS = 64
+
+
+def _binding_join(messages: DataFrame, bindings: DataFrame, how: str) -> DataFrame:
+    """Join messages to bindings on equal exchange and key (``b_exchange``, ``binding_key``).
+
+    A direct exchange has few keys, so a plain shuffle join would send each key's whole
+    message volume to one task. Bindings of a checked size are broadcast instead; larger
+    binding tables are replicated over ``SALT_BUCKETS`` buckets while each message picks
+    one bucket at random, which spreads every key over that many tasks.
+    """
+    cond = (F.col("exchange") == F.col("b_exchange")) & (F.col("routing_key") == F.col("binding_key"))
+    if bindings.count() <= MAX_BROADCAST_BINDINGS:
+        return messages.join(F.broadcast(bindings), cond, how)
+    salted = messages.withColumn("_salt", (F.rand() * SALT_BUCKETS).cast("int"))
+    spread = bindings.withColumn("_b_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    joined = salted.join(spread, cond & (F.col("_salt") == F.col("_b_salt")), how)
+    return joined.drop("_salt", "_b_salt")
+
+
 def deliver(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     """Every (queue, message) pair with at least one matching binding, once per queue.
 
-    Bindings are a small dimension: distinct (queue, exchange, key) rows, joined on equal
-    exchange and key. The join is an equi-join, so Spark broadcasts the bindings when they
-    are small and shuffles both sides on (exchange, key) otherwise.
+    Bindings are reduced to distinct (queue, exchange, key) rows and joined on equal
+    exchange and key.
     """
     b = bindings.select(
         "queue", F.col("exchange").alias("b_exchange"), F.col("binding_key")
     ).distinct()
-    cond = (F.col("exchange") == F.col("b_exchange")) & (
-        F.col("routing_key") == F.col("binding_key")
-    )
-    return messages.join(b, cond).drop("b_exchange", "binding_key")
+    return _binding_join(messages, b, "inner").drop("b_exchange", "binding_key")
 
 
 def unbound(messages: DataFrame, bindings: DataFrame) -> DataFrame:
@@ -102,10 +122,7 @@ def unbound(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     b = bindings.select(
         F.col("exchange").alias("b_exchange"), F.col("binding_key")
     ).distinct()
-    cond = (F.col("exchange") == F.col("b_exchange")) & (
-        F.col("routing_key") == F.col("binding_key")
-    )
-    return messages.join(b, cond, "left_anti")
+    return _binding_join(messages, b, "left_anti")
 
 
 def parse_gender_reports(messages: DataFrame, spec: ReportSpec) -> DataFrame:

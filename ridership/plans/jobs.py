@@ -32,6 +32,9 @@ from ridership.specs import AGE, GENDER, ReportSpec
 from ridership.workspace import run_dir
 from ridership import schemas
 
+# Largest number of report days broadcast in a partition refresh (about 270 years).
+MAX_BROADCAST_DAYS = 100_000
+
 
 def hourly_messages(
     records: DataFrame,
@@ -308,6 +311,11 @@ def report_partition_refresh(
         .distinct()
     )
     day = floor_div(hour_number("createTime"), 24)
+    # Touched days are at most one row per calendar day of the data's span; broadcast
+    # within that bound, so the records are not shuffled by day (one busy day would
+    # make one task hold all its rows).
+    if touched.count() <= MAX_BROADCAST_DAYS:
+        touched = F.broadcast(touched)
     affected = records.join(touched, day == touched["day"], "left_semi")
     obs = dec.usable(affected, GENDER, on_error="drop")
     fresh = rep.report(obs, GENDER)

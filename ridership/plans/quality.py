@@ -41,7 +41,10 @@ def dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids stored more than once: copies, distinct versions, first and last store."""
-    records = read_records(spark, data_dir).repartition("record_id")
+    # Identical copies collapse map-side in the first aggregate, so an id stored very
+    # often costs one row per version in the shuffle; the second shuffle moves only the
+    # id, the copy count and the store time of each version.
+    records = read_records(spark, data_dir)
     versions = records.groupBy(*_ROW).agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("record_id").agg(
         F.sum("n").alias("copies"),

@@ -91,3 +91,17 @@ def test_publish_twice_leaves_one_copy(spark, sf0001, tmp_path):
     out = messaging.publish_messages(spark, sf0001, outbox=box)
     routed = messaging.route_messages(spark, sf0001)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, routed.collect()))
+
+
+def test_salted_binding_join_equals_the_broadcast_join(spark, sf001, monkeypatch):
+    from ridership.operators import messages as msg
+    from ridership.sources import read_bindings, read_messages
+
+    messages, bindings = read_messages(spark, sf001), read_bindings(spark, sf001)
+    cols = ["queue", "msg_id"]
+    broadcast = sorted(map(tuple, msg.deliver(messages, bindings).select(*cols).collect()))
+    lost = sorted(r[0] for r in msg.unbound(messages, bindings).select("msg_id").collect())
+    monkeypatch.setattr(msg, "MAX_BROADCAST_BINDINGS", 0)
+    assert sorted(map(tuple, msg.deliver(messages, bindings).select(*cols).collect())) == broadcast
+    assert sorted(r[0] for r in msg.unbound(messages, bindings).select("msg_id").collect()) == lost
+    assert broadcast and lost

@@ -71,10 +71,13 @@ def hourly_report_stream(
     root: str,
     watermark: str = "8 hours",
     trigger: str = "available_now",
+    publisher_factory=None,
 ) -> DataFrame:
     """Emit each closed hour's report once; write its message to ``<root>/outbox``.
 
     Outbox messages are filed under the micro-batch that emitted them (``micro-<n>``).
+    With ``publisher_factory`` each micro-batch's messages also go to a broker client,
+    after the outbox write; a replayed micro-batch publishes again (at least once).
     """
     sums = windowed_sums(records, spec, "1 hour", None, watermark)
 
@@ -90,27 +93,41 @@ def hourly_report_stream(
         # overwrites only its own folder.
         messages = msg.to_messages(report, spec).withColumn("batch_id", F.lit(f"micro-{batch_id}"))
         sinks.write_outbox(messages, f"{root}/outbox")
+        if publisher_factory is not None:
+            sinks.publish(messages, publisher_factory)
 
     drain(sums, root, to_report, on_batch=to_outbox, trigger=trigger)
     return read_drained(spark, root, _report_schema(spec))
 
 
 def gender_hourly_stream(
-    spark: SparkSession, data_dir: str, root: str | None = None, watermark: str = "8 hours"
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    watermark: str = "8 hours",
+    publisher_factory=None,
 ) -> DataFrame:
     """Streaming gender report: each closed UTC hour once, 8-hour watermark."""
     root = root or run_dir(spark, "gender_hourly_stream")
     records = read_records(spark, data_dir, streaming=True)
-    return hourly_report_stream(spark, records, GENDER, root, watermark)
+    return hourly_report_stream(
+        spark, records, GENDER, root, watermark, publisher_factory=publisher_factory
+    )
 
 
 def age_hourly_stream(
-    spark: SparkSession, data_dir: str, root: str | None = None, watermark: str = "8 hours"
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    watermark: str = "8 hours",
+    publisher_factory=None,
 ) -> DataFrame:
     """Streaming age report: each closed UTC hour once, 8-hour watermark."""
     root = root or run_dir(spark, "age_hourly_stream")
     records = read_records(spark, data_dir, streaming=True)
-    return hourly_report_stream(spark, records, AGE, root, watermark)
+    return hourly_report_stream(
+        spark, records, AGE, root, watermark, publisher_factory=publisher_factory
+    )
 
 
 _TASK_COUNTS = StructType(

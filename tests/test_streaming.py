@@ -89,3 +89,23 @@ def test_dedupe_across_batches_and_restarts(spark, sf001, tmp_path):
     want = records.groupBy("record_id").agg(F.min("storeTime").alias("first_store"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_stream_hands_messages_to_a_publisher(spark, sf0001, tmp_path):
+    import glob
+    import json
+
+    from tests.test_golden import FilePublisher
+
+    sent = tmp_path / "sent"
+    sent.mkdir()
+    folder = str(sent)
+    report = streams.gender_hourly_stream(
+        spark, sf0001, root=str(tmp_path / "run"), publisher_factory=lambda: FilePublisher(folder)
+    )
+    got = []
+    for path in glob.glob(f"{folder}/*.jsonl"):
+        with open(path, encoding="utf-8") as f:
+            got += [json.loads(line) for line in f]
+    assert len(got) == report.count() > 0
+    assert {(e, k) for e, k, _ in got} == {("rabbitMQ_sexPercentOfHour", "sexPercentOfHour")}

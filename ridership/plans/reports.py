@@ -88,6 +88,12 @@ def gender_report_local_zone(
     return rep.hourly_shares(totals, GENDER)
 
 
+def age_report_local_zone(spark: SparkSession, data_dir: str, offset_hours: int = 8) -> DataFrame:
+    """The age report keyed by the sites' local day and hour (fixed UTC offset)."""
+    totals = rep.hourly_totals(_obs(spark, data_dir, AGE), AGE, offset_hours=offset_hours)
+    return rep.hourly_shares(totals, AGE)
+
+
 def camera_hourly_gender_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender report per camera, UTC day and hour."""
     obs = _obs(spark, data_dir, GENDER, keep=("cameraId",))

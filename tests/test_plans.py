@@ -79,3 +79,12 @@ def test_adjacent_ranges_neither_lose_nor_repeat(spark, sf001):
         for h in range(3)
     )
     assert whole == parts > 0
+
+
+def test_both_reports_come_from_one_scan(spark, sf001):
+    from ridership.plans.messaging import routed_reports
+    from ridership.sources import read_records
+
+    plan = _plan(routed_reports(read_records(spark, sf001)))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -78,10 +78,25 @@ def payload_reason(result: Column | str, spec: ReportSpec) -> Column:
     return F.when(result.isNull(), F.lit(REASON_NULL)).otherwise(F.coalesce(*per_token))
 
 
-def raw_counts(result: Column | str, spec: ReportSpec) -> Column:
-    """All counts of ``spec`` as one array in field order; a field that fails is null."""
-    tokens = payload_tokens(result)
-    return F.array(*[_count(_token(tokens, f.token), f.width) for f in spec.fields])
+def token_counts(tokens: Column | str, spec: ReportSpec) -> list[Column]:
+    """The counts of ``spec`` in field order from an already split payload; null on failure."""
+    tokens = _col(tokens)
+    return [_count(_token(tokens, f.token), f.width) for f in spec.fields]
+
+
+def raw_counts(tokens: Column | str, spec: ReportSpec) -> Column:
+    """All counts of ``spec`` as one array in field order, from an already split payload.
+
+    A field that fails to decode is null in the array.
+    """
+    return F.array(*token_counts(tokens, spec))
+
+
+def tokens_reason(result: Column | str, tokens: Column | str, spec: ReportSpec) -> Column:
+    """``payload_reason`` from the payload and its already split tokens."""
+    result, tokens = _col(result), _col(tokens)
+    per_token = [field_reason(tokens, f.token, f.width) for f in spec.fields_in_token_order]
+    return F.when(result.isNull(), F.lit(REASON_NULL)).otherwise(F.coalesce(*per_token))
 
 
 def parsed_counts(result: Column | str, spec: ReportSpec) -> Column:

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridership.functions.payload import parsed_counts, payload_reason, raw_counts
+from ridership.functions.payload import (
+    parsed_counts,
+    payload_reason,
+    payload_tokens,
+    raw_counts,
+    token_counts,
+    tokens_reason,
+)
 from ridership.operators import filters
 from ridership.specs import ReportSpec
 
@@ -19,6 +26,7 @@ ON_ERROR = ("fail", "drop")
 PARSED = "_counts"
 SLOT = "_slot"
 RAW = "_raw"
+TOKENS = "_tokens"
 
 
 def decode(records: DataFrame, spec: ReportSpec, result: str = "result") -> DataFrame:
@@ -121,24 +129,45 @@ def observations(
     return decoded.select(*spec.observation_columns, *keep)
 
 
-def malformed(records: DataFrame, specs: tuple[ReportSpec, ...]) -> DataFrame:
-    """Records of the ``specs`` tasks whose payload cannot be decoded, with the reason.
+def _split_by_task(records: DataFrame, specs: tuple[ReportSpec, ...], keep) -> DataFrame:
+    """Rows of the ``specs`` tasks with the payload split once into ``_tokens``.
 
-    One scan covers all tasks: each row is parsed under its own task's spec, and the
-    reason is worked out only for the rows that fail, so a clean row is parsed once.
-    Columns: record_id, task, createTime, result, reason.
+    Expressions inside one branch of a CASE over the task share no subexpressions, so the
+    split is projected as a column before any per-task expression reads it.
     """
     rows = records.where(F.col("task").isin(*[s.task for s in specs]))
-    ok = None
-    reason = None
+    keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
+    return rows.select(*keep_cols, payload_tokens("result").alias(TOKENS))
+
+
+def _by_task(specs: tuple[ReportSpec, ...], value) -> F.Column:
+    """CASE over the task: ``value(spec)`` for each spec's task, null for other tasks."""
+    out = None
     for spec in specs:
         is_task = F.col("task") == F.lit(spec.task)
-        parsed = parsed_counts("result", spec).isNotNull()
-        ok = F.when(is_task, parsed) if ok is None else ok.when(is_task, parsed)
-        why = payload_reason("result", spec)
-        reason = F.when(is_task, why) if reason is None else reason.when(is_task, why)
-    bad = rows.where(~ok)
-    return bad.select("record_id", "task", "createTime", "result", reason.alias("reason"))
+        out = F.when(is_task, value(spec)) if out is None else out.when(is_task, value(spec))
+    return out
+
+
+def malformed(records: DataFrame, specs: tuple[ReportSpec, ...]) -> DataFrame:
+    """Records of the ``specs`` tasks whose payload cannot be decoded, with the reason.
+
+    One scan covers all tasks: each row is checked under its own task's spec, and the
+    reason is worked out only for the rows that fail.
+    Columns: record_id, task, createTime, result, reason.
+    """
+    keep = ("record_id", "task", "createTime", "result")
+    rows = _split_by_task(records, specs, keep)
+
+    def decodes(spec):
+        ok = None
+        for c in token_counts(TOKENS, spec):
+            ok = c.isNotNull() if ok is None else ok & c.isNotNull()
+        return ok
+
+    bad = rows.where(~_by_task(specs, decodes))
+    reason = _by_task(specs, lambda spec: tokens_reason("result", TOKENS, spec))
+    return bad.select(*keep, reason.alias("reason"))
 
 
 def decode_by_task(
@@ -157,16 +186,10 @@ def decode_by_task(
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
-    raw = None
-    for spec in specs:
-        is_task = F.col("task") == F.lit(spec.task)
-        counts = raw_counts("result", spec)
-        raw = F.when(is_task, counts) if raw is None else raw.when(is_task, counts)
-    keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
     extra = ["task", "result"] if on_error == "fail" else []
-    rows = records.where(F.col("task").isin(*[s.task for s in specs])).select(
-        *keep_cols, raw.alias(RAW), *[F.col(c).alias(f"_{c}") for c in extra]
-    )
+    split = _split_by_task(records, specs, (*keep, *[F.col(c).alias(f"_{c}") for c in extra]))
+    raw = _by_task(specs, lambda spec: raw_counts(TOKENS, spec))
+    rows = split.select(*[c for c in split.columns if c != TOKENS], raw.alias(RAW))
     complete = F.size(F.array_compact(F.col(RAW))) == F.size(F.col(RAW))
     checked = F.when(complete, F.col(RAW))
     if on_error == "fail":

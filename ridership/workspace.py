@@ -18,17 +18,20 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared folder for checkpoints and written tables."""
-    path = spark.conf.get(_CONF, None)
-    if not path:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        path = sc_dir or None
+    """The session's shared folder for checkpoints and written tables.
+
+    ``spark.checkpoint.dir`` when set; otherwise the SparkContext's checkpoint folder
+    when one was registered; otherwise, in local mode only, a private folder registered
+    as the checkpoint folder (``spark.checkpoint.dir`` cannot be set on a running
+    session).
+    """
+    path = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {_CONF} to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="ridership-")
-        spark.conf.set(_CONF, path)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridership-"))
+        path = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 

@@ -1,71 +1,41 @@
 """Bounded-memory summaries.
 
-``heavy_hitters`` is a Misra-Gries summary built per partition in Arrow batches and merged
-by key: one pass over the data, at most ``k`` counters per task, and a guaranteed
-undercount of at most ``N / (k + 1)`` for every key, however skewed the input is.
+``heavy_hitters`` finds the frequent keys of a column in one aggregate: every task builds
+a frequent-items sketch (``approx_top_k``) of at most ``max_items`` counters, the
+sketches merge in the final aggregate, and the row count comes from the same pass. The
+memory per task is fixed however many distinct keys or rows there are, and a key holding
+a third of all rows is just one counter.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ridership.workspace import shared_dir
+# Counters kept per sketch, a power of two as the sketch's map needs. A frequent-items
+# sketch of this size misestimates any key's count by at most 3.5 / MAX_ITEMS of all
+# rows (about 0.02%); ERROR_BOUND rounds that up.
+MAX_ITEMS = 16_384
+ERROR_BOUND = 4.0 / MAX_ITEMS
 
-_SUMMARY = StructType(
-    [
-        StructField("key", StringType()),
-        StructField("count", LongType()),
-        StructField("is_total", LongType()),
-    ]
-)
 
-
-def _misra_gries(column: str, k: int):
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            counts = batch[column].value_counts(dropna=True)
-            rows += int(counts.sum())
-            counters = counters.add(counts, fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame(
-            {"key": counters.index.astype(str), "count": counters.astype("int64").values}
-        )
-        out["is_total"] = 0
-        total = pd.DataFrame({"key": [None], "count": [rows], "is_total": [1]})
-        yield total if out.empty else pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float, epsilon: float = 0.001) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """Keys of ``column`` holding at least ``min_share`` of the non-null rows.
 
-    Every key at or above ``min_share`` is returned; no key below ``min_share - epsilon``
-    is. ``share_est`` lies within ``epsilon / 2`` of the exact share.
+    Every key at or above ``min_share`` is returned; no key below
+    ``min_share - 2 * ERROR_BOUND`` is. ``share_est`` lies within ``ERROR_BOUND`` of the
+    exact share. Columns: ``column``, ``share_est``.
     """
-    k = math.ceil(1 / epsilon) - 1
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, k), _SUMMARY
+    k = math.ceil(2 / min_share)
+    key = F.col(column).cast("string")
+    summary = df.where(key.isNotNull()).agg(
+        F.expr(f"approx_top_k(CAST(`{column}` AS STRING), {k}, {MAX_ITEMS})").alias("top"),
+        F.count(F.lit(1)).alias("total"),
     )
-    merged = summaries.groupBy("is_total", "key").agg(F.sum("count").alias("count"))
-    # The merged summary holds at most k counters per input partition. It is written to
-    # the checkpoint folder once, so reading its total and its candidates does not run
-    # the pass over the data twice.
-    shared_dir(df.sparkSession)
-    merged = merged.checkpoint()
-    total = merged.where("is_total = 1").select(F.sum("count")).scalar()
-    candidates = merged.where("is_total = 0")
-    bound = 1.0 / (k + 1)
-    est = F.col("count") / total
-    return candidates.where(est >= F.lit(min_share - bound)).select(
-        F.col("key").alias(column), (est + F.lit(bound / 2)).alias("share_est")
+    items = summary.select(F.explode("top").alias("t"), "total")
+    share = F.col("t.count") / F.col("total")
+    return items.where(share >= F.lit(min_share - ERROR_BOUND)).select(
+        F.col("t.item").alias(column), share.alias("share_est")
     )

@@ -62,12 +62,10 @@ def approx_distinct_cameras_daily(spark: SparkSession, data_dir: str, rsd: float
     return est.select("day", F.col("n").cast("double").alias("cameras_est"))
 
 
-def approx_top_cameras(
-    spark: SparkSession, data_dir: str, min_share: float = 0.02, epsilon: float = 0.001
-) -> DataFrame:
-    """Cameras holding at least ``min_share`` of all records, found in one pass."""
+def approx_top_cameras(spark: SparkSession, data_dir: str, min_share: float = 0.02) -> DataFrame:
+    """Cameras holding at least ``min_share`` of all records, found in one bounded-memory pass."""
     rows = read_records(spark, data_dir).select("cameraId")
-    return heavy_hitters(rows, "cameraId", min_share, epsilon)
+    return heavy_hitters(rows, "cameraId", min_share)
 
 
 def approx_people_quantiles_hourly(

@@ -211,14 +211,27 @@ def _gender_report(spark, data_dir) -> DataFrame:
     return rep.report(rows, GENDER)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str) -> tuple[list[int], int]:
+    """Committed version numbers under ``root`` and the highest number of any folder.
+
+    A merge that died while writing leaves a folder without the commit marker; it is
+    never read, and new versions are numbered past it so nothing is written over it.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+        return [], 0
+    done, highest = [], 0
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if not name.startswith("version="):
+            continue
+        number = int(name.split("=", 1)[1])
+        highest = max(highest, number)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(number)
+    return sorted(done), highest
 
 
 def merge_gender_report(
@@ -231,15 +244,14 @@ def merge_gender_report(
     writes a new version folder and never rewrites the one it reads, so a failed merge
     leaves the previous version intact. Returns the new version.
     """
-    versions = _versions(spark, table)
+    versions, highest = _versions(spark, table)
     if versions:
         stored = spark.read.schema(schemas.GENDER_REPORT_HISTORY).parquet(f"{table}/version={versions[-1]}")
     else:
         stored = seed if seed is not None else spark.createDataFrame([], schemas.GENDER_REPORT_HISTORY)
     keep = _latest_history(stored).join(fresh.select("time_day", "time_hour"), ["time_day", "time_hour"], "left_anti")
     merged = fresh.select(*schemas.GENDER_REPORT_HISTORY.names).unionByName(keep)
-    nxt = (versions[-1] + 1) if versions else 1
-    return _write_read(merged, f"{table}/version={nxt}")
+    return _write_read(merged, f"{table}/version={highest + 1}", mode="errorifexists")
 
 
 def gender_report_upsert(

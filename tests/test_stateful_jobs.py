@@ -105,3 +105,18 @@ def test_salted_binding_join_equals_the_broadcast_join(spark, sf001, monkeypatch
     assert sorted(map(tuple, msg.deliver(messages, bindings).select(*cols).collect())) == broadcast
     assert sorted(r[0] for r in msg.unbound(messages, bindings).select("msg_id").collect()) == lost
     assert broadcast and lost
+
+
+def test_merge_skips_a_version_that_never_committed(spark, sf001, tmp_path):
+    import os
+
+    table = str(tmp_path / "history")
+    first = jobs.gender_report_upsert(spark, sf001, table=table)
+    broken = os.path.join(table, "version=2")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as f:
+        f.write("not parquet: a made-up half-written file")
+    again = jobs.gender_report_upsert(spark, sf001, table=table)
+    assert again.count() == first.count()
+    assert os.path.exists(os.path.join(table, "version=3", "_SUCCESS"))
+    assert not os.path.exists(os.path.join(broken, "_SUCCESS"))

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -20,7 +18,7 @@ from pyspark.sql.types import (
 from ridership.functions.payload import decoded_fields
 from ridership.operators.decode import malformed
 from ridership.functions.shares import zero_safe_share
-from ridership.functions.timekeys import MICROS_PER_HOUR, hour_number
+from ridership.functions.timekeys import MICROS_PER_HOUR, floor_div, hour_number
 from ridership.operators import messages as msg
 from ridership.operators import reports as rep
 from ridership.operators import sinks
@@ -306,63 +304,108 @@ _ALERTS = StructType(
         StructField("alert_at", TimestampType()),
     ]
 )
-_SILENCE_STATE = StructType([StructField("last_seen", LongType()), StructField("alerted", LongType())])
-
+_SILENCE_STATE = "cameraId string, last_seen bigint, alerted boolean"
+_SILENCE_STEP = "cameraId string, last_seen bigint, moved int, was_alerted int, gaps array<bigint>"
+
+
+def _latest_state(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
+    """The committed silence state of the latest micro-batch before ``before``, if any."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    done = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < before:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+    if not done:
+        return None
+    return spark.read.schema(_SILENCE_STATE).parquet(f"{folder}/batch_id={max(done)}")
+
+
+def _silence_step(root: str, silence_micros: int, delay_micros: int):
+    """One micro-batch of the silence detector, as DataFrame operations.
+
+    State per camera is its latest sighting and whether the silence after it was already
+    reported, kept as a small table per micro-batch. The watermark is the latest
+    sighting of any camera minus the delay; sightings older than the previous watermark
+    are dropped, as a stateful stream drops late rows. The batch is reduced once to first
+    and last sighting per (camera, silence-wide bucket) with a map-side partial
+    aggregate, so a camera holding a third of the rows costs a few rows per bucket. Two
+    sightings in one bucket are closer than the silence, so silences only run between
+    buckets; a window per camera over its buckets finds them. Everything after that
+    reduction reads a table of one row per camera.
+    """
 
-def _alert_frame(camera: str, starts: list[int], silence_micros: int) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "cameraId": [camera] * len(starts),
-            "last_seen": pd.to_datetime(starts, unit="us", utc=True),
-            "alert_at": pd.to_datetime([t + silence_micros for t in starts], unit="us", utc=True),
-        }
-    )
+    def step(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        prev = _latest_state(spark, f"{root}/silence_state", batch_id)
+        if prev is None:
+            prev = spark.createDataFrame([], _SILENCE_STATE)
+        top = prev.agg(F.max("last_seen")).first()[0]
+        rows = batch
+        if top is not None:
+            rows = rows.where(F.col("micros") >= F.lit(top - delay_micros))
+        bucket = floor_div(F.col("micros"), silence_micros)
+        buckets = rows.groupBy("cameraId", bucket.alias("b")).agg(
+            F.min("micros").alias("first"), F.max("micros").alias("final")
+        )
+        known = prev.select("cameraId", F.col("last_seen").alias("known"), "alerted")
+        fresh = buckets.join(known, "cameraId", "left").where(
+            F.col("known").isNull() | (F.col("final") > F.col("known"))
+        )
+        points = prev.select(
+            "cameraId",
+            F.lit(None).cast("long").alias("b"),
+            F.col("last_seen").alias("first"),
+            F.col("last_seen").alias("final"),
+        )
+        elements = points.unionByName(fresh.select("cameraId", "b", "first", "final"))
+        order = Window.partitionBy("cameraId").orderBy(F.col("b").asc_nulls_first())
+        stepped = elements.withColumn("prev_end", F.lag("final").over(order)).join(
+            known, "cameraId", "left"
+        )
+        gap = F.col("first") - F.col("prev_end") > F.lit(silence_micros)
+        reported = F.coalesce(F.col("alerted"), F.lit(False)) & (F.col("prev_end") == F.col("known"))
+        per_camera = stepped.groupBy("cameraId").agg(
+            F.max("final").alias("last_seen"),
+            F.max(F.col("b").isNotNull().cast("int")).alias("moved"),
+            F.max(F.coalesce(F.col("alerted"), F.lit(False)).cast("int")).alias("was_alerted"),
+            F.collect_list(F.when(gap & ~reported, F.col("prev_end"))).alias("gaps"),
+        )
+        work = f"{root}/silence_step/batch_id={batch_id}"
+        per_camera.write.mode("overwrite").parquet(work)
+        cameras = spark.read.schema(_SILENCE_STEP).parquet(work)
 
+        top = cameras.agg(F.max("last_seen")).first()[0]
+        due = F.lit(False) if top is None else (
+            F.col("last_seen") + F.lit(silence_micros) < F.lit(top - delay_micros)
+        )
+        still = (F.col("moved") == 0) & (F.col("was_alerted") == 1)
+        timeout = due & ~still
+        cameras.select("cameraId", "last_seen", (still | timeout).alias("alerted")).write.mode(
+            "overwrite"
+        ).parquet(f"{root}/silence_state/batch_id={batch_id}")
+        starts = cameras.select("cameraId", F.explode("gaps").alias("start")).unionByName(
+            cameras.where(timeout).select("cameraId", F.col("last_seen").alias("start"))
+        )
+        return starts.select(
+            "cameraId",
+            F.timestamp_micros("start").alias("last_seen"),
+            F.timestamp_micros(F.col("start") + F.lit(silence_micros)).alias("alert_at"),
+        )
 
-def _silence_detector(silence_micros: int):
-    """Per camera: alert for every silence longer than ``silence_micros`` in event time.
+    return step
 
-    A silence is closed either by a later sighting (found inside a micro-batch) or by the
-    watermark passing the last sighting plus the silence (an event-time timeout). Sightings
-    are reduced chunk by chunk to the first and last time per silence-wide bucket, so the
-    memory per camera grows with the time span of a batch, not with its rows: two times in
-    one bucket are closer than the silence, so gaps can only run between buckets.
-    """
 
-    def detect(key, batches, state):
-        camera = key[0]
-        if state.hasTimedOut:
-            last, _ = state.get
-            state.update((last, 1))
-            yield _alert_frame(camera, [last], silence_micros)
-            return
-        first, final = {}, {}
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            micros = pdf["micros"].to_numpy()
-            per = pd.DataFrame({"b": micros // silence_micros, "t": micros}).groupby("b")["t"]
-            for b, lo, hi in zip(per.min().index, per.min().to_numpy(), per.max().to_numpy()):
-                b, lo, hi = int(b), int(lo), int(hi)
-                first[b] = min(first.get(b, lo), lo)
-                final[b] = max(final.get(b, hi), hi)
-        if not first:
-            return
-        last, alerted = state.get if state.exists else (None, 0)
-        reported = last if alerted else None
-        starts = []
-        for b in sorted(first):
-            if last is not None and final[b] <= last:
-                continue
-            if last is not None and first[b] - last > silence_micros and last != reported:
-                starts.append(last)
-            last = final[b] if last is None else max(last, final[b])
-        state.update((last, 0))
-        state.setTimeoutTimestamp((last + silence_micros) // 1000)
-        if starts:
-            yield _alert_frame(camera, starts, silence_micros)
-
-    return detect
+def _duration_micros(text: str) -> int:
+    """Microseconds of a duration such as ``'1 hour'`` or ``'30 minutes'``."""
+    amount, unit = text.split()
+    per = {"second": 1_000_000, "minute": 60_000_000, "hour": MICROS_PER_HOUR, "day": 24 * MICROS_PER_HOUR}
+    return int(float(amount) * per[unit.lower().rstrip("s")])
 
 
 def stream_camera_silence_alerts(
@@ -374,27 +417,22 @@ def stream_camera_silence_alerts(
 ) -> DataFrame:
     """Alert once for every silence of a camera longer than ``silence_hours`` of event time.
 
-    State per camera is its latest sighting time. A silence inside the data (a sighting
-    followed by the next one more than ``silence_hours`` later) is reported when the later
-    sighting arrives; a camera that stops altogether is reported by an event-time timeout
-    once the watermark passes its last sighting plus the silence. Each alert is
-    (cameraId, last_seen, alert_at = last_seen + silence).
+    A silence inside the data (a sighting followed by the camera's next one more than
+    ``silence_hours`` later) is reported when the later sighting arrives; a camera that
+    stops altogether is reported once the watermark (latest sighting of any camera minus
+    ``watermark``) passes its last sighting plus the silence. Each alert is
+    (cameraId, last_seen, alert_at = last_seen + silence). All work is JVM-side per
+    micro-batch; the per-camera state lives under ``<root>/silence_state``, one committed
+    table per micro-batch, so a replayed micro-batch recomputes the same state.
     """
     root = root or run_dir(spark, "stream_camera_silence_alerts")
     rows = (
         read_records(spark, data_dir, streaming=True)
         .where(F.col("cameraId").isNotNull() & F.col("createTime").isNotNull())
-        .select("cameraId", "createTime", F.unix_micros("createTime").alias("micros"))
-        .withWatermark("createTime", watermark)
-    )
-    alerts = rows.groupBy("cameraId").applyInPandasWithState(
-        _silence_detector(silence_hours * MICROS_PER_HOUR),
-        _ALERTS,
-        _SILENCE_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+        .select("cameraId", F.unix_micros("createTime").alias("micros"))
     )
-    drain(alerts, root, lambda b, _: b)
+    step = _silence_step(root, silence_hours * MICROS_PER_HOUR, _duration_micros(watermark))
+    drain(rows, root, step)
     return read_drained(spark, root, _ALERTS)
 
 

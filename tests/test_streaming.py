@@ -109,3 +109,21 @@ def test_stream_hands_messages_to_a_publisher(spark, sf0001, tmp_path):
             got += [json.loads(line) for line in f]
     assert len(got) == report.count() > 0
     assert {(e, k) for e, k, _ in got} == {("rabbitMQ_sexPercentOfHour", "sexPercentOfHour")}
+
+
+def test_silence_alerts_do_not_depend_on_batching(spark, sf001, tmp_path):
+    """Fed in two appends split by event time, with a restart between, the alerts equal
+    those of one pass: a silence reported by timeout is not reported again when the
+    camera comes back, and a silence spanning the split is found when it closes."""
+    folder = str(tmp_path / "tables")
+    table = f"{folder}/recognize_result.parquet"
+    records = read_records(spark, sf001).where(F.col("createTime").isNotNull())
+    cut = dt.datetime(2025, 3, 18, tzinfo=dt.timezone.utc)
+    records.where(F.col("createTime") < F.lit(cut)).write.parquet(table)
+    root = str(tmp_path / "run")
+    streams.stream_camera_silence_alerts(spark, folder, root=root)
+    records.where(F.col("createTime") >= F.lit(cut)).write.mode("append").parquet(table)
+    split = streams.stream_camera_silence_alerts(spark, folder, root=root)
+    whole = streams.stream_camera_silence_alerts(spark, sf001, root=str(tmp_path / "one"))
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
+    assert split.count() == split.distinct().count() > 0

@@ -83,7 +83,8 @@ def hourly_report_stream(
         closed = batch.where(F.col("usable") > 0).withColumn(
             "hour", hour_number(F.col("window.start"))
         )
-        return rep.hourly_shares(rep.with_report_keys(closed), spec)
+        # A micro-batch closes a few hours, one row each: write them as one file.
+        return rep.hourly_shares(rep.with_report_keys(closed), spec).coalesce(1)
 
     def to_outbox(report: DataFrame, batch_id: int) -> None:
         # Append mode emits every hour in exactly one micro-batch, so filing the messages

@@ -17,11 +17,17 @@ from ridership.operators import filters
 from ridership.operators.reports import with_report_keys
 from ridership.sources import read_records
 from ridership.specs import AGE, GENDER, SPECS
+from ridership.workspace import run_dir
 
 
-def scan_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records with the declared schema: record_id, createTime, task, result."""
-    return read_records(spark, data_dir).select("record_id", "createTime", "task", "result")
+def scan_records(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Raw records with the declared schema: record_id, createTime, task, result.
+
+    ``fmt="json"`` reads a line-delimited document export in the record layout
+    (``<folder>/recognize_result.json``); the schema is declared either way.
+    """
+    rows = read_records(spark, data_dir, fmt=fmt)
+    return rows.select("record_id", "createTime", "task", "result")
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +150,19 @@ def _malformed(records: DataFrame) -> DataFrame:
     return dec.malformed(records, (GENDER, AGE))
 
 
-def malformed_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gender and age records whose payload cannot be decoded, with the reason."""
-    return _malformed(read_records(spark, data_dir))
+def malformed_payload_quarantine(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
+    """Gender and age records whose payload cannot be decoded, with the reason.
+
+    The quarantine is written as a Parquet table at ``table`` (by default a fresh folder
+    under the shared folder), replaced on a rerun, and returned read back. The reports
+    themselves skip these records and go on with the good ones.
+    """
+    path = table or run_dir(spark, "quarantine")
+    bad = _malformed(read_records(spark, data_dir))
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def payload_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from ridership import schemas
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """``<folder>/<name>.<fmt>``: a single file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -48,10 +49,19 @@ def read_table(
 
 
 def read_records(
-    spark: SparkSession, data_dir: str, streaming: bool = False, name: str = "recognize_result"
+    spark: SparkSession,
+    data_dir: str,
+    streaming: bool = False,
+    name: str = "recognize_result",
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """The raw recognition records: record_id, createTime, task, result, cameraId, storeTime."""
-    return read_table(spark, table_path(data_dir, name), schemas.RECORDS, streaming=streaming)
+    """The raw recognition records: record_id, createTime, task, result, cameraId, storeTime.
+
+    ``fmt`` is ``parquet`` or ``json`` (one document per line in the record layout, times
+    as ISO-8601 text); the schema is declared, never inferred.
+    """
+    path = table_path(data_dir, name, fmt)
+    return read_table(spark, path, schemas.RECORDS, fmt=fmt, streaming=streaming)
 
 
 def read_export(

@@ -73,7 +73,7 @@ def hourly_report_stream(
 ) -> DataFrame:
     """Emit each closed hour's report once; write its message to ``<root>/outbox``.
 
-    Outbox messages are filed under the micro-batch that emitted them (``micro-<n>``).
+    Outbox messages are filed under their report hour, as the hourly job files them.
     With ``publisher_factory`` each micro-batch's messages also go to a broker client,
     after the outbox write; a replayed micro-batch publishes again (at least once).
     """
@@ -86,11 +86,11 @@ def hourly_report_stream(
         # A micro-batch closes a few hours, one row each: write them as one file.
         return rep.hourly_shares(rep.with_report_keys(closed), spec).coalesce(1)
 
-    def to_outbox(report: DataFrame, batch_id: int) -> None:
-        # Append mode emits every hour in exactly one micro-batch, so filing the messages
-        # under the micro-batch number keeps each hour once, and a replayed micro-batch
-        # overwrites only its own folder.
-        messages = msg.to_messages(report, spec).withColumn("batch_id", F.lit(f"micro-{batch_id}"))
+    def to_outbox(report: DataFrame, _: int) -> None:
+        # Filed under the report hour, as the hourly job files it: append mode emits every
+        # hour in exactly one micro-batch, and a replayed micro-batch rewrites the same
+        # hour folders, so each hour is in the outbox once.
+        messages = msg.to_messages(report, spec, with_batch=True)
         sinks.write_outbox(messages, f"{root}/outbox")
         if publisher_factory is not None:
             sinks.publish(messages, publisher_factory)

@@ -26,3 +26,22 @@ def test_json_export_flattens_and_reports(spark, tmp_path):
     assert rows["01"]["cameraId"] == "test-car01"
     report = rep.report(dec.usable(flat, GENDER, on_error="drop"), GENDER).collect()
     assert [tuple(r) for r in report] == [("2024-01-15", " 08", 6, 4, 2, 0.67, 0.33)]
+
+
+# Made-up record lines in the stored layout, for the line-delimited reader.
+RECORD_LINES = [
+    '{"record_id":1,"createTime":"2024-01-15T08:00:00.000Z","task":"gender","result":"male:3,female:1","cameraId":"test-car01","storeTime":"2024-01-15T08:00:01.000Z"}',
+    '{"record_id":2,"createTime":"2024-01-15T08:59:59.999Z","task":"age","result":"x:1","storeTime":"2024-01-15T09:00:01.000Z","extra":"ignored"}',
+    '{"record_id":3,"task":"gender","result":null,"storeTime":"2024-01-15T09:00:01.000Z"}',
+]
+
+
+def test_scan_reads_line_delimited_records(spark, tmp_path):
+    from ridership.plans.records import scan_records
+
+    (tmp_path / "recognize_result.json").write_text("\n".join(RECORD_LINES) + "\n", encoding="utf-8")
+    rows = scan_records(spark, str(tmp_path), fmt="json").orderBy("record_id").collect()
+    assert [r["record_id"] for r in rows] == [1, 2, 3]
+    assert rows[0]["createTime"].isoformat().startswith("2024-01-15T08:00:00")
+    assert rows[2]["createTime"] is None and rows[2]["result"] is None
+    assert scan_records(spark, str(tmp_path), fmt="json").columns == ["record_id", "createTime", "task", "result"]

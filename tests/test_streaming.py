@@ -21,8 +21,7 @@ def test_restart_from_checkpoint_adds_nothing(spark, sf0001, tmp_path):
     again = _report_rows(streams.gender_hourly_stream(spark, sf0001, root=root))
     assert first and first == again
     outbox = spark.read.parquet(f"{root}/outbox")
-    hours = outbox.select(F.get_json_object("body", "$.time_day"), F.get_json_object("body", "$.time_hour"))
-    assert outbox.count() == len(first) == hours.distinct().count()
+    assert outbox.count() == len(first) == outbox.select("batch_id").distinct().count()
 
 
 def test_incremental_input_equals_batch_over_closed_hours(spark, sf001, tmp_path):

@@ -139,14 +139,16 @@ def parse_gender_reports(messages: DataFrame, spec: ReportSpec) -> DataFrame:
         F.json_object_keys("body").alias("keys"),
     )
     complete = parsed.where(F.col("keys").isNotNull())
-    return complete.select("msg_id", "published_at", *[F.col(f"r.{c}").alias(c) for c in GENDER_REPORT_BODY.names])
+    fields = [F.col(f"r.{c}").alias(c) for c in GENDER_REPORT_BODY.names]
+    return complete.select("msg_id", "published_at", *fields)
 
 
 def latest_per_hour(parsed: DataFrame) -> DataFrame:
     """The latest message per report hour (ties to the larger msg_id); null is a value."""
     cols = parsed.columns
+    rest = [c for c in cols if c not in ("published_at", "msg_id", "time_day", "time_hour")]
     best = parsed.groupBy("time_day", "time_hour").agg(
-        F.max(F.struct("published_at", "msg_id", *[c for c in cols if c not in ("published_at", "msg_id", "time_day", "time_hour")])).alias("m")
+        F.max(F.struct("published_at", "msg_id", *rest)).alias("m")
     )
     return best.select(*[
         F.col(c) if c in ("time_day", "time_hour") else F.col(f"m.{c}").alias(c) for c in cols

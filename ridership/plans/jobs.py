@@ -199,11 +199,11 @@ def hourly_catchup_backfill(
 
 def _latest_history(history: DataFrame) -> DataFrame:
     """One history row per hour: latest updated_at, ties to larger peopleNum, then maleNum."""
-    cols = [c for c in history.columns if c not in ("time_day", "time_hour")]
-    best = history.groupBy("time_day", "time_hour").agg(
-        F.max(F.struct("updated_at", "peopleNum", "maleNum", *[c for c in cols if c not in ("updated_at", "peopleNum", "maleNum")])).alias("h")
-    )
-    return best.select("time_day", "time_hour", *[F.col(f"h.{c}").alias(c) for c in schemas.GENDER_REPORT_HISTORY.names[2:]])
+    first = ("updated_at", "peopleNum", "maleNum")
+    rest = [c for c in history.columns if c not in ("time_day", "time_hour", *first)]
+    best = history.groupBy("time_day", "time_hour").agg(F.max(F.struct(*first, *rest)).alias("h"))
+    fields = [F.col(f"h.{c}").alias(c) for c in schemas.GENDER_REPORT_HISTORY.names[2:]]
+    return best.select("time_day", "time_hour", *fields)
 
 
 def _gender_report(spark, data_dir) -> DataFrame:
@@ -245,11 +245,13 @@ def merge_gender_report(
     leaves the previous version intact. Returns the new version.
     """
     versions, highest = _versions(spark, table)
+    schema = schemas.GENDER_REPORT_HISTORY
     if versions:
-        stored = spark.read.schema(schemas.GENDER_REPORT_HISTORY).parquet(f"{table}/version={versions[-1]}")
+        stored = spark.read.schema(schema).parquet(f"{table}/version={versions[-1]}")
     else:
-        stored = seed if seed is not None else spark.createDataFrame([], schemas.GENDER_REPORT_HISTORY)
-    keep = _latest_history(stored).join(fresh.select("time_day", "time_hour"), ["time_day", "time_hour"], "left_anti")
+        stored = seed if seed is not None else spark.createDataFrame([], schema)
+    hours = ["time_day", "time_hour"]
+    keep = _latest_history(stored).join(fresh.select(*hours), hours, "left_anti")
     merged = fresh.select(*schemas.GENDER_REPORT_HISTORY.names).unionByName(keep)
     return _write_read(merged, f"{table}/version={highest + 1}", mode="errorifexists")
 

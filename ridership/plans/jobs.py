@@ -274,7 +274,17 @@ def history_vs_recomputed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored gender report history against a fresh computation, hour by hour."""
     hist = _latest_history(read_history(spark, data_dir))
     days = hist.select("time_day").distinct()
-    fresh = _gender_report(spark, data_dir).join(days, "time_day", "left_semi")
+    # Only days the history holds are compared: bound the record scan by the history's
+    # first and last day, a range the Parquet scan can use, before the exact day filter.
+    first, last = read_history(spark, data_dir).agg(F.min("time_day"), F.max("time_day")).first()
+    records = read_records(spark, data_dir)
+    if first is not None:
+        start = utc_timestamp(f"{first} 00:00:00")
+        end = utc_timestamp(f"{last} 00:00:00") + _dt.timedelta(days=1)
+        records = filters.time_range(records, start, end)
+    fresh = rep.report(dec.usable(records, GENDER, on_error="drop"), GENDER).join(
+        days, "time_day", "left_semi"
+    )
     h = hist.select(
         "time_day", "time_hour",
         F.col("peopleNum").alias("history_people"),

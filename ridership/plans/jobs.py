@@ -74,13 +74,14 @@ def hourly_job(
     path = outbox or run_dir(spark, "outbox")
     messages = hourly_messages(records, spec, as_of, lag_hours, max_records, on_error)
     sinks.write_outbox(messages, path)
-    if publisher_factory is not None:
-        sinks.publish(messages, publisher_factory)
     start, _ = previous_hour_range(as_of, lag_hours)
     batch = start.strftime("%Y-%m-%dT%H")
     written = sinks.read_outbox(spark, path).where(
         (F.col("batch_id") == batch) & (F.col("exchange") == spec.exchange)
     )
+    if publisher_factory is not None:
+        # What was filed is what goes out: the broker receives the outbox batch.
+        sinks.publish(written, publisher_factory)
     return written.select("exchange", "routing_key", "body")
 
 

@@ -39,11 +39,16 @@ def publish_messages(
     per partition.
     """
     path = outbox or run_dir(spark, "outbox")
+    # The routed messages are staged once, so the writes and the hand-off to a broker read
+    # one small table instead of recomputing the reports from the records each time.
+    staged_path = run_dir(spark, "routed")
     routed = routed_reports(read_records(spark, data_dir), batch_by="day")
+    routed.write.parquet(staged_path)
+    staged = spark.read.schema(routed.schema).parquet(staged_path)
     for _ in range(2):
-        sinks.write_outbox(routed, path)
+        sinks.write_outbox(staged, path)
     if publisher_factory is not None:
-        sinks.publish(routed, publisher_factory)
+        sinks.publish(staged, publisher_factory)
     return sinks.read_outbox(spark, path).select("exchange", "routing_key", "body")
 
 

@@ -128,3 +128,18 @@ def test_combined_decode_matches_per_report_decode_and_fails_when_asked(spark, g
     with pytest.raises(Exception, match="malformed age payload"):
         bad.collect()
     assert rep.task_hourly_sums(read_records(spark, folder), (GENDER, AGE)).first()["usable"] == 0
+
+
+def test_hourly_job_publishes_its_outbox_batch(spark, golden, tmp_path):
+    sent = tmp_path / "sent"
+    sent.mkdir()
+    folder = str(sent)
+    out = jobs.gender_hourly_job(
+        spark, golden, as_of="2024-01-15 17:20:00", outbox=str(tmp_path / "o"),
+        publisher_factory=lambda: FilePublisher(folder),
+    ).collect()
+    got = []
+    for path in glob.glob(f"{folder}/*.jsonl"):
+        with open(path, encoding="utf-8") as f:
+            got += [json.loads(line) for line in f]
+    assert [b for _, _, b in got] == [r["body"] for r in out]

@@ -336,6 +336,9 @@ def report_partition_refresh(
         .select(floor_div(hour_number("createTime"), 24).alias("day"))
         .distinct()
     )
+    # One row per touched day, written once: the size check, the join and the result
+    # read this small table instead of scanning the records again.
+    touched = _write_read(touched, run_dir(spark, "touched_days"))
     day = floor_div(hour_number("createTime"), 24)
     # Touched days are at most one row per calendar day of the data's span; broadcast
     # within that bound, so the records are not shuffled by day (one busy day would

@@ -180,9 +180,10 @@ def decode_by_task(
 
     Returns the ``keep`` columns (names or columns) and ``_slot``: the counts in the
     spec's field order, or null for a malformed payload (``on_error="drop"``; ``"fail"``
-    raises instead). The per-task array is projected first and checked for completeness
-    as a column: subexpressions inside one branch of a CASE are not shared, so checking
-    inside the branch would rebuild the array once per field.
+    raises instead). The payload is split once into a projected token array, the
+    per-task count array is projected from it, and completeness is checked on that
+    column: subexpressions inside one branch of a CASE are not shared, so computing
+    either inside the branch would repeat the work once per field.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")

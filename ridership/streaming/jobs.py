@@ -280,10 +280,19 @@ _SLIDING = StructType(
 def stream_sliding_day_share(
     spark: SparkSession, data_dir: str, root: str | None = None, watermark: str = "8 hours"
 ) -> DataFrame:
-    """Trailing-day gender share: 24-hour windows sliding by one hour, emitted when closed."""
+    """Trailing-day gender share: 24-hour windows sliding by one hour, emitted when closed.
+
+    Records are summed per hour first; the 24-hour windows then add up hourly rows. Each
+    record feeds one window instead of 24, and the second aggregate reads one row per
+    hour (chained event-time aggregation, with the watermark carried through).
+    """
     root = root or run_dir(spark, "stream_sliding_day_share")
     records = read_records(spark, data_dir, streaming=True)
-    sums = windowed_sums(records, GENDER, "24 hours", "1 hour", watermark)
+    hourly = windowed_sums(records, GENDER, "1 hour", None, watermark)
+    day = F.window(F.window_time("window"), "24 hours", "1 hour").alias("window")
+    sums = hourly.groupBy(day).agg(
+        *[F.sum(c).alias(c) for c in ("peopleNum", "maleNum", "femaleNum", "usable")]
+    )
 
     def shares(batch: DataFrame, _: int) -> DataFrame:
         return batch.where(F.col("usable") > 0).select(

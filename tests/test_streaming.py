@@ -126,3 +126,11 @@ def test_silence_alerts_do_not_depend_on_batching(spark, sf001, tmp_path):
     whole = streams.stream_camera_silence_alerts(spark, sf001, root=str(tmp_path / "one"))
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
     assert split.count() == split.distinct().count() > 0
+
+
+def test_sliding_share_restart_adds_nothing(spark, sf0001, tmp_path):
+    root = str(tmp_path / "slide")
+    first = _report_rows(streams.stream_sliding_day_share(spark, sf0001, root=root))
+    again = _report_rows(streams.stream_sliding_day_share(spark, sf0001, root=root))
+    assert first and first == again
+    assert len({r[0] for r in first}) == len(first)

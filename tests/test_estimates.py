@@ -7,6 +7,7 @@ import pytest
 
 from tests.conftest import data_root
 from ridership.plans import analysis, cameras, jobs, reports
+from ridership.sources import read_records
 
 
 def _duck(data_dir, sql):
@@ -119,3 +120,34 @@ def test_traffic_anomalies_are_far_from_the_norm(spark, sf001):
     for r in rows:
         assert abs(r["score"]) > 4.0
         assert (r["kind"] == "surge") == (r["records"] > r["expected"])
+
+
+def test_traffic_anomalies_equal_a_brute_force_scoring(spark, sf001):
+    """Recompute camera-hour counts, per-slot quartiles and robust scores in pandas."""
+    pdf = cameras.camera_hourly_counts(read_records(spark, sf001)).toPandas()
+    pdf["hod"] = pdf["hour"] % 24
+    active = pdf.groupby("cameraId")["hour"].transform("count")
+    pdf = pdf[active >= 24].copy()
+
+    def q(values, p):
+        ordered = sorted(values)
+        return ordered[max(math.ceil(p * len(ordered)), 1) - 1]
+
+    flagged = set()
+    for (cam, hod), grp in pdf.groupby(["cameraId", "hod"]):
+        vals = list(grp["records"])
+        q1, med, q3 = q(vals, 0.25), q(vals, 0.5), q(vals, 0.75)
+        scale = max((q3 - q1) / 1.349, 1.0)
+        for hour, n in zip(grp["hour"], grp["records"]):
+            if abs((n - med) / scale) > 4.0:
+                flagged.add((cam, int(hour)))
+    got = {
+        (r["cameraId"], r["hour"])
+        for r in cameras.camera_traffic_anomalies(spark, sf001)
+        .selectExpr(
+            "cameraId",
+            "CAST(unix_timestamp(to_timestamp(time_day || trim(time_hour), 'yyyy-MM-ddHH')) / 3600 AS BIGINT) AS hour",
+        )
+        .collect()
+    }
+    assert got == flagged and got

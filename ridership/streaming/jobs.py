@@ -23,7 +23,7 @@ from ridership.operators import messages as msg
 from ridership.operators import reports as rep
 from ridership.operators import sinks
 from ridership.sources import read_messages, read_records
-from ridership.specs import AGE, GENDER, ReportSpec
+from ridership.specs import AGE, GENDER, ReportSpec, spec_for
 from ridership.streaming.engine import drain, read_drained
 from ridership.workspace import run_dir
 
@@ -99,6 +99,27 @@ def hourly_report_stream(
     return read_drained(spark, root, _report_schema(spec))
 
 
+def stream_hourly_shares(
+    spark: SparkSession,
+    data_dir: str,
+    report: str = "gender",
+    root: str | None = None,
+    watermark: str = "8 hours",
+    publisher_factory=None,
+) -> DataFrame:
+    """Either hourly report as a stream (``report`` is ``gender`` or ``age``).
+
+    Each closed UTC hour is emitted once, with its message filed in the outbox; the
+    gender and age report streams are this job with their spec.
+    """
+    spec = spec_for(report)
+    root = root or run_dir(spark, f"{spec.task}_hourly_stream")
+    records = read_records(spark, data_dir, streaming=True)
+    return hourly_report_stream(
+        spark, records, spec, root, watermark, publisher_factory=publisher_factory
+    )
+
+
 def gender_hourly_stream(
     spark: SparkSession,
     data_dir: str,
@@ -478,5 +499,6 @@ __all__ = [
     "stream_malformed_quarantine",
     "stream_message_subscription",
     "stream_sliding_day_share",
+    "stream_hourly_shares",
     "stream_task_counts",
 ]

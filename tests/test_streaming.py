@@ -134,3 +134,10 @@ def test_sliding_share_restart_adds_nothing(spark, sf0001, tmp_path):
     again = _report_rows(streams.stream_sliding_day_share(spark, sf0001, root=root))
     assert first and first == again
     assert len({r[0] for r in first}) == len(first)
+
+
+def test_generic_stream_equals_the_report_streams(spark, sf0001, tmp_path):
+    for report, job in (("gender", streams.gender_hourly_stream), ("age", streams.age_hourly_stream)):
+        generic = streams.stream_hourly_shares(spark, sf0001, report=report, root=str(tmp_path / f"g-{report}"))
+        named = job(spark, sf0001, root=str(tmp_path / f"n-{report}"))
+        assert _report_rows(generic) == _report_rows(named) and generic.columns == named.columns

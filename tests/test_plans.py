@@ -88,3 +88,17 @@ def test_both_reports_come_from_one_scan(spark, sf001):
     plan = _plan(routed_reports(read_records(spark, sf001)))
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_counts_add_up_to_people(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ridership.plans import records
+    from ridership.specs import AGE, GENDER
+
+    for job, spec in ((records.gender_observations, GENDER), (records.age_observations, AGE)):
+        obs = job(spark, sf001)
+        total = sum((F.col(n) for n in spec.field_names[1:]), F.col(spec.field_names[0]))
+        assert obs.count() > 0
+        assert obs.where(total != F.col("peopleNum")).count() == 0
+        assert obs.columns == spec.observation_columns

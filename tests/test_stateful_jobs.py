@@ -120,3 +120,19 @@ def test_merge_skips_a_version_that_never_committed(spark, sf001, tmp_path):
     assert again.count() == first.count()
     assert os.path.exists(os.path.join(table, "version=3", "_SUCCESS"))
     assert not os.path.exists(os.path.join(broken, "_SUCCESS"))
+
+
+def test_outbox_writes_one_file_per_batch(spark, tmp_path):
+    import glob
+
+    from ridership.operators import sinks
+
+    rows = [("ex", "key", f"body {i} {j}", f"2025-03-{i:02d}") for i in range(1, 41) for j in range(3)]
+    df = spark.createDataFrame(rows, "exchange string, routing_key string, body string, batch_id string")
+    box = str(tmp_path / "outbox")
+    sinks.write_outbox(df, box)
+    sinks.write_outbox(df.where("batch_id = '2025-03-07'"), box)
+    folders = glob.glob(f"{box}/exchange=ex/routing_key=key/batch_id=*")
+    assert len(folders) == 40
+    assert all(len(glob.glob(f"{f}/*.parquet")) == 1 for f in folders)
+    assert sinks.read_outbox(spark, box).count() == 120

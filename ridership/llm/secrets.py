@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,11 +104,17 @@ def train_models(docs: DataFrame, max_documents: int = 4000) -> list[float]:
         .collect()
     )
     seen = {(r["random"], r["pair"]): r["count"] for r in counts}
-    rows = {(k, a): sum(seen.get((k, a * _CODES + b), 0) for b in range(_CODES)) for k in (0, 1) for a in range(_CODES)}
     letters = 66  # characters that CANDIDATE allows
+    before, after, total = Counter(), Counter(), Counter()
+    for (kind, pair), n in seen.items():
+        before[kind, pair // _CODES] += n
+        after[kind, pair % _CODES] += n
+        total[kind] += n
 
     def log_p(kind: int, pair: int) -> float:
-        trained = (seen.get((kind, pair), 0) + 1) / (rows[kind, pair // _CODES] + letters)
+        """A pair rarely seen falls back on how often its second character is seen at all."""
+        alone = (after[kind, pair % _CODES] + 1) / (total[kind] + letters)
+        trained = (seen.get((kind, pair), 0) + 5 * alone) / (before[kind, pair // _CODES] + 5)
         return math.log((1 - EVEN[kind]) * trained + EVEN[kind] / letters)
 
     return [round(log_p(1, p) - log_p(0, p), 4) for p in range(_CODES * _CODES)]

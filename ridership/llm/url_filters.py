@@ -136,7 +136,8 @@ def judge_urls(pages: DataFrame, allowed: Sequence[str], blocked: Sequence[str])
     lengths = sorted({len(r) - r.index("/") for r in rules})
     split = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     keys = rule_keys(F.col("host"), F.col("path"), lengths)
-    table = spark.createDataFrame([(r, r in set(blocked)) for r in rules], "key string, blocked boolean")
+    named = [F.struct(F.lit(r).alias("key"), F.lit(r in set(blocked)).alias("blocked")) for r in rules]
+    table = spark.range(1).select(F.inline(F.array(*named)))
     universe = written(
         split.select(F.explode(keys).alias("key"), F.lit(False).alias("listed"))
         .union(table.select("key", F.lit(True)))

@@ -16,17 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.llm.matches import gaps, match_starts
-from ridership.llm.storage import read_table
+from ridership.llm.storage import read_table, written
 
 ASSIGN = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
-ACCESS = "AKIA[A-Z0-9]{14,}"
-HEX = "[0-9a-f]{16,}"
+ACCESS = "AKIA[A-Z0-9]{14,}+"
+HEX = "(?<![0-9a-f])[0-9a-f]{16,}+"
 #: Strings that the models compare.
-CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 #: Words whose continuation the ordinary model learns.
-IDENTIFIER = "[A-Za-z0-9_-]{6,}"
+IDENTIFIER = "(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{6,}+"
 #: The order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
 _CODES = 128
@@ -35,34 +35,35 @@ _CODES = 128
 EVEN = (0.02, 0.5)
 
 
-def _spans(kind: str, text: Column, pattern: str, keep: Column | None = None) -> Column:
-    """Spans (start, order, end, value) of the matches of ``pattern``, those that ``keep`` marks."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    starts = match_starts(gaps(text, pattern, found), found)
-    spans = F.zip_with(
-        starts,
-        found,
-        lambda s, m: F.struct(
-            s.alias("start"),
-            F.lit(KINDS.index(kind)).alias("kind"),
-            (s + F.length(m)).alias("end"),
-            m.alias("value"),
-        ),
+#: The pattern of each kind.
+PATTERNS = dict(zip(KINDS, (ASSIGN, ACCESS, HEX, CANDIDATE), strict=True))
+
+
+def find_strings(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the spans (start, kind, end, value) of every kind's pattern, a column each.
+
+    The matches are columns of their own before their positions are computed, so that each
+    pattern runs over a text once, and twice only where it has a match.
+    """
+    text = F.coalesce("text", F.lit(""))
+    found = docs.select(
+        "doc_id", text.alias("text"), *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(k) for k, p in PATTERNS.items()]
     )
-    if keep is not None:
-        marked = F.zip_with(spans, keep, lambda s, k: F.struct(s.alias("span"), k.alias("keep")))
-        spans = F.transform(F.filter(marked, lambda x: x["keep"]), lambda x: x["span"])
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>"))
+    values = F.when(F.size("assign") > 0, F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(1)))
+    split = found.select(
+        "doc_id", *KINDS, values.alias("values"), *[gaps(F.col("text"), p, F.col(k)).alias(f"{k}_gaps") for k, p in PATTERNS.items()]
+    ).select("doc_id", *KINDS, "values", *[match_starts(F.col(f"{k}_gaps"), F.col(k)).alias(f"{k}_starts") for k in KINDS])
 
+    def spans(order: int, kind: str) -> Column:
+        return F.zip_with(
+            f"{kind}_starts",
+            kind,
+            lambda s, m: F.struct(s.alias("start"), F.lit(order).alias("kind"), (s + F.length(m)).alias("end"), m.alias("value")),
+        )
 
-def known_secrets(text: Column) -> dict[str, Column]:
-    """Spans of each known format, by kind."""
-    values = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(1))
-    return {
-        "assign": _spans("assign", text, ASSIGN, F.transform(values, lambda v: F.length(v) >= 12)),
-        "access": _spans("access", text, ACCESS),
-        "hex": _spans("hex", text, HEX),
-    }
+    spanned = split.select("doc_id", "values", *[spans(i, k).alias(k) for i, k in enumerate(KINDS)])
+    long_values = F.filter("assign", lambda s, i: F.length(F.get("values", i)) >= 12)
+    return spanned.withColumn("assign", long_values).drop("values")
 
 
 def _pairs(token: Column) -> Column:
@@ -72,31 +73,32 @@ def _pairs(token: Column) -> Column:
     return F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda a, b: a * _CODES + b)
 
 
-def train_models(docs: DataFrame, max_documents: int = 4000) -> list[float]:
+def train_models(docs: DataFrame, known: DataFrame, max_documents: int = 2000, max_strings: int = 20_000) -> list[float]:
     """Log-likelihood ratio of random over ordinary for each pair of characters.
 
-    Labelled samples come from ``max_documents`` documents at most: those with a known
-    secret first, by a hash of the text. Values of known secrets are the random strings,
-    identifiers that several of the texts share the ordinary ones.
+    The random strings are up to ``max_strings`` access keys and hexadecimal strings of
+    ``known``; the ordinary ones are identifiers that several of ``max_documents``
+    documents share. Both samples are the first by hash.
     """
-    text = F.col("text")
-    known = f"{ACCESS}|{HEX}|{ASSIGN}"
-    sample = (
-        docs.where(text.isNotNull())
-        .select("text")
-        .orderBy(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) - F.when(text.rlike(f"{ACCESS}|{HEX}"), 1 << 20).otherwise(0), F.xxhash64("text"))
-        .limit(max_documents)
+    random = (
+        known.select(F.explode(F.concat("access", "hex")).alias("span"))
+        .select(F.col("span.value").alias("token"))
+        .orderBy(F.xxhash64("token"))
+        .limit(max_strings)
     )
-    random = F.concat(F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)), F.regexp_extract_all(text, F.lit(HEX), F.lit(0)))
-    ordinary = F.flatten(F.transform(F.split(text, known), lambda t: F.regexp_extract_all(t, F.lit(IDENTIFIER), F.lit(0))))
+    identifiers = F.array_distinct(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)))
     shared = (
-        sample.distinct()
-        .select(F.explode(F.array_distinct(ordinary)).alias("token"))
+        docs.where("text is not null")
+        .select("text")
+        .orderBy(F.xxhash64("text"))
+        .limit(max_documents)
+        .distinct()
+        .select(F.explode(identifiers).alias("token"))
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("texts"))
         .where("texts > 1")
     )
-    tokens = sample.select(F.explode(random).alias("token"), F.lit(1).alias("random")).union(shared.select("token", F.lit(0)))
+    tokens = random.select("token", F.lit(1).alias("random")).union(shared.select("token", F.lit(0)))
     counts = (
         tokens.select("random", F.explode(_pairs(F.col("token"))).alias("pair"))
         .groupBy("random", "pair")
@@ -126,7 +128,7 @@ def likelihood_ratio(token: Column, ratios: list[float]) -> Column:
     return F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
 
 
-def scan_secrets(docs: DataFrame, margin: float = 14.0, max_documents: int = 4000) -> DataFrame:
+def scan_secrets(docs: DataFrame, margin: float = 14.0) -> DataFrame:
     """Each document's known secrets, and the random strings found beside them.
 
     Takes ``doc_id`` and ``text`` and ignores other columns; a null text counts as empty
@@ -135,19 +137,15 @@ def scan_secrets(docs: DataFrame, margin: float = 14.0, max_documents: int = 400
     (14: random strings may be a millionth of all). Positions are code points, the end
     exclusive. Repeated rows are scanned alike; an empty table gives an empty table.
     """
-    ratios = train_models(docs, max_documents)
-    text = F.coalesce("text", F.lit(""))
-    kinds = known_secrets(F.col("text"))
-    scanned = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", *[c.alias(k) for k, c in kinds.items()], _spans("random", F.col("text"), CANDIDATE).alias("strings")
-    )
-    known = F.concat("assign", "access", "hex")
+    found = written(find_strings(docs), "secret_spans")
+    ratios = train_models(docs, found)
+    known = F.concat(*KINDS[:3])
     random = F.filter(
-        "strings",
+        "random",
         lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
         & (likelihood_ratio(s["value"], ratios) > margin),
     )
-    return scanned.select("doc_id", *kinds, random.alias("random"))
+    return found.withColumn("random", random)
 
 
 def joined_spans(*spans: Column) -> Column:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridership.llm.matches import gaps
 from ridership.llm.storage import read_table, written
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
@@ -152,11 +151,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         held = held.join(ids, F.col("doc.text") == F.col("of"), "left")
         attempts = F.col("attempts")
     text = F.col("doc.text")
-    matches = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    news = F.transform(matches, lambda m: surrogate(m, key, F.coalesce(F.get(F.array(attempts), F.lit(0))[m], F.lit(0))))
-    pieces = F.zip_with(gaps(text, ENTITY, matches), news, lambda g, n: F.concat(g, F.coalesce(n, F.lit(""))))
-    new_text = F.when(F.size(matches) > 0, F.array_join(pieces, "")).otherwise(text)
-    return held.select(F.col("doc").withField("text", new_text).alias("doc")).select("doc.*")
+    matched = held.select("doc", attempts.alias("attempts"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("found"))
+    between = matched.select("*", F.when(F.size("found") > 0, F.split(text, ENTITY, -1)).alias("gaps"))
+    pieces = F.zip_with(
+        "gaps",
+        F.transform("found", lambda m: surrogate(m, key, F.coalesce(F.col("attempts")[m], F.lit(0)))),
+        lambda g, n: F.concat(g, F.coalesce(n, F.lit(""))),
+    )
+    new_text = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(text)
+    return between.select(F.col("doc").withField("text", new_text).alias("doc")).select("doc.*")
 
 
 def documents_with_surrogates(spark: SparkSession, sf_dir: str, key: str = "surrogates") -> DataFrame:

@@ -79,7 +79,7 @@ _powers: dict[bool, np.ndarray] = {}
 
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first ``n`` powers of the hash base or of its inverse, modulo 2**64."""
-    if len(_powers.get(inverse, ())) < n:
+    if len(_powers.get(inverse, ())) <= n:
         table = np.full(max(n, CHUNK_BYTES + (CHUNK_BYTES >> 2)), _INVERSE if inverse else _BASE, np.uint64)
         table[0] = 1
         _powers[inverse] = np.multiply.accumulate(table)

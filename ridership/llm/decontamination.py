@@ -190,3 +190,14 @@ def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "items",
     )
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which no benchmark window occurs.
+
+    Rows are told apart by ``doc_id`` and the text's checksum, so equal rows leave together.
+    """
+    keyed = docs.select(F.struct("doc_id", F.md5("text").alias("same")).alias("doc_id"), "text")
+    hit = find_contaminated(keyed, benchmark).where("n_hit > 0").select("doc_id.*").distinct()
+    same = F.md5(docs["text"]) == hit["same"]
+    return docs.join(hit, same & docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")

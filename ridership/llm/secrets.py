@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.llm.matches import gaps, match_starts
-from ridership.llm.storage import read_table, written
+from ridership.llm.storage import first_by_hash, read_table, written
 
 ASSIGN = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -80,18 +80,11 @@ def train_models(docs: DataFrame, known: DataFrame, max_documents: int = 2000, m
     ``known``; the ordinary ones are identifiers that several of ``max_documents``
     documents share. Both samples are the first by hash.
     """
-    random = (
-        known.select(F.explode(F.concat("access", "hex")).alias("span"))
-        .select(F.col("span.value").alias("token"))
-        .orderBy(F.xxhash64("token"))
-        .limit(max_strings)
-    )
+    strings = known.select(F.explode(F.concat("access", "hex")).alias("span")).select(F.col("span.value").alias("token"))
+    random = first_by_hash(strings, "token", max_strings)
     identifiers = F.array_distinct(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)))
     shared = (
-        docs.where("text is not null")
-        .select("text")
-        .orderBy(F.xxhash64("text"))
-        .limit(max_documents)
+        first_by_hash(docs.where("text is not null").select("text"), "text", max_documents)
         .distinct()
         .select(F.explode(identifiers).alias("token"))
         .groupBy("token")

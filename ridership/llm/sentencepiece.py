@@ -102,7 +102,6 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
             models.BPE(
                 {p: i for i, (p, _, _) in enumerate(model.pieces)},
                 merges(model.pieces),
-                cache_capacity=100_000,
                 unk_token=model.pieces[unknown][0],
                 fuse_unk=True,
                 byte_fallback=model.byte_fallback,
@@ -130,7 +129,7 @@ class Codec:
     Codes of words are kept between batches, up to ``MAX_WORDS`` of them.
     """
 
-    MAX_WORDS = 1_000_000
+    MAX_WORDS = 400_000
 
     def __init__(self, data: bytes) -> None:
         model = PieceModel.parse(data)
@@ -147,10 +146,12 @@ class Codec:
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encodes new words and keeps their codes, and whether they decode to themselves."""
-        codes = [e.ids for e in self.words.encode_batch_fast(words, add_special_tokens=False)]
+        codes = []
+        for i in range(0, len(words), 5000):  # an encoding holds far more than its codes
+            codes += [np.array(e.ids, np.int32) for e in self.words.encode_batch_fast(words[i : i + 5000], add_special_tokens=False)]
         exact = [a == b for a, b in zip(self.words.decode_batch(codes), words, strict=True)]
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(c) for c in codes], dtype=np.int64)])
-        self.codes = np.concatenate([self.codes, *[np.array(c, np.int32) for c in codes]])
+        self.codes = np.concatenate([self.codes, *codes])
         self.exact = np.concatenate([self.exact, np.array(exact, bool)])
         at = np.searchsorted(self.hashes, hashes)
         self.order = np.insert(self.order, at, np.arange(len(self.order), len(self.order) + len(hashes)))

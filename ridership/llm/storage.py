@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridership.workspace import run_dir
 
@@ -21,3 +22,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def first_by_hash(df: DataFrame, by: str, rows: int) -> DataFrame:
+    """The ``rows`` rows of ``df`` with the least hashes of the column ``by``.
+
+    A share of about twice that many is filtered out first, so that the sort doesn't
+    gather ``rows`` rows from every partition of a large table.
+    """
+    share = min(1.0, 2 * (rows + 100) / max(df.count(), 1))
+    place = F.shiftrightunsigned(F.xxhash64(by), 1)
+    return df.where(place / F.lit(2.0**63) <= share).orderBy(place, by).limit(rows)

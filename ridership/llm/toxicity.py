@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.llm import texts
-from ridership.llm.storage import read_table
+from ridership.llm.storage import first_by_hash, read_table
 
 BITS = 22
 THRESHOLD = 0.7
@@ -125,13 +125,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000) ->
 
     Rows without id or label take no part.
     """
-    some = (
+    known = (
         labels.where("doc_id is not null and toxic is not null")
         .where(~held_out(F.col("doc_id")))
         .select("doc_id", F.col("toxic").cast("double").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    some = first_by_hash(known, "doc_id", max_rows)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,9 +12,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer single text is handled whole.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 SPACES = b" \t\n\v\f\r"
 
@@ -48,7 +49,8 @@ def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
     """Slices of ``batch`` with about ``CHUNK_BYTES`` of text each."""
     if not len(batch):
         return
-    at = text_bytes(batch.column(column))[1]
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy()
+    at = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     start = 0
     while start < len(batch):
         end = max(start + 1, int(np.searchsorted(at, at[start] + CHUNK_BYTES, "right")) - 1)

@@ -9,7 +9,7 @@ from ridership.llm.toxicity import features, fit_toxicity, held_out, score_docum
 def test_held_out_accuracy(spark):
     """Documents with one of three made-up slurs, or a pair of words harmless on their own."""
     rng = random.Random(2)
-    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
     rows = []
     for i in range(1500):
         text = rng.choices(words, k=rng.randint(20, 60))

@@ -220,6 +220,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
                 codes, at, exact = own.encode(part.column("text"))
                 lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(codes))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(exact)], names)
+        own.forget()  # the Python process lives on for other tasks
 
     schema = StructType([*held.schema.fields]).add("tokens", ArrayType(IntegerType())).add("exact", "boolean")
     return held.mapInArrow(run, schema)

@@ -48,6 +48,19 @@ def write_outbox(messages: DataFrame, path: str) -> None:
     )
 
 
+def replace_batch(messages: DataFrame, path: str, exchange: str, routing_key: str, batch_id: str) -> DataFrame:
+    """Make ``messages`` the whole content of one outbox batch, and read that batch back.
+
+    Unlike ``write_outbox`` this also empties a batch for which no message is left, and
+    neither lists nor reads any other batch.
+    """
+    folder = f"{path}/exchange={exchange}/routing_key={routing_key}/batch_id={batch_id}"
+    messages.select("body").repartition(1).write.mode("overwrite").parquet(folder)
+    return messages.sparkSession.read.schema("body string").parquet(folder).select(
+        F.lit(exchange).alias("exchange"), F.lit(routing_key).alias("routing_key"), "body"
+    )
+
+
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     """The outbox as rows (exchange, routing_key, body, batch_id)."""
     out = spark.read.schema(OUTBOX_SCHEMA).parquet(path)

@@ -229,18 +229,17 @@ def late_impact_by_hour(spark: SparkSession, data_dir: str, lag_hours: int = 8)
 def passenger_count_forecast(
     spark: SparkSession,
     data_dir: str,
-    history_days: int = 14,
     alpha: float = 0.25,
     until: str | None = None,
-    min_hours: int = 12,
 ) -> DataFrame:
     """Forecast the next day's hourly passenger counts from the hourly gender totals.
 
     The forecast for an hour of the day is an exponentially weighted mean of that hour's
-    count over the last ``history_days`` days (weight ``(1 - alpha) ** age``), with hours
+    count over all earlier days with a report (weight ``(1 - alpha) ** age``), with hours
     without a report row counted as zero. ``low`` and ``high`` bound it by two weighted
-    standard deviations. The last day of history is ``until`` (UTC date) or the latest day
-    with at least ``min_hours`` report hours, which keeps stray clock-skewed days out.
+    standard deviations. The last day of history is ``until`` (UTC date) or the last day
+    that sightings fill to its end. Sightings stored before they were seen come from
+    cameras whose clocks run ahead and don't move that day.
     """
     sums = _gender_sums(spark, data_dir).select(
         floor_div(F.col("hour"), 24).alias("day"), F.pmod("hour", F.lit(24)).alias("hod"), "peopleNum"
@@ -253,9 +252,9 @@ def passenger_count_forecast(
     if until is not None:
         last = F.lit(int(utc_timestamp(until).timestamp()) // 86_400)
     else:
-        days = sums.groupBy("day").agg(F.count(F.lit(1)).alias("hours"))
-        last = days.where(F.col("hours") >= min_hours).select(F.max("day")).scalar()
-    window = sums.where((F.col("day") <= last) & (F.col("day") > last - F.lit(history_days)))
+        seen = read_records(spark, data_dir).where("createTime <= storeTime")
+        last = seen.select(floor_div(F.max(hour_number("createTime")) + 1, 24) - 1).scalar()
+    window = sums.where(F.col("day") <= last)
     present = window.select("day").distinct()
     grid = present.select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod"))
     filled = grid.join(window, ["day", "hod"], "left").select(

@@ -68,16 +68,14 @@ def hourly_job(
 ) -> DataFrame:
     """Run one hourly job: compute the message, write its outbox batch, optionally publish.
 
-    A rerun of the same hour replaces its outbox batch. Returns the hour's messages as
+    A rerun of the same hour replaces its outbox batch, also by an empty one. Returns the hour's messages as
     written.
     """
     path = outbox or run_dir(spark, "outbox")
     messages = hourly_messages(records, spec, as_of, lag_hours, max_records, on_error)
-    sinks.write_outbox(messages, path)
     start, _ = previous_hour_range(as_of, lag_hours)
-    batch = start.strftime("%Y-%m-%dT%H")
-    written = sinks.read_outbox(spark, path).where(
-        (F.col("batch_id") == batch) & (F.col("exchange") == spec.exchange)
+    written = sinks.replace_batch(
+        messages, path, spec.exchange, spec.routing_key, start.strftime("%Y-%m-%dT%H")
     )
     if publisher_factory is not None:
         # What was filed is what goes out: the broker receives the outbox batch.
@@ -151,6 +149,7 @@ def hourly_catchup_backfill(
     """
     work = state or run_dir(spark, "catchup")
     run = uuid.uuid4().hex
+    started = _dt.datetime.now(_dt.timezone.utc)
     runs = read_job_runs(spark, data_dir)
     appended = f"{work}/runs"
     if _table_exists(spark, appended):
@@ -183,14 +182,14 @@ def hourly_catchup_backfill(
     )
     sinks.write_outbox(emitted, outbox or f"{work}/outbox")
 
-    now = _dt.datetime.now(_dt.timezone.utc)
+    finished = _dt.datetime.now(_dt.timezone.utc)
     read = emitted.select("report", "hour", "records_read")
     done = pending.join(read, ["report", "hour"], "left").select(
-        (F.lit(int(now.timestamp()) * 1_000_000) + F.monotonically_increasing_id()).alias("run_id"),
+        (F.lit(int(finished.timestamp()) * 1_000_000) + F.monotonically_increasing_id()).alias("run_id"),
         "report",
         F.timestamp_micros(F.col("hour") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
-        F.lit(now).alias("started_at"),
-        F.lit(now).alias("finished_at"),
+        F.lit(started).alias("started_at"),
+        F.lit(finished).alias("finished_at"),
         F.lit("ok").alias("status"),
         F.coalesce("records_read", F.lit(0).cast("long")).alias("records_read"),
     )
@@ -435,10 +434,10 @@ def sampled_gender_shares(
     """Daily gender shares estimated from a Bernoulli sample of the records.
 
     ``sampled_records`` is the sample size behind each day and ``peopleNum_est`` the
-    sampled head count scaled by ``1 / fraction``. The sample is drawn per partition while
-    scanning, so the cost falls with ``fraction`` after the scan.
+    sampled head count scaled by ``1 / fraction``. The task filter reaches the scan, and the
+    sample is drawn per partition from what is left.
     """
-    sample = read_records(spark, data_dir).sample(False, fraction, seed)
+    sample = filters.for_task(read_records(spark, data_dir), GENDER.task).sample(False, fraction, seed)
     obs = dec.observations(sample, GENDER, on_error="drop")
     daily = obs.groupBy(floor_div(hour_number("createTime"), 24).alias("day")).agg(
         F.count(F.lit(1)).alias("sampled_records"),

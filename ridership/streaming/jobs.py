@@ -83,8 +83,9 @@ def hourly_report_stream(
         closed = batch.where(F.col("usable") > 0).withColumn(
             "hour", hour_number(F.col("window.start"))
         )
-        # A micro-batch closes a few hours, one row each: write them as one file.
-        return rep.hourly_shares(rep.with_report_keys(closed), spec).coalesce(1)
+        # A micro-batch closes a few hours, one row each: only these move into one file,
+        # while the state keeps its own tasks.
+        return rep.hourly_shares(rep.with_report_keys(closed), spec).repartition(1)
 
     def to_outbox(report: DataFrame, _: int) -> None:
         # Filed under the report hour, as the hourly job files it: append mode emits every

@@ -9,6 +9,7 @@ of that machine.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -27,7 +28,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {_CONF} to a folder shared by all executors")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridership-"))
         path = spark.sparkContext.getCheckpointDir()

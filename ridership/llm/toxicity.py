@@ -69,25 +69,23 @@ def train_ftrl(
 
     The bias has no penalty. Without rows every text scores 0.5.
     """
-    used, flat = np.unique(np.concatenate([*rows, np.zeros(0, np.int32)]), return_inverse=True)
-    parts = np.split(flat, np.cumsum([len(r) for r in rows])[:-1]) if rows else []
-    z, n, bias_z, bias_n = np.zeros(len(used)), np.zeros(len(used)), 0.0, 0.0
+    z, n, bias_z, bias_n = np.zeros(2**BITS), np.zeros(2**BITS), 0.0, 0.0
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= l1, 0.0, -(z - np.sign(z) * l1) / ((beta + np.sqrt(n)) / alpha + l2))
 
     order = np.random.default_rng(3)
     for _ in range(epochs):
-        for i in order.permutation(len(parts)):
-            x = parts[i]
+        for i in order.permutation(len(rows)):
+            x = rows[i]
             w, bias = weights(z[x], n[x]), -bias_z * alpha / (beta + np.sqrt(bias_n))
             g = 1 / (1 + np.exp(-np.clip(w.sum() + bias, -35, 35))) - labels[i]
             z[x] += g - (np.sqrt(n[x] + g * g) - np.sqrt(n[x])) / alpha * w
             n[x] += g * g
             bias_z += g - (np.sqrt(bias_n + g * g) - np.sqrt(bias_n)) / alpha * bias
             bias_n += g * g
-    w = weights(z, n)
-    return SparseModel(used[w != 0], w[w != 0], float(-bias_z * alpha / (beta + np.sqrt(bias_n))))
+    used = np.flatnonzero(np.abs(z) > l1)
+    return SparseModel(used.astype(np.int32), weights(z[used], n[used]), float(-bias_z * alpha / (beta + np.sqrt(bias_n))))
 
 
 def calibrated_model(rows: list[np.ndarray], labels: np.ndarray) -> SparseModel:
@@ -96,9 +94,10 @@ def calibrated_model(rows: list[np.ndarray], labels: np.ndarray) -> SparseModel:
     Four fifths of the rows train the model and the rest calibrate it. Features of under
     three rows can't outgrow the penalty by much and are left out.
     """
-    features = np.concatenate([*rows, np.zeros(0, np.int32)])
-    common = np.bincount(features, minlength=2**BITS) > 2
-    rows = [r[common[r]] for r in rows]
+    times = np.zeros(2**BITS, np.int32)
+    for r in rows:
+        times[r] += 1
+    rows = [r[times[r] > 2] for r in rows]
     unseen = np.arange(len(rows)) % 5 == 4
     model = train_ftrl([r for r, u in zip(rows, unseen, strict=True) if not u], labels[~unseen])
     truth = labels[unseen] > 0.5

@@ -7,8 +7,9 @@ interleaved by ever longer prefixes. Two observations keep that affordable:
 - Every string of ``LENGTH`` bytes holds an anchor, its ``SEED`` bytes with the least hash.
   Equal strings have equal anchors at equal places, so shards list anchors only, about
   one for every hundred bytes, with the stretch of text that each one stands for.
-- Refinement goes in three rounds, each only for what the last one left together: by
-  anchor, by whole stretch, and by single string where stretches of one anchor differ.
+- Refinement goes in rounds, each only for what the last one left together: by anchor, by
+  whole stretch, by blocks of ``BLOCK`` neighbouring strings where stretches of one anchor
+  differ, and by single string where blocks that share their common bytes differ.
 
 Most of a corpus stands alone after the first round and is never looked at again.
 """
@@ -27,19 +28,21 @@ from ridership.llm.storage import read_table, written
 
 LENGTH = 400
 SEED = 200
+#: Neighbouring strings that are judged together before each is judged alone.
+BLOCK = 16
 
 KEY = ["key", "size"]
 
 
 def anchors(data: np.ndarray, at: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Row, first and last string start, hash, and hash of the stretch of every anchor.
+    """Row, first and last string start, place, hash, and hash of the stretch of every anchor.
 
     An anchor stands for the strings in a row of starts, relative to their text, whose
     least seed it is; its stretch is all that these strings cover.
     """
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     prefixes = texts.prefix_hashes(texts.byte_symbols(data))
     start = np.arange(len(data) - seed + 1)
     hashes = texts.span_hashes(prefixes, start, start + seed)
@@ -57,14 +60,50 @@ def anchors(data: np.ndarray, at: np.ndarray, length: int, seed: int) -> tuple[n
     row = np.repeat(np.arange(len(lengths)), lengths)[:n]
     valid = np.flatnonzero(start[:n] + length <= at[row + 1])
     if not len(valid):
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     seed_at = least[valid].astype(np.int64)
     new = np.append(True, (seed_at[1:] != seed_at[:-1]) | (row[valid[1:]] != row[valid[:-1]]))
     first, last = valid[new], valid[np.append(new[1:], True)]
     seed_at, row = seed_at[new], row[first]
     stretch = texts.span_hashes(prefixes, first, last + length)
     stretch = texts.mix(stretch + ((seed_at - first) * length + last - first).astype(np.uint64))
-    return row, first - at[row], last - at[row], hashes[seed_at].astype(np.int64), stretch.astype(np.int64)
+    return row, first - at[row], last - at[row], seed_at - at[row], hashes[seed_at].astype(np.int64), stretch.astype(np.int64)
+
+
+def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes from each start to its end."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    taken = data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken)])
+
+
+def repeated_strings(blocks: DataFrame) -> DataFrame:
+    """``first`` and ``last`` start of the strings of ``blocks`` that other stretches hold too.
+
+    Blocks with the same core and margins are repeated as they are. Where margins differ,
+    one block of each kind is taken apart: a string is the core with the margin's next
+    bytes, fewer before it the more come after.
+    """
+    kinds = blocks.groupBy("core", "kind").agg(F.min("stretch").alias("keeper"), F.max("stretch").alias("other"))
+    cores = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"))
+    known = kinds.join(cores, "core").where("kinds > 1 or keeper <> other").drop("core")
+    judged = written(blocks.join(known, "kind"), "judged_blocks")
+    strings = written(
+        judged.where("kinds > 1 and stretch = keeper")
+        .withColumn("ahead", F.explode(F.sequence(BLOCK - 1 - F.length("after"), F.length("before"))))
+        .select(
+            *KEY,
+            (F.col("first") + F.length("before") - F.col("ahead")).alias("start"),
+            F.expr(f"xxhash64(core, ahead, substring(before, length(before) - ahead + 1, ahead), substring(after, 1, {BLOCK - 1} - ahead))").alias("string"),
+            "stretch",
+            (~F.col("whole") & (F.col("keeper") == F.col("other"))).alias("open"),
+        ),
+        "strings",
+    )
+    several = strings.groupBy("string").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("a <> b").select("string")
+    single = strings.where("open").join(several, "string").select(*KEY, F.col("start").alias("first"), F.col("start").alias("last"))
+    return judged.where("not whole and keeper <> other").select(*KEY, "first", "last").unionByName(single)
 
 
 def repeated_spans(keyed: DataFrame, length: int, seed: int) -> DataFrame:
@@ -75,12 +114,12 @@ def repeated_spans(keyed: DataFrame, length: int, seed: int) -> DataFrame:
             for part in texts.chunks(batch):
                 row, *columns = anchors(*texts.text_bytes(part.column("text")), length, seed)
                 keys = [part.column(k).take(pa.array(row)) for k in KEY]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], [*KEY, "first", "last", "anchor", "stretch"])
+                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], [*KEY, "first", "last", "seed", "anchor", "stretch"])
 
     listed = written(
         keyed.where(F.col("size") >= length)
         .select(*KEY, "text")
-        .mapInArrow(list_anchors, "key bigint, size int, first bigint, last bigint, anchor bigint, stretch bigint"),
+        .mapInArrow(list_anchors, "key bigint, size int, first bigint, last bigint, seed bigint, anchor bigint, stretch bigint"),
         "anchors",
     )
     shared = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
@@ -92,6 +131,7 @@ def repeated_spans(keyed: DataFrame, length: int, seed: int) -> DataFrame:
             *KEY,
             "first",
             "last",
+            "seed",
             "stretch",
             (F.col("times") > 1).alias("whole"),
             ((F.col("stretches") > 1) & ((F.col("times") == 1) | (F.struct(*KEY) == F.col("keeper")))).alias("split"),
@@ -99,36 +139,40 @@ def repeated_spans(keyed: DataFrame, length: int, seed: int) -> DataFrame:
         "judged_stretches",
     )
 
-    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts.chunks(batch):
                 data, at = texts.text_bytes(part.column("text"))
                 prefixes = texts.prefix_hashes(texts.byte_symbols(data))
                 parts = part.column("parts")
                 row = np.repeat(np.arange(len(part)), np.diff(parts.offsets.to_numpy()))
-                first, last, stretch, whole = (parts.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(4))
-                n = last - first + 1
-                start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                begin = start + np.repeat(at[row], n)
-                strings = texts.span_hashes(prefixes, begin, begin + length).astype(np.int64)
-                owner = pa.array(np.repeat(row, n))
-                columns = [*(part.column(k).take(owner) for k in KEY), *map(pa.array, (start, strings, np.repeat(stretch, n), np.repeat(whole, n)))]
-                yield pa.RecordBatch.from_arrays(columns, [*KEY, "start", "string", "stretch", "whole"])
+                first, last, place, stretch, whole = (parts.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(5))
+                # Equal strings have their anchor equally far ahead, and so fall into equal blocks.
+                least, most = place - last, place - first
+                n = most // BLOCK - least // BLOCK + 1
+                of = np.repeat(np.arange(len(n)), n)
+                begin = (least // BLOCK - np.cumsum(n) + n)[of] * BLOCK + np.arange(n.sum()) * BLOCK
+                low, high = np.maximum(least[of], begin), np.minimum(most[of], begin + BLOCK - 1)
+                base = at[row[of]] + place[of]
+                start, end = base - begin, base - begin + length - BLOCK + 1
+                core = texts.span_hashes(prefixes, start, end).astype(np.int64)
+                keys = [part.column(k).take(pa.array(row[of])) for k in KEY]
+                margins = [slices(data, base - high, start), slices(data, end, base - low + length)]
+                columns = map(pa.array, (place[of] - high, place[of] - low, core, stretch[of], whole[of]))
+                yield pa.RecordBatch.from_arrays([*keys, *columns, *margins], [*KEY, "first", "last", "core", "stretch", "whole", "before", "after"])
 
     parts = (
-        judged.where("split").groupBy(KEY).agg(F.collect_set(F.struct("first", "last", "stretch", "whole")).alias("parts"))
+        judged.where("split").groupBy(KEY).agg(F.collect_set(F.struct("first", "last", "seed", "stretch", "whole")).alias("parts"))
     )
-    strings = written(
+    blocks = written(
         keyed.join(parts, KEY)
         .select(*KEY, "text", "parts")
-        .mapInArrow(list_strings, "key bigint, size int, start bigint, string bigint, stretch bigint, whole boolean"),
-        "strings",
-    )
-    several = strings.groupBy("string").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("a <> b").select("string")
-    single = strings.where("not whole").join(several, "string").select(*KEY, F.col("start").alias("first"), F.col("start").alias("last"))
-    return (
-        judged.where("whole").select(*KEY, "first", "last").unionByName(single).groupBy(KEY).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+        .mapInArrow(list_blocks, "key bigint, size int, first bigint, last bigint, core bigint, stretch bigint, whole boolean, before binary, after binary")
+        .withColumn("kind", F.xxhash64("core", "before", "after")),
+        "blocks",
     )
+    spans = judged.where("whole").select(*KEY, "first", "last").unionByName(repeated_strings(blocks))
+    return spans.groupBy(KEY).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
@@ -138,6 +182,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     of ``length`` bytes over it also starts anywhere else, be it in the same text. Texts
     are UTF-8 bytes and strings don't cross texts; null, empty and shorter texts lose
     nothing. Repeated rows repeat each other. An empty table gives an empty table.
+    ``length`` is ``BLOCK`` at least.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"), F.octet_length(text).alias("size"))

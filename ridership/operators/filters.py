@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridership.functions.timekeys import previous_hour_range, utc_timestamp
@@ -34,6 +34,13 @@ def for_task(records: DataFrame, task: str) -> DataFrame:
     return records.where(F.col("task") == F.lit(task))
 
 
+def wrong_clock(max_days: int = 30) -> Column:
+    """Whether a record was seen after it was stored, or stored more than ``max_days`` after."""
+    seen, stored = F.col("createTime"), F.col("storeTime")
+    too_old = F.unix_micros(stored) - F.unix_micros(seen) > F.lit(max_days * 86_400 * 1_000_000)
+    return (seen > stored) | too_old
+
+
 def with_time(records: DataFrame, column: str = "createTime") -> DataFrame:
     """Rows with a non-null time."""
     return records.where(F.col(column).isNotNull())

@@ -22,13 +22,11 @@ def to_messages(
     spec: ReportSpec,
     with_batch: bool = False,
     keep: tuple[str, ...] = (),
-    batch_by: str = "hour",
 ) -> DataFrame:
     """One message per report row: the spec's exchange and key, the row as compact JSON.
 
     ``with_batch`` adds ``batch_id``, under which the outbox files the message: the report
-    hour (``2025-03-20T10``) or, with ``batch_by="day"``, the report day. ``keep`` carries
-    further report columns in front.
+    hour (``2025-03-20T10``). ``keep`` carries further report columns in front.
     """
     cols = [*[F.col(c) for c in keep],
         F.lit(spec.exchange).alias("exchange"),
@@ -37,18 +35,18 @@ def to_messages(
     ]
     if with_batch:
         hour = F.concat(F.col("time_day"), F.lit("T"), F.trim(F.col("time_hour")))
-        cols.append((F.col("time_day") if batch_by == "day" else hour).alias("batch_id"))
+        cols.append(hour.alias("batch_id"))
     return report.select(*cols)
 
 
 def messages_from_task_sums(
-    sums: DataFrame, specs: tuple[ReportSpec, ...], batch_by: str = "hour", keep: tuple[str, ...] = ()
+    sums: DataFrame, specs: tuple[ReportSpec, ...], keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One message per (task, hour) row of ``task_hourly_sums`` with a usable record.
 
     Each row is addressed and serialised under its own task's spec in a single
     projection, so several reports become messages without a union or a second scan.
-    Columns: ``keep``, exchange, routing_key, body, batch_id (report hour or day).
+    Columns: ``keep``, exchange, routing_key, body, batch_id (report hour).
     """
     keyed = with_report_keys(sums.where(F.col("usable") > 0))
     exchange = routing_key = body = None
@@ -70,7 +68,7 @@ def messages_from_task_sums(
         exchange.alias("exchange"),
         routing_key.alias("routing_key"),
         body.alias("body"),
-        (F.col("time_day") if batch_by == "day" else hour).alias("batch_id"),
+        hour.alias("batch_id"),
     )
 
 

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 OUTBOX_SCHEMA = "body string, exchange string, routing_key string, batch_id string"
 
-# Most tasks that write one outbox call; each writes whole batch folders.
-MAX_OUTBOX_WRITERS = 64
-
 
 class Publisher(Protocol):
     """What ``publish`` needs from a broker client: publish bytes, then close."""
@@ -35,9 +32,8 @@ def write_outbox(messages: DataFrame, path: str) -> None:
     """
     keys = ["exchange", "routing_key", "batch_id"]
     # An explicit partition count: adaptive execution would otherwise coalesce this small
-    # shuffle into one task, which then writes every batch folder one after another. The
-    # count is capped, so a one-message hourly run does not schedule thousands of tasks.
-    writers = min(messages.sparkSession.sparkContext.defaultParallelism, MAX_OUTBOX_WRITERS)
+    # shuffle into one task, which then writes every batch folder one after another.
+    writers = messages.sparkSession.sparkContext.defaultParallelism
     (
         messages.select("body", *keys)
         .repartition(writers, *keys)

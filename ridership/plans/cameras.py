@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridership.functions.timekeys import MICROS_PER_HOUR, floor_div, hour_number
 from ridership.operators import decode as dec
+from ridership.operators import filters
 from ridership.operators import reports as rep
 from ridership.operators.sketches import heavy_hitters
 from ridership.sources import read_records
@@ -94,37 +95,46 @@ def camera_hourly_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def camera_hours(records: DataFrame) -> DataFrame:
+    """``camera_hourly_counts`` with a zero for every silent hour since a camera's first one.
+
+    Silent hours count up to the newest hour of all cameras, which may still be going on
+    and has rows only for cameras already seen in it.
+    """
+    counts = camera_hourly_counts(records)
+    newest = records.where(F.col("cameraId").isNotNull()).agg(F.max(hour_number("createTime"))).first()[0] or 0
+    first = counts.groupBy("cameraId").agg(F.min("hour").alias("first")).where(F.col("first") < newest)
+    every = first.select("cameraId", F.explode(F.sequence("first", F.lit(newest - 1).cast("long"))).alias("hour"))
+    return every.join(counts, ["cameraId", "hour"], "full").select(
+        "cameraId", "hour", F.coalesce("records", F.lit(0).cast("long")).alias("records")
+    )
+
+
 def camera_traffic_anomalies(
-    spark: SparkSession, data_dir: str, threshold: float = 4.0, min_hours: int = 24
+    spark: SparkSession, data_dir: str, threshold: float = 4.0, own_days: int = 7
 ) -> DataFrame:
-    """Camera hours whose record count breaks from that camera's usual traffic.
-
-    The norm of a camera at an hour of the day is learned from its active hours at that
-    hour of the day: the median count and the interquartile range, scaled to a standard
-    deviation and floored at 1. An hour is flagged when its robust z-score exceeds
-    ``threshold`` in either direction. Cameras with fewer than ``min_hours`` active hours
-    are left out. Sightings are first counted per (camera, hour), so a camera holding a
-    large share of the rows is reduced to one row per hour before any window.
+    """Camera hours whose record count breaks from the usual traffic, silent hours included.
+
+    The norm of a camera at an hour of the day is the median count of its hours at that
+    time and their interquartile range, scaled to a standard deviation and floored at 1. A
+    camera known for fewer than ``own_days`` days is held against the norm of all cameras
+    at that time. An hour is flagged when its robust z-score exceeds ``threshold`` in
+    either direction. Sightings with a wrong clock belong to no known hour and aren't
+    counted. Counting comes before any window, so a camera holding a large share of the
+    rows is one row per hour there.
     """
-    counts = camera_hourly_counts(read_records(spark, data_dir)).withColumn(
-        "hod", F.pmod("hour", F.lit(24))
-    )
-    # Windows over the camera-hour counts: a camera's partition holds one row per active
-    # hour, however many sightings those hours had, and the counts are computed once.
-    per_camera = Window.partitionBy("cameraId")
-    per_slot = Window.partitionBy("cameraId", "hod")
-    eligible = counts.withColumn("active", F.count(F.lit(1)).over(per_camera)).where(
-        F.col("active") >= min_hours
-    )
-    normed = eligible.withColumn(
-        "q", F.percentile_approx("records", [0.25, 0.5, 0.75], 1000).over(per_slot)
-    )
-    scale = F.greatest((F.col("q")[2] - F.col("q")[0]) / F.lit(1.349), F.lit(1.0))
-    scored = normed.withColumn("expected", F.col("q")[1].cast("double")).withColumn(
-        "score", (F.col("records") - F.col("expected")) / scale
+    records = read_records(spark, data_dir).where(~filters.wrong_clock())
+    counts = camera_hours(records).withColumn("hod", F.pmod("hour", F.lit(24)))
+    quartiles = F.percentile_approx("records", [0.25, 0.5, 0.75], 1000)
+    usual = counts.groupBy("hod").agg(quartiles.alias("usual"))
+    slot = Window.partitionBy("cameraId", "hod")
+    normed = counts.select("*", quartiles.over(slot).alias("own"), F.count(F.lit(1)).over(slot).alias("days")).join(
+        F.broadcast(usual), "hod"  # 24 rows
     )
-    flagged = scored.where(F.abs("score") > threshold)
-    return rep.with_report_keys(flagged).select(
+    q = F.when(F.col("days") < own_days, F.col("usual")).otherwise(F.col("own"))
+    scale = F.greatest((q[2] - q[0]) / F.lit(1.349), F.lit(1.0))
+    scored = normed.withColumn("expected", q[1].cast("double")).withColumn("score", (F.col("records") - q[1]) / scale)
+    return rep.with_report_keys(scored.where(F.abs("score") > threshold)).select(
         "cameraId",
         "time_day",
         "time_hour",

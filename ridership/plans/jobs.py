@@ -33,8 +33,11 @@ from ridership.specs import AGE, GENDER, ReportSpec
 from ridership.workspace import run_dir
 from ridership import schemas
 
-# Largest number of report days broadcast in a partition refresh (about 270 years).
-MAX_BROADCAST_DAYS = 100_000
+# Largest number of report days or hours broadcast to pick their records.
+MAX_BROADCAST_PERIODS = 100_000
+# Most separate time ranges put into a scan's filter; beyond them one range spans all.
+MAX_SCAN_RANGES = 50
+_EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def hourly_messages(
@@ -130,6 +133,23 @@ def _write_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_periods(records: DataFrame, periods: list[int], hours: int) -> DataFrame:
+    """Records within periods of ``hours`` hours, by number, as time ranges for the scan.
+
+    Neighbouring periods form one range. The ranges may cover more than the periods if
+    these lie in very many places, so callers still pick the exact rows.
+    """
+    known = set(periods)
+    ranges = list(zip(sorted(p for p in known if p - 1 not in known), sorted(p + 1 for p in known if p + 1 not in known), strict=True))
+    if len(ranges) > MAX_SCAN_RANGES:
+        ranges = [(ranges[0][0], ranges[-1][1])]
+    inside = F.lit(False)
+    for first, end in ranges:
+        low, high = (F.lit(_EPOCH + _dt.timedelta(hours=p * hours)) for p in (first, end))
+        inside = inside | ((F.col("createTime") >= low) & (F.col("createTime") < high))
+    return records.where(inside)
+
+
 def hourly_catchup_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -139,13 +159,15 @@ def hourly_catchup_backfill(
     on_error: str = "drop",
     state: str | None = None,
     outbox: str | None = None,
+    publisher_factory=None,
 ) -> DataFrame:
     """Produce the messages of every hour the run log shows without a successful run.
 
     Candidate hours lie in [start, E) with E = ``as_of - lag_hours`` truncated to the hour.
     The job appends one ``ok`` run row per processed hour to its own run log under
     ``state``, which is read together with the stored run log, so a second catch-up right
-    after the first finds nothing pending and emits nothing.
+    after the first finds nothing pending and emits nothing. With ``publisher_factory`` the
+    messages also go to a broker client.
     """
     work = state or run_dir(spark, "catchup")
     run = uuid.uuid4().hex
@@ -159,17 +181,19 @@ def hourly_catchup_backfill(
     last = int(end.timestamp()) // 3600
     pending = _write_read(pending_hours(spark, runs, first, last), f"{work}/pending/run={run}")
 
-    # Both reports from one scan of the candidate span: decoded per task, summed per
-    # (task, hour), turned into messages, and kept only for pending hours.
+    # Both reports from one scan of the pending hours: other hours are neither read nor
+    # decoded, so a malformed payload in a finished hour can't stop the run.
+    wanted = pending.select(F.col("report").alias("task"), "hour")
     records = filters.time_range(read_records(spark, data_dir), start, end)
+    if last - first <= MAX_BROADCAST_PERIODS:
+        records = in_periods(records, [r[0] for r in wanted.select("hour").distinct().collect()], 1)
+        wanted = F.broadcast(wanted)
+    records = records.withColumn("hour", hour_number("createTime")).join(wanted, ["task", "hour"], "left_semi").drop("hour")
     sums = rep.task_hourly_sums(records, (GENDER, AGE), on_error=on_error)
     messages = msg.messages_from_task_sums(sums, (GENDER, AGE), keep=("task", "hour", "usable"))
-    emitted = messages.withColumnRenamed("task", "report").join(
-        pending.select("report", "hour"), ["report", "hour"], "left_semi"
-    )
     emitted = _write_read(
-        emitted.select(
-            "report",
+        messages.select(
+            F.col("task").alias("report"),
             "hour",
             F.timestamp_micros(F.col("hour") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
             "exchange",
@@ -181,6 +205,8 @@ def hourly_catchup_backfill(
         f"{work}/emitted/run={run}",
     )
     sinks.write_outbox(emitted, outbox or f"{work}/outbox")
+    if publisher_factory is not None:
+        sinks.publish(emitted, publisher_factory)
 
     finished = _dt.datetime.now(_dt.timezone.utc)
     read = emitted.select("report", "hour", "records_read")
@@ -267,6 +293,7 @@ def gender_report_upsert(
     fresh = _gender_report(spark, data_dir).withColumn(
         "updated_at", F.lit(utc_timestamp(run_time))
     )
+    fresh = _write_read(fresh, run_dir(spark, "fresh_gender_report"))  # the merge reads it twice
     return merge_gender_report(spark, root, fresh, seed=read_history(spark, data_dir))
 
 
@@ -342,7 +369,8 @@ def report_partition_refresh(
     # Touched days are at most one row per calendar day of the data's span; broadcast
     # within that bound, so the records are not shuffled by day (one busy day would
     # make one task hold all its rows).
-    if touched.count() <= MAX_BROADCAST_DAYS:
+    if touched.count() <= MAX_BROADCAST_PERIODS:
+        records = in_periods(records, [r[0] for r in touched.collect()], 24)
         touched = F.broadcast(touched)
     affected = records.join(touched, day == touched["day"], "left_semi")
     obs = dec.usable(affected, GENDER, on_error="drop")
@@ -401,7 +429,7 @@ def records_ingest_validated(
         for i, f in enumerate(spec.fields):
             fields[f.name] = F.when(is_task, slots[i])
     staged_rows = decoded.select(
-        "record_id", "task", "createTime", "result",
+        "record_id", "task", "createTime", F.when(~valid, F.col("result")).alias("result"),
         F.when(valid, "ok").otherwise("malformed").alias("status"),
         people.alias("peopleNum"),
         F.when(~valid, reason).alias("reason"),

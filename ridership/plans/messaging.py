@@ -14,14 +14,14 @@ from ridership.specs import AGE, GENDER
 from ridership.workspace import run_dir
 
 
-def routed_reports(records: DataFrame, batch_by: str = "hour") -> DataFrame:
+def routed_reports(records: DataFrame) -> DataFrame:
     """Both reports over ``records`` as messages with their batch id (report hour or day).
 
     One scan and one shuffle: records are decoded under their own task's spec and summed
     per (task, hour); each summed row becomes its report's message.
     """
     sums = rep.task_hourly_sums(records, (GENDER, AGE))
-    return msg.messages_from_task_sums(sums, (GENDER, AGE), batch_by=batch_by)
+    return msg.messages_from_task_sums(sums, (GENDER, AGE))
 
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def publish_messages(
 ) -> DataFrame:
     """Publish all routed report messages to the outbox, twice; the rerun adds no copy.
 
-    Whole-table runs file messages in one outbox batch per report day. Returns the outbox
+    Messages are filed by report hour, as the hourly jobs file them. Returns the outbox
     read back. With ``publisher_factory`` the messages also go to a broker client, once
     per partition.
     """
@@ -42,7 +42,7 @@ def publish_messages(
     # The routed messages are staged once, so the writes and the hand-off to a broker read
     # one small table instead of recomputing the reports from the records each time.
     staged_path = run_dir(spark, "routed")
-    routed = routed_reports(read_records(spark, data_dir), batch_by="day")
+    routed = routed_reports(read_records(spark, data_dir))
     routed.write.parquet(staged_path)
     staged = spark.read.schema(routed.schema).parquet(staged_path)
     for _ in range(2):

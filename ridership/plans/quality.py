@@ -44,8 +44,12 @@ def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # Identical copies collapse map-side in the first aggregate, so an id stored very
     # often costs one row per version in the shuffle; the second shuffle moves only the
     # id, the copy count and the store time of each version.
-    records = read_records(spark, data_dir)
-    versions = records.groupBy(*_ROW).agg(F.count(F.lit(1)).alias("n"))
+    # Long payloads are compared by their checksum, so only that is shuffled.
+    long = F.length("result") > 64
+    records = read_records(spark, data_dir).withColumns(
+        {"checksum": F.when(long, F.sha2("result", 256)), "result": F.when(~long, F.col("result"))}
+    )
+    versions = records.groupBy(*_ROW, "checksum").agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("record_id").agg(
         F.sum("n").alias("copies"),
         F.count(F.lit(1)).alias("versions"),

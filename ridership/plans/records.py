@@ -193,9 +193,6 @@ def hourly_record_counts_by_task(spark: SparkSession, data_dir: str) -> DataFram
 
 def clock_skew_records(spark: SparkSession, data_dir: str, max_days: int = 30) -> DataFrame:
     """Records seen after they were stored, or stored more than ``max_days`` after."""
-    rows = read_records(spark, data_dir)
-    c, s = F.col("createTime"), F.col("storeTime")
-    too_old = F.unix_micros(s) - F.unix_micros(c) > F.lit(max_days * 86_400 * 1_000_000)
-    return rows.where(c.isNotNull() & ((c > s) | too_old)).select(
+    return read_records(spark, data_dir).where(filters.wrong_clock(max_days)).select(
         "record_id", "cameraId", "task", "createTime", "storeTime"
     )

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
 from ridership.functions.payload import decoded_fields
 from ridership.operators.decode import malformed
 from ridership.functions.shares import zero_safe_share
-from ridership.functions.timekeys import MICROS_PER_HOUR, floor_div, hour_number
+from ridership.functions.timekeys import MICROS_PER_HOUR, hour_number
 from ridership.operators import messages as msg
 from ridership.operators import reports as rep
 from ridership.operators import sinks
@@ -70,9 +71,13 @@ def hourly_report_stream(
     watermark: str = "8 hours",
     trigger: str = "available_now",
     publisher_factory=None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Emit each closed hour's report once; write its message to ``<root>/outbox``.
 
+    With the default trigger all available input is processed and the reports are returned.
+    An interval such as ``"10 minutes"`` keeps the stream running and returns its query, to
+    be awaited, watched or stopped; the reports land in ``<root>/table``.
+
     Outbox messages are filed under their report hour, as the hourly job files them.
     With ``publisher_factory`` each micro-batch's messages also go to a broker client,
     after the outbox write; a replayed micro-batch publishes again (at least once).
@@ -96,8 +101,8 @@ def hourly_report_stream(
         if publisher_factory is not None:
             sinks.publish(messages, publisher_factory)
 
-    drain(sums, root, to_report, on_batch=to_outbox, trigger=trigger)
-    return read_drained(spark, root, _report_schema(spec))
+    running = drain(sums, root, to_report, on_batch=to_outbox, trigger=trigger)
+    return running or read_drained(spark, root, _report_schema(spec))
 
 
 def stream_hourly_shares(
@@ -107,7 +112,8 @@ def stream_hourly_shares(
     root: str | None = None,
     watermark: str = "8 hours",
     publisher_factory=None,
-) -> DataFrame:
+    trigger: str = "available_now",
+) -> DataFrame | StreamingQuery:
     """Either hourly report as a stream (``report`` is ``gender`` or ``age``).
 
     Each closed UTC hour is emitted once, with its message filed in the outbox; the
@@ -117,7 +123,7 @@ def stream_hourly_shares(
     root = root or run_dir(spark, f"{spec.task}_hourly_stream")
     records = read_records(spark, data_dir, streaming=True)
     return hourly_report_stream(
-        spark, records, spec, root, watermark, publisher_factory=publisher_factory
+        spark, records, spec, root, watermark, trigger, publisher_factory
     )
 
 
@@ -127,12 +133,13 @@ def gender_hourly_stream(
     root: str | None = None,
     watermark: str = "8 hours",
     publisher_factory=None,
-) -> DataFrame:
+    trigger: str = "available_now",
+) -> DataFrame | StreamingQuery:
     """Streaming gender report: each closed UTC hour once, 8-hour watermark."""
     root = root or run_dir(spark, "gender_hourly_stream")
     records = read_records(spark, data_dir, streaming=True)
     return hourly_report_stream(
-        spark, records, GENDER, root, watermark, publisher_factory=publisher_factory
+        spark, records, GENDER, root, watermark, trigger, publisher_factory
     )
 
 
@@ -142,12 +149,13 @@ def age_hourly_stream(
     root: str | None = None,
     watermark: str = "8 hours",
     publisher_factory=None,
-) -> DataFrame:
+    trigger: str = "available_now",
+) -> DataFrame | StreamingQuery:
     """Streaming age report: each closed UTC hour once, 8-hour watermark."""
     root = root or run_dir(spark, "age_hourly_stream")
     records = read_records(spark, data_dir, streaming=True)
     return hourly_report_stream(
-        spark, records, AGE, root, watermark, publisher_factory=publisher_factory
+        spark, records, AGE, root, watermark, trigger, publisher_factory
     )
 
 
@@ -336,108 +344,6 @@ _ALERTS = StructType(
         StructField("alert_at", TimestampType()),
     ]
 )
-_SILENCE_STATE = "cameraId string, last_seen bigint, alerted boolean"
-_SILENCE_STEP = "cameraId string, last_seen bigint, moved int, was_alerted int, gaps array<bigint>"
-
-
-def _latest_state(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    """The committed silence state of the latest micro-batch before ``before``, if any."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    done = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < before:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
-    if not done:
-        return None
-    return spark.read.schema(_SILENCE_STATE).parquet(f"{folder}/batch_id={max(done)}")
-
-
-def _silence_step(root: str, silence_micros: int, delay_micros: int):
-    """One micro-batch of the silence detector, as DataFrame operations.
-
-    State per camera is its latest sighting and whether the silence after it was already
-    reported, kept as a small table per micro-batch. The watermark is the latest
-    sighting of any camera minus the delay; sightings older than the previous watermark
-    are dropped, as a stateful stream drops late rows. The batch is reduced once to first
-    and last sighting per (camera, silence-wide bucket) with a map-side partial
-    aggregate, so a camera holding a third of the rows costs a few rows per bucket. Two
-    sightings in one bucket are closer than the silence, so silences only run between
-    buckets; a window per camera over its buckets finds them. Everything after that
-    reduction reads a table of one row per camera.
-    """
-
-    def step(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        prev = _latest_state(spark, f"{root}/silence_state", batch_id)
-        if prev is None:
-            prev = spark.createDataFrame([], _SILENCE_STATE)
-        top = prev.agg(F.max("last_seen")).first()[0]
-        rows = batch
-        if top is not None:
-            rows = rows.where(F.col("micros") >= F.lit(top - delay_micros))
-        bucket = floor_div(F.col("micros"), silence_micros)
-        buckets = rows.groupBy("cameraId", bucket.alias("b")).agg(
-            F.min("micros").alias("first"), F.max("micros").alias("final")
-        )
-        known = prev.select("cameraId", F.col("last_seen").alias("known"), "alerted")
-        fresh = buckets.join(known, "cameraId", "left").where(
-            F.col("known").isNull() | (F.col("final") > F.col("known"))
-        )
-        points = prev.select(
-            "cameraId",
-            F.lit(None).cast("long").alias("b"),
-            F.col("last_seen").alias("first"),
-            F.col("last_seen").alias("final"),
-        )
-        elements = points.unionByName(fresh.select("cameraId", "b", "first", "final"))
-        order = Window.partitionBy("cameraId").orderBy(F.col("b").asc_nulls_first())
-        stepped = elements.withColumn("prev_end", F.lag("final").over(order)).join(
-            known, "cameraId", "left"
-        )
-        gap = F.col("first") - F.col("prev_end") > F.lit(silence_micros)
-        reported = F.coalesce(F.col("alerted"), F.lit(False)) & (F.col("prev_end") == F.col("known"))
-        per_camera = stepped.groupBy("cameraId").agg(
-            F.max("final").alias("last_seen"),
-            F.max(F.col("b").isNotNull().cast("int")).alias("moved"),
-            F.max(F.coalesce(F.col("alerted"), F.lit(False)).cast("int")).alias("was_alerted"),
-            F.collect_list(F.when(gap & ~reported, F.col("prev_end"))).alias("gaps"),
-        )
-        work = f"{root}/silence_step/batch_id={batch_id}"
-        per_camera.write.mode("overwrite").parquet(work)
-        cameras = spark.read.schema(_SILENCE_STEP).parquet(work)
-
-        top = cameras.agg(F.max("last_seen")).first()[0]
-        due = F.lit(False) if top is None else (
-            F.col("last_seen") + F.lit(silence_micros) < F.lit(top - delay_micros)
-        )
-        still = (F.col("moved") == 0) & (F.col("was_alerted") == 1)
-        timeout = due & ~still
-        cameras.select("cameraId", "last_seen", (still | timeout).alias("alerted")).write.mode(
-            "overwrite"
-        ).parquet(f"{root}/silence_state/batch_id={batch_id}")
-        starts = cameras.select("cameraId", F.explode("gaps").alias("start")).unionByName(
-            cameras.where(timeout).select("cameraId", F.col("last_seen").alias("start"))
-        )
-        return starts.select(
-            "cameraId",
-            F.timestamp_micros("start").alias("last_seen"),
-            F.timestamp_micros(F.col("start") + F.lit(silence_micros)).alias("alert_at"),
-        )
-
-    return step
-
-
-def _duration_micros(text: str) -> int:
-    """Microseconds of a duration such as ``'1 hour'`` or ``'30 minutes'``."""
-    amount, unit = text.split()
-    per = {"second": 1_000_000, "minute": 60_000_000, "hour": MICROS_PER_HOUR, "day": 24 * MICROS_PER_HOUR}
-    return int(float(amount) * per[unit.lower().rstrip("s")])
 
 
 def stream_camera_silence_alerts(
@@ -447,24 +353,24 @@ def stream_camera_silence_alerts(
     silence_hours: int = 6,
     watermark: str = "1 hour",
 ) -> DataFrame:
-    """Alert once for every silence of a camera longer than ``silence_hours`` of event time.
-
-    A silence inside the data (a sighting followed by the camera's next one more than
-    ``silence_hours`` later) is reported when the later sighting arrives; a camera that
-    stops altogether is reported once the watermark (latest sighting of any camera minus
-    ``watermark``) passes its last sighting plus the silence. Each alert is
-    (cameraId, last_seen, alert_at = last_seen + silence). All work is JVM-side per
-    micro-batch; the per-camera state lives under ``<root>/silence_state``, one committed
-    table per micro-batch, so a replayed micro-batch recomputes the same state.
+    """Alert once for every silence of a camera of ``silence_hours`` of event time.
+
+    A camera's sightings form a session until none follows for ``silence_hours``; the
+    session's end is the alert, given once the watermark passes it. Each alert is
+    (cameraId, last_seen, alert_at = last_seen + silence). A sighting can't be later than
+    its storage, so cameras whose clocks run ahead count by ``storeTime`` and don't move
+    the watermark past the others.
     """
     root = root or run_dir(spark, "stream_camera_silence_alerts")
     rows = (
         read_records(spark, data_dir, streaming=True)
         .where(F.col("cameraId").isNotNull() & F.col("createTime").isNotNull())
-        .select("cameraId", F.unix_micros("createTime").alias("micros"))
+        .select("cameraId", F.least("createTime", "storeTime").alias("seen"))
+        .withWatermark("seen", watermark)
     )
-    step = _silence_step(root, silence_hours * MICROS_PER_HOUR, _duration_micros(watermark))
-    drain(rows, root, step)
+    session = F.session_window("seen", f"{silence_hours} hours").alias("session")
+    silences = rows.groupBy("cameraId", session).agg(F.max("seen").alias("last_seen"))
+    drain(silences, root, lambda b, _: b.select("cameraId", "last_seen", F.col("session.end").alias("alert_at")))
     return read_drained(spark, root, _ALERTS)
 
 

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from tests.conftest import data_root
+from ridership.operators import filters
 from ridership.plans import analysis, cameras, jobs, reports
 from ridership.sources import read_records
 
@@ -123,24 +124,30 @@ def test_traffic_anomalies_are_far_from_the_norm(spark, sf001):
 
 
 def test_traffic_anomalies_equal_a_brute_force_scoring(spark, sf001):
-    """Recompute camera-hour counts, per-slot quartiles and robust scores in pandas."""
-    pdf = cameras.camera_hourly_counts(read_records(spark, sf001)).toPandas()
-    pdf["hod"] = pdf["hour"] % 24
-    active = pdf.groupby("cameraId")["hour"].transform("count")
-    pdf = pdf[active >= 24].copy()
-
-    def q(values, p):
+    """Recompute camera hours, silent ones included, quartiles and robust scores in Python."""
+    records = read_records(spark, sf001).where(~filters.wrong_clock())
+    counts = {(r[0], r[1]): r[2] for r in cameras.camera_hourly_counts(records).collect()}
+    newest = max(h for _, h in counts)
+    for camera in {c for c, _ in counts}:
+        for hour in range(min(h for c, h in counts if c == camera), newest):
+            counts.setdefault((camera, hour), 0)
+    slots, usual = {}, {}
+    for (camera, hour), n in counts.items():
+        slots.setdefault((camera, hour % 24), []).append(n)
+        usual.setdefault(hour % 24, []).append(n)
+
+    def norm(values):
         ordered = sorted(values)
-        return ordered[max(math.ceil(p * len(ordered)), 1) - 1]
+        q1, median, q3 = (ordered[max(math.ceil(p * len(ordered)), 1) - 1] for p in (0.25, 0.5, 0.75))
+        return median, max((q3 - q1) / 1.349, 1.0)
 
+    pooled = {hod: norm(values) for hod, values in usual.items()}
+    own = {slot: norm(values) if len(values) >= 7 else pooled[slot[1]] for slot, values in slots.items()}
     flagged = set()
-    for (cam, hod), grp in pdf.groupby(["cameraId", "hod"]):
-        vals = list(grp["records"])
-        q1, med, q3 = q(vals, 0.25), q(vals, 0.5), q(vals, 0.75)
-        scale = max((q3 - q1) / 1.349, 1.0)
-        for hour, n in zip(grp["hour"], grp["records"]):
-            if abs((n - med) / scale) > 4.0:
-                flagged.add((cam, int(hour)))
+    for (camera, hour), n in counts.items():
+        median, scale = own[camera, hour % 24]
+        if abs((n - median) / scale) > 4.0:
+            flagged.add((camera, hour))
     got = {
         (r["cameraId"], r["hour"])
         for r in cameras.camera_traffic_anomalies(spark, sf001)
@@ -151,3 +158,16 @@ def test_traffic_anomalies_equal_a_brute_force_scoring(spark, sf001):
         .collect()
     }
     assert got == flagged and got
+
+
+def test_a_camera_that_goes_silent_is_flagged(spark, tmp_path):
+    """Made-up sightings: two cameras see ten people an hour, one of them dies for the last six hours."""
+    hours = spark.range(240).selectExpr("id as hour").crossJoin(spark.range(10).selectExpr("id as n"))
+    rows = hours.crossJoin(spark.createDataFrame([("alive", 240), ("dead", 234)], "cameraId string, until int")).where("hour < until")
+    seen = "timestamp_seconds(1741564800 + hour * 3600 + n * 60)"
+    rows.selectExpr(
+        "hour * 10 + n as record_id", f"{seen} as createTime", "'gender' as task", "'' as result", "cameraId", f"{seen} as storeTime"
+    ).write.parquet(f"{tmp_path}/recognize_result.parquet")
+    found = cameras.camera_traffic_anomalies(spark, str(tmp_path)).collect()
+    assert {(r["cameraId"], r["kind"], r["records"]) for r in found} == {("dead", "drop", 0)}
+    assert len(found) == 5  # the newest hour may still be going on

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ridership import schemas
-from ridership.plans import cameras, reports
+from ridership.plans import reports
 from ridership.sources import read_records, read_table
 from ridership.specs import GENDER
 from ridership.streaming import jobs as streams
@@ -54,24 +54,21 @@ def test_incremental_input_equals_batch_over_closed_hours(spark, sf001, tmp_path
     assert rows.count() > 0
 
 
-def test_silence_alerts_match_the_batch_gaps(spark, sf001):
-    """Replayed in one pass, every silence between two sightings is alerted once, as in
-    the batch gap job; the other alerts are cameras that stopped for good."""
-    alerts = streams.stream_camera_silence_alerts(spark, sf001).collect()
-    gaps = cameras.camera_silence_gaps(spark, sf001).collect()
-    last = {
-        r["cameraId"]: r["last"]
-        for r in read_records(spark, sf001)
-        .where(F.col("createTime").isNotNull() & F.col("cameraId").isNotNull())
-        .groupBy("cameraId")
-        .agg(F.max("createTime").alias("last"))
-        .collect()
-    }
-    inside = sorted((a["cameraId"], a["last_seen"]) for a in alerts if a["last_seen"] != last[a["cameraId"]])
-    assert inside == sorted((g["cameraId"], g["gap_start"]) for g in gaps)
-    final = [a for a in alerts if a["last_seen"] == last[a["cameraId"]]]
-    assert len({a["cameraId"] for a in final}) == len(final)
-    assert all(a["alert_at"] - a["last_seen"] == dt.timedelta(hours=6) for a in alerts)
+def test_silence_alerts_equal_the_gaps_between_sorted_sightings(spark, sf001):
+    """Every silence that ended, and every one still going on when the watermark passes it."""
+    hours6 = dt.timedelta(hours=6)
+    rows = read_records(spark, sf001).where("cameraId is not null and createTime is not null")
+    seen = {}
+    for camera, at in rows.select("cameraId", F.least("createTime", "storeTime")).collect():
+        seen.setdefault(camera, []).append(at)
+    newest = max(max(times) for times in seen.values())
+    want = []
+    for camera, times in seen.items():
+        times.sort()
+        ends = [a for a, b in zip(times, times[1:]) if b - a > hours6] + times[-1:]
+        want += [(camera, a, a + hours6) for a in ends if a + hours6 <= newest - dt.timedelta(hours=1)]
+    alerts = streams.stream_camera_silence_alerts(spark, sf001)
+    assert sorted(map(tuple, alerts.collect())) == sorted(want) and want
 
 
 def test_dedupe_across_batches_and_restarts(spark, sf001, tmp_path):
@@ -111,21 +108,33 @@ def test_stream_hands_messages_to_a_publisher(spark, sf0001, tmp_path):
 
 
 def test_silence_alerts_do_not_depend_on_batching(spark, sf001, tmp_path):
-    """Fed in two appends split by event time, with a restart between, the alerts equal
-    those of one pass: a silence reported by timeout is not reported again when the
-    camera comes back, and a silence spanning the split is found when it closes."""
+    """Fed in two appends in the order of storage, with a restart between, the alerts after
+    the split equal those of one pass, though some cameras' clocks run a year ahead."""
     folder = str(tmp_path / "tables")
     table = f"{folder}/recognize_result.parquet"
-    records = read_records(spark, sf001).where(F.col("createTime").isNotNull())
+    records = read_records(spark, sf001)
     cut = dt.datetime(2025, 3, 18, tzinfo=dt.timezone.utc)
-    records.where(F.col("createTime") < F.lit(cut)).write.parquet(table)
+    records.where(F.col("storeTime") < F.lit(cut)).write.parquet(table)
     root = str(tmp_path / "run")
     streams.stream_camera_silence_alerts(spark, folder, root=root)
-    records.where(F.col("createTime") >= F.lit(cut)).write.mode("append").parquet(table)
+    records.where(F.col("storeTime") >= F.lit(cut)).write.mode("append").parquet(table)
     split = streams.stream_camera_silence_alerts(spark, folder, root=root)
     whole = streams.stream_camera_silence_alerts(spark, sf001, root=str(tmp_path / "one"))
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
-    assert split.count() == split.distinct().count() > 0
+    after = F.col("last_seen") > F.lit(cut + dt.timedelta(days=1))
+    assert sorted(map(tuple, split.where(after).collect())) == sorted(map(tuple, whole.where(after).collect()))
+    assert split.count() == split.distinct().count() and split.where(after).count() > 0
+
+
+def test_hourly_stream_keeps_running_until_stopped(spark, sf0001, tmp_path):
+    root = str(tmp_path / "running")
+    query = streams.gender_hourly_stream(spark, sf0001, root=root, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    resumed = streams.gender_hourly_stream(spark, sf0001, root=root)
+    assert _report_rows(resumed) == _report_rows(streams.gender_hourly_stream(spark, sf0001, root=str(tmp_path / "once")))
 
 
 def test_sliding_share_restart_adds_nothing(spark, sf0001, tmp_path):

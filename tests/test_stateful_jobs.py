@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from ridership.plans import jobs, messaging, reports, runs
-from ridership.sources import read_history
+from ridership.sources import read_history, read_records
 
 
 def test_second_catch_up_emits_nothing(spark, sf001, tmp_path):
@@ -49,6 +49,23 @@ def test_partition_refresh_rewrites_only_touched_days(spark, sf001, tmp_path):
     full = {(r[0], r[1]): tuple(r) for r in reports.gender_hourly_shares(spark, sf001).collect()}
     for r in refreshed.collect():
         assert full[(r[0], r[1])] == tuple(r)
+    # A made-up row in an untouched day survives the next refresh.
+    untouched = min(all_days - days)
+    marker = spark.read.parquet(table).where(F.col("time_day") == untouched).limit(1).withColumn("peopleNum", F.lit(-1).cast("long"))
+    marker.write.mode("append").partitionBy("time_day").parquet(table)
+    jobs.report_partition_refresh(spark, sf001, since="2025-03-28 00:00:00", table=table)
+    assert spark.read.parquet(table).where("peopleNum = -1").count() == 1
+
+
+def test_periods_become_ranges_of_the_scan(spark, sf001):
+    records = read_records(spark, sf001)
+    days = [20165, 20166, 20170]
+    picked = jobs.in_periods(records, days, 24)
+    scan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(createTime" in scan and "LessThan(createTime" in scan
+    want = records.where(F.expr("floor(unix_micros(createTime) / 86400000000)").isin(days))
+    assert picked.count() == want.count() > 0
+    assert jobs.in_periods(records, [], 24).count() == 0
 
 
 def test_validated_ingest_splits_every_row_once(spark, sf001, tmp_path):

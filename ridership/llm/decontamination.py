@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.llm import texts
-from ridership.llm.storage import read_table, written
+from ridership.llm.storage import map_batches, read_table, written
 
 WINDOW = 10
 #: Passages searched for in one go; a larger benchmark is searched for in several.
@@ -99,7 +99,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 blobs = [pa.array([x.tobytes()]) for x in (s.terms, s.ends, s.positions)]
                 yield pa.RecordBatch.from_arrays([ids, pa.array([s.at]), *blobs], ["doc_id", "words", "terms", "ends", "positions"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, SEGMENT.format(id=f"array<{kind}>"))
+    return map_batches(docs.select("doc_id", "text"), run, SEGMENT.format(id=f"array<{kind}>"))
 
 
 def passage_windows(items: list[tuple[str, str]], n: int = WINDOW) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -156,7 +156,7 @@ def search(index: DataFrame, benchmark: DataFrame, slop: int = 0) -> DataFrame:
 
     for block in range(blocks):
         mine = known.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        hits = hits.mapInArrow(searcher([tuple(r) for r in mine.collect()]), hits.schema)
+        hits = map_batches(hits, searcher([tuple(r) for r in mine.collect()]), hits.schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +166,7 @@ def search(index: DataFrame, benchmark: DataFrame, slop: int = 0) -> DataFrame:
                 columns = [batch.column("doc_id")[row].values, pa.array(np.diff(at)), pa.array(marks[at[1:]] - marks[at[:-1]]), batch.column("items")[row].values]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "items"])
 
-    return hits.mapInArrow(count, f"doc_id {kind}, n_words bigint, n_hit bigint, items array<string>")
+    return map_batches(hits, count, f"doc_id {kind}, n_words bigint, n_hit bigint, items array<string>")
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, slop: int = 0) -> DataFrame:

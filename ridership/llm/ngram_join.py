@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridership.llm import texts
 from ridership.llm.components import connected_components
-from ridership.llm.storage import read_table, written
+from ridership.llm.storage import map_batches, read_table, written
 
 N = 5
 SIMILARITY = 0.8
@@ -137,7 +137,7 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, recall: float
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(full * bands)]), pa.int32()), pa.array(hashes.ravel()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("same"), lists], ["doc_id", "same", "bands"])
 
-    signed = written(keyed.mapInArrow(sign, f"doc_id {kind}, same string, bands array<bigint>"), "signatures").withColumn(
+    signed = written(map_batches(keyed, sign, f"doc_id {kind}, same string, bands array<bigint>"), "signatures").withColumn(
         "row", F.monotonically_increasing_id()
     )
     nodes = written(
@@ -173,10 +173,9 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, recall: float
                 sets = pa.array([grams[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("node", "bin", "blocks", "block")), sets], ["node", "bin", "blocks", "block", "grams"])
 
-    found = (
-        keyed.join(members, (keyed["same"] == members["same"]) & keyed["doc_id"].eqNullSafe(members["id"]))
-        .select("node", "bin", "blocks", "block", "text")
-        .mapInArrow(collect_grams, "node bigint, bin bigint, blocks int, block int, grams binary")
+    held = keyed.join(members, (keyed["same"] == members["same"]) & keyed["doc_id"].eqNullSafe(members["id"]))
+    found = map_batches(
+        held.select("node", "bin", "blocks", "block", "text"), collect_grams, "node bigint, bin bigint, blocks int, block int, grams binary"
     )
     paired = found.select("node", "bin", "grams", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "node",

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.llm import texts
-from ridership.llm.storage import read_table, written
+from ridership.llm.storage import map_batches, read_table, written
 
 LENGTH = 400
 SEED = 200
@@ -117,9 +117,11 @@ def repeated_spans(keyed: DataFrame, length: int, seed: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], [*KEY, "first", "last", "seed", "anchor", "stretch"])
 
     listed = written(
-        keyed.where(F.col("size") >= length)
-        .select(*KEY, "text")
-        .mapInArrow(list_anchors, "key bigint, size int, first bigint, last bigint, seed bigint, anchor bigint, stretch bigint"),
+        map_batches(
+            keyed.where(F.col("size") >= length).select(*KEY, "text"),
+            list_anchors,
+            "key bigint, size int, first bigint, last bigint, seed bigint, anchor bigint, stretch bigint",
+        ),
         "anchors",
     )
     shared = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
@@ -165,10 +167,11 @@ def repeated_spans(keyed: DataFrame, length: int, seed: int) -> DataFrame:
         judged.where("split").groupBy(KEY).agg(F.collect_set(F.struct("first", "last", "seed", "stretch", "whole")).alias("parts"))
     )
     blocks = written(
-        keyed.join(parts, KEY)
-        .select(*KEY, "text", "parts")
-        .mapInArrow(list_blocks, "key bigint, size int, first bigint, last bigint, core bigint, stretch bigint, whole boolean, before binary, after binary")
-        .withColumn("kind", F.xxhash64("core", "before", "after")),
+        map_batches(
+            keyed.join(parts, KEY).select(*KEY, "text", "parts"),
+            list_blocks,
+            "key bigint, size int, first bigint, last bigint, core bigint, stretch bigint, whole boolean, before binary, after binary",
+        ).withColumn("kind", F.xxhash64("core", "before", "after")),
         "blocks",
     )
     spans = judged.where("whole").select(*KEY, "first", "last").unionByName(repeated_strings(blocks))
@@ -213,7 +216,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
     spans = repeated_spans(keyed, length, seed)
-    return keyed.join(spans, KEY, "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
+    return map_batches(keyed.join(spans, KEY, "left").select("doc_id", "text", "spans"), cut, schema)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from ridership.llm import texts
-from ridership.llm.storage import read_table
+from ridership.llm.storage import map_batches, read_table
 
 MARKER = "▁"
 UNIGRAM, MERGES = 1, 2
@@ -223,7 +223,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
         own.forget()  # the Python process lives on for other tasks
 
     schema = StructType([*held.schema.fields]).add("tokens", ArrayType(IntegerType())).add("exact", "boolean")
-    return held.mapInArrow(run, schema)
+    return map_batches(held, run, schema)
 
 
 def decode_tokens(docs: DataFrame, model: bytes) -> DataFrame:
@@ -239,7 +239,7 @@ def decode_tokens(docs: DataFrame, model: bytes) -> DataFrame:
             column = pa.array([None if c is None else t for c, t in zip(codes, decoded, strict=True)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names)
 
-    return held.mapInArrow(run, StructType([*held.schema.fields]).add("text", "string"))
+    return map_batches(held, run, StructType([*held.schema.fields]).add("text", "string"))
 
 
 def default_model() -> str:

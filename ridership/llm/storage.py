@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridership.workspace import run_dir
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The table ``name`` of the folder ``sf_dir``."""
@@ -24,6 +31,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` in batches of about ``BATCH_BYTES``, however long the texts are.
+
+    Spark and Python each hold a batch per task, so this bounds both. The size is a setting
+    of the session; one that the session already has is left alone.
+    """
+    settings = df.sparkSession.conf
+    if BATCH_SETTING not in settings.getAll:
+        settings.set(BATCH_SETTING, str(BATCH_BYTES))
+    return df.mapInArrow(run, schema)
+
+
 def first_by_hash(df: DataFrame, by: str, rows: int) -> DataFrame:
     """The ``rows`` rows of ``df`` with the least hashes of the column ``by``.
 

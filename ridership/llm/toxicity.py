@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.llm import texts
-from ridership.llm.storage import first_by_hash, read_table
+from ridership.llm.storage import first_by_hash, map_batches, read_table
 
 BITS = 22
 THRESHOLD = 0.7
@@ -140,7 +140,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000) ->
 
     rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
     kind = dict(docs.dtypes)["doc_id"]
-    table = rows.select("doc_id", "text", "toxic").mapInArrow(extract, f"doc_id {kind}, toxic double, features array<int>").toArrow()
+    table = map_batches(rows.select("doc_id", "text", "toxic"), extract, f"doc_id {kind}, toxic double, features array<int>").toArrow()
     order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
     lists = table["features"].combine_chunks()
     return calibrated_model([lists[int(i)].values.to_numpy() for i in order], table["toxic"].to_numpy()[order])
@@ -158,7 +158,7 @@ def score_documents(docs: DataFrame, model: SparseModel) -> DataFrame:
             for part in texts.chunks(batch):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.scores(part.column("text")))], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ridership.functions.text import report_json
 from ridership.operators.reports import slot_report_columns, with_report_keys
@@ -130,15 +131,21 @@ def parse_gender_reports(messages: DataFrame, spec: ReportSpec) -> DataFrame:
     null.
     """
     rows = subscribe(messages, spec.exchange, spec.routing_key).where(F.col("body").isNotNull())
-    parsed = rows.select(
+    # A parser stops after the first value; an element behind the body shows that it ended there.
+    closed = F.from_json(F.concat(F.lit("["), "body", F.lit(',"end"]')), "array<string>")
+    parsed = rows.where((F.get(closed, F.lit(1)) == "end") & F.json_object_keys("body").isNotNull()).select(
         "msg_id",
         "published_at",
         F.from_json("body", GENDER_REPORT_BODY, {"mode": "PERMISSIVE"}).alias("r"),
-        F.json_object_keys("body").alias("keys"),
+        F.try_parse_json("body").alias("v"),
     )
-    complete = parsed.where(F.col("keys").isNotNull())
-    fields = [F.col(f"r.{c}").alias(c) for c in GENDER_REPORT_BODY.names]
-    return complete.select("msg_id", "published_at", *fields)
+    fields = []
+    for field in GENDER_REPORT_BODY.fields:
+        kind = F.schema_of_variant(F.try_variant_get("v", f"$.{field.name}", "variant"))
+        typed = kind == "STRING" if field.dataType == StringType() else kind != "STRING"
+        # An object with a repeated key has no variant; its fields are taken as read.
+        fields.append(F.when(F.coalesce(typed, F.col("v").isNull()), F.col(f"r.{field.name}")).alias(field.name))
+    return parsed.select("msg_id", "published_at", *fields)
 
 
 def latest_per_hour(parsed: DataFrame) -> DataFrame:

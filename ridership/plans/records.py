@@ -14,19 +14,24 @@ from ridership.functions.timekeys import day_key as _day_key
 from ridership.functions.timekeys import hour_key as _hour_key
 from ridership.operators import decode as dec
 from ridership.operators import filters
+from ridership.operators.export import flatten_export
 from ridership.operators.reports import with_report_keys
-from ridership.sources import read_records
+from ridership.sources import read_export, read_records, table_path
 from ridership.specs import AGE, GENDER, SPECS
 from ridership.workspace import run_dir
 
 
-def scan_records(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def scan_records(spark: SparkSession, data_dir: str, fmt: str = "parquet", extended: bool = False) -> DataFrame:
     """Raw records with the declared schema: record_id, createTime, task, result.
 
-    ``fmt="json"`` reads a line-delimited document export in the record layout
-    (``<folder>/recognize_result.json``); the schema is declared either way.
+    ``fmt="json"`` reads one document per line from ``<folder>/recognize_result.json``. With
+    ``extended`` the documents are extended JSON (``_id.$oid``, ``createTime.$date``), and
+    ``record_id`` is the text of their id.
     """
-    rows = read_records(spark, data_dir, fmt=fmt)
+    if extended:
+        rows = flatten_export(read_export(spark, table_path(data_dir, "recognize_result", fmt), fmt=fmt))
+    else:
+        rows = read_records(spark, data_dir, fmt=fmt)
     return rows.select("record_id", "createTime", "task", "result")
 
 

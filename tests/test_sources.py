@@ -45,3 +45,13 @@ def test_scan_reads_line_delimited_records(spark, tmp_path):
     assert rows[0]["createTime"].isoformat().startswith("2024-01-15T08:00:00")
     assert rows[2]["createTime"] is None and rows[2]["result"] is None
     assert scan_records(spark, str(tmp_path), fmt="json").columns == ["record_id", "createTime", "task", "result"]
+
+
+def test_scan_reads_extended_json_exports(spark, tmp_path):
+    from ridership.plans.records import scan_records
+
+    (tmp_path / "recognize_result.json").write_text("\n".join(EXPORT_LINES) + "\n", encoding="utf-8")
+    rows = scan_records(spark, str(tmp_path), fmt="json", extended=True).orderBy("record_id").collect()
+    assert [r["record_id"] for r in rows] == ["01", "02", "03", "04", "05"]
+    assert rows[0]["createTime"].isoformat().startswith("2024-01-15T08:30:45.123")
+    assert rows[2]["createTime"] is None

@@ -2,7 +2,7 @@
 
 Found entities are replaced by invented ones of the same type and format: a phone number
 keeps its country code and punctuation, an address its shape, a name its title, gender and
-script. The replacement depends on a key and on the entity alone, so every mention of one
+script, a card number a right check digit. The replacement depends on a key and on the entity alone, so every mention of one
 entity, in any document, gets the same surrogate. Two entities never share a surrogate,
 and none gets another's real value: a dictionary of all distinct entities is checked for
 such collisions, and the later entity draws again.
@@ -41,6 +41,24 @@ NAME = (
 ENTITY = "|".join((EMAIL, PHONE, CARD, ADDRESS, NAME))
 
 
+def entity_pattern(text: Column) -> Column:
+    """The pattern that finds the entities of ``text``.
+
+    It is ``ENTITY``, except that numbers of this text with a wrong check digit are no cards.
+    The pattern passes over them instead of matching them, as a card or an address may start
+    within: four digits before a card look like its first ones.
+    """
+    numbers = F.regexp_extract_all(text, F.lit(f"(?=({CARD}))"), F.lit(1))
+    wrong = F.array_distinct(F.filter(numbers, lambda n: ~F.call_function("luhn_check", _digits(n))))
+    before, after = ENTITY.split(CARD)
+    passing = F.concat(F.lit(before + "(?!(?:"), F.array_join(wrong, "|"), F.lit(")(?![0-9A-Za-z]))" + CARD + after))
+    return F.when(F.size(wrong) > 0, passing).otherwise(F.lit(ENTITY))
+
+
+def _digits(number: Column) -> Column:
+    return F.translate(number, " -", "")
+
+
 def _byte(seed: Column, i: Column) -> Column:
     """The ``i``-th byte of the hexadecimal digest ``seed``, starting over at its end."""
     return F.conv(F.substr(seed, F.pmod(i, F.lit(32)) * 2 + 1, F.lit(2)), 16, 10).cast("int")
@@ -63,6 +81,13 @@ def _same_format(value: Column, seed: Column, keep: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), drawn), "")
 
 
+def _card(value: Column, seed: Column) -> Column:
+    """A card number in the format of ``value``, with its first digit and a right check digit."""
+    drawn = _same_format(F.substr(value, F.lit(1), F.length(value) - 1), seed, F.lit(1))
+    right = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.call_function("luhn_check", F.concat(_digits(drawn), d)))
+    return F.concat(drawn, F.get(right, F.lit(0)))
+
+
 def _name(value: Column, seed: Column, attempt: Column) -> Column:
     """A name with the title of ``value``, a given name of its gender if it has two, and a new family name."""
     words = F.split(value, " ")
@@ -85,7 +110,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
 
     Digits and letters are drawn within their class. What carries the format stays: a
     phone number's country code, a card's first digit, and of an e-mail address the top
-    domain. Octets of an address are drawn whole.
+    domain. Octets of an address are drawn whole, and a card's last digit is its check digit.
     """
     seed = F.sha2(F.concat_ws("\u0000", F.lit(key), attempt.cast("string"), value), 256)
     octets = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda i: (F.pmod(_byte(seed, i), F.lit(254)) + 1).cast("string")), ".")
@@ -95,7 +120,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         F.when(value.contains("@"), email)
         .when(value.startswith("+"), _same_format(value, seed, F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]", 0))))
         .when(value.rlike(r"^[0-9]+\."), octets)
-        .when(value.rlike("^[0-9]"), _same_format(value, seed, F.lit(1)))
+        .when(value.rlike("^[0-9]"), _card(value, seed))
         .otherwise(_name(value, seed, attempt))
     )
 
@@ -137,7 +162,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rows are replaced alike, and an empty table gives an empty table. Documents only move
     between executors if some entity had to draw again.
     """
-    found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
+    found = F.regexp_extract_all("text", entity_pattern(F.col("text")), F.lit(0))
     entities = docs.select(F.explode(found).alias("value"))
     redrawn = redrawn_entities(entities, key)
     attempts = F.lit(None).cast("map<string,int>")
@@ -151,8 +176,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         held = held.join(ids, F.col("doc.text") == F.col("of"), "left")
         attempts = F.col("attempts")
     text = F.col("doc.text")
-    matched = held.select("doc", attempts.alias("attempts"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("found"))
-    between = matched.select("*", F.when(F.size("found") > 0, F.split(text, ENTITY, -1)).alias("gaps"))
+    sought = held.select("doc", attempts.alias("attempts"), entity_pattern(text).alias("pattern"))
+    matched = sought.select("*", F.regexp_extract_all(text, F.col("pattern"), F.lit(0)).alias("found"))
+    between = matched.select("*", F.when(F.size("found") > 0, F.split(text, F.col("pattern"), -1)).alias("gaps"))
     pieces = F.zip_with(
         "gaps",
         F.transform("found", lambda m: surrogate(m, key, F.coalesce(F.col("attempts")[m], F.lit(0)))),
@@ -164,5 +190,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 def documents_with_surrogates(spark: SparkSession, sf_dir: str, key: str = "surrogates") -> DataFrame:
     """Every document with its personal data replaced, and the number of entities found."""
-    docs = read_table(spark, sf_dir, "documents").withColumn("n_entities", F.coalesce(F.regexp_count("text", F.lit(ENTITY)), F.lit(0)))
+    docs = read_table(spark, sf_dir, "documents").withColumn("n_entities", F.coalesce(F.regexp_count("text", entity_pattern(F.col("text"))), F.lit(0)))
     return replace_personal_data(docs, key).select("doc_id", "text", "n_entities")

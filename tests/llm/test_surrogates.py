@@ -29,6 +29,26 @@ def test_surrogates_keep_type_and_format_and_hide_the_value(odd_docs):
     assert re.fullmatch(rf"Госпожа (?:{'|'.join(surrogates.GIVEN['f']['cyrillic'])}) [А-Я][а-я]+ и Señor (?:{'|'.join(surrogates.GIVEN['m']['latin'])}) [A-Z][a-z]+", d)
 
 
+def is_card(number):
+    digits = [int(c) for c in reversed(re.sub("[ -]", "", number))]
+    return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
+def test_only_numbers_with_a_right_check_digit_are_cards(spark):
+    """Numbers are made up; the second and third text have a card and an address behind digits that look like a card's."""
+    texts = ["Order 4405240589021365 and 4405-2405-8902-1365.", "Row 3112 4111 1111 1111 1111 end", "Row 3782 8224 6310 192.168.1.17 end"]
+    texts += [f"Card {n}" for n in ("4111-1111-1111-1111", "5555555555554444", "3782 8224 6310 005", "6011111111111117")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r["text"] for r in replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    assert new[0] == texts[0]
+    card = re.fullmatch(r"Row 3112 (4\d{3}(?: \d{4}){3}) end", new[1])
+    assert card and card[1] != "4111 1111 1111 1111" and is_card(card[1])
+    assert re.fullmatch(r"Row 3782 8224 6310 \d+(?:\.\d+){3} end", new[2]) and "192.168.1.17" not in new[2]
+    for old, text in zip(texts[3:], new[3:], strict=True):
+        assert text != old and is_card(text[5:])
+        assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", old) and text[5] == old[5]
+
+
 def test_texts_without_personal_data_stay(odd_docs):
     docs = odd_docs()
     before = sorted(docs.select("doc_id", "text").collect(), key=str)

@@ -78,13 +78,17 @@ def train_models(docs: DataFrame, known: DataFrame, max_documents: int = 2000, m
 
     The random strings are up to ``max_strings`` access keys and hexadecimal strings of
     ``known``; the ordinary ones are identifiers that several of ``max_documents``
-    documents share. Both samples are the first by hash.
+    documents share. Both samples are the first by hash. Copies count once: they share a
+    hash, so a large group of them could otherwise fill a sample.
     """
     strings = known.select(F.explode(F.concat("access", "hex")).alias("span")).select(F.col("span.value").alias("token"))
-    random = first_by_hash(strings, "token", max_strings)
+    random = first_by_hash(strings.distinct(), "token", max_strings)
     identifiers = F.array_distinct(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)))
+    hashed = docs.where("text is not null").select(F.xxhash64("text").alias("at"), "text")
+    sample = first_by_hash(hashed.select("at").distinct(), "at", max_documents)
     shared = (
-        first_by_hash(docs.where("text is not null").select("text"), "text", max_documents)
+        hashed.join(F.broadcast(sample), "at")
+        .select("text")
         .distinct()
         .select(F.explode(identifiers).alias("token"))
         .groupBy("token")

@@ -34,6 +34,17 @@ BLOCK = 16
 KEY = ["key", "size"]
 
 
+def unseen(part: pa.RecordBatch, seen: set[tuple[int, int]]) -> pa.RecordBatch:
+    """The rows of ``part`` whose text isn't in ``seen`` yet; adds them.
+
+    A task looks at equal texts once, so that a text with very many copies doesn't fill the
+    lists of its anchors.
+    """
+    keys = list(zip(*(part.column(k).to_pylist() for k in KEY), strict=True))
+    new = [key not in seen and not seen.add(key) for key in keys]
+    return part.filter(pa.array(new, pa.bool_()))
+
+
 def anchors(data: np.ndarray, at: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, ...]:
     """Row, first and last string start, place, hash, and hash of the stretch of every anchor.
 
@@ -107,29 +118,40 @@ def repeated_strings(blocks: DataFrame) -> DataFrame:
 
 
 def repeated_spans(keyed: DataFrame, length: int, seed: int) -> DataFrame:
-    """``key``, ``size`` and the ``spans`` (start, end) of repeated strings of each text that has any."""
+    """``key``, ``size`` and the ``spans`` (start, end) of repeated strings of each text that has any.
+
+    Equal texts repeat each other as a whole. One of them is enough to find what other
+    texts repeat.
+    """
+    long = keyed.where(F.col("size") >= length)
+    copied = long.groupBy(KEY).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copied = copied.select(*KEY, F.lit(0).cast("long").alias("first"), (F.col("size") - length).cast("long").alias("last"))
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
-            for part in texts.chunks(batch):
+            for part in texts.chunks(unseen(batch, seen)):
                 row, *columns = anchors(*texts.text_bytes(part.column("text")), length, seed)
                 keys = [part.column(k).take(pa.array(row)) for k in KEY]
                 yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], [*KEY, "first", "last", "seed", "anchor", "stretch"])
 
     listed = written(
         map_batches(
-            keyed.where(F.col("size") >= length).select(*KEY, "text"),
+            long.select(*KEY, "text"),
             list_anchors,
             "key bigint, size int, first bigint, last bigint, seed bigint, anchor bigint, stretch bigint",
         ),
         "anchors",
     )
-    shared = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
+    # What is joined with these lists is written first: Spark then splits an anchor that near
+    # copies have in common over many tasks.
+    shared = written(listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"), "repeated_anchors")
     left = written(listed.join(shared, "anchor"), "shared_anchors")
     stretches = left.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct(*KEY)).alias("keeper"))
     differing = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches"))
+    kinds = written(stretches.join(differing, "anchor"), "stretches")
     judged = written(
-        left.join(stretches.join(differing, "anchor"), ["anchor", "stretch"]).select(
+        left.join(kinds, ["anchor", "stretch"]).select(
             *KEY,
             "first",
             "last",
@@ -142,8 +164,9 @@ def repeated_spans(keyed: DataFrame, length: int, seed: int) -> DataFrame:
     )
 
     def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
-            for part in texts.chunks(batch):
+            for part in texts.chunks(unseen(batch, seen)):
                 data, at = texts.text_bytes(part.column("text"))
                 prefixes = texts.prefix_hashes(texts.byte_symbols(data))
                 parts = part.column("parts")
@@ -174,7 +197,7 @@ def repeated_spans(keyed: DataFrame, length: int, seed: int) -> DataFrame:
         ).withColumn("kind", F.xxhash64("core", "before", "after")),
         "blocks",
     )
-    spans = judged.where("whole").select(*KEY, "first", "last").unionByName(repeated_strings(blocks))
+    spans = judged.where("whole").select(*KEY, "first", "last").unionByName(repeated_strings(blocks)).unionByName(copied)
     return spans.groupBy(KEY).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
@@ -215,7 +238,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
                 )
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
-    spans = repeated_spans(keyed, length, seed)
+    spans = written(repeated_spans(keyed, length, seed), "repeated_spans")
     return map_batches(keyed.join(spans, KEY, "left").select("doc_id", "text", "spans"), cut, schema)
 
 
@@ -228,4 +251,5 @@ def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
     )

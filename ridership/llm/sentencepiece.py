@@ -13,7 +13,7 @@ import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +91,11 @@ def merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
     return [(piece[:k], piece[k:]) for _, _, k, piece in sorted(found)]
 
 
+def splits_at_words(model: PieceModel) -> bool:
+    """Whether no piece spans the end of a word, so that words can be encoded, and remembered, one by one."""
+    return not any(MARKER in p.lstrip(MARKER) for p, _, _ in model.pieces)
+
+
 def build_tokenizer(model: PieceModel) -> Tokenizer:
     """A tokenizer that encodes as the model does; control pieces in a text are plain text."""
     unknown = next(i for i, p in enumerate(model.pieces) if p[2] == UNKNOWN)
@@ -114,8 +119,7 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
         steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
     steps += [normalizers.Prepend(MARKER)] if model.dummy_prefix else []
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
-    if not any(MARKER in p.lstrip(MARKER) for p, _, _ in model.pieces):
-        # No piece spans the end of a word, so words can be encoded, and remembered, one by one.
+    if splits_at_words(model):
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}*[^{MARKER}]+|{MARKER}+"), "isolated")
     tokenizer.decoder = decoders.Sequence(
         [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse(), *([decoders.Strip(" ", 1, 0)] if model.dummy_prefix else [])]
@@ -132,13 +136,17 @@ class Codec:
     MAX_WORDS = 400_000
 
     def __init__(self, data: bytes) -> None:
-        model = PieceModel.parse(data)
-        self.tokenizer = build_tokenizer(model)
-        self.by_word = self.tokenizer.pre_tokenizer is not None and not model.charsmap and not model.squeeze
+        self.model = model = PieceModel.parse(data)
+        self.by_word = splits_at_words(model) and not model.charsmap and not model.squeeze
         self.prefix = b" " if model.dummy_prefix else b""
         self.words = build_tokenizer(PieceModel(model.pieces, model.kind, model.byte_fallback, b"", False, False)) if self.by_word else None
         self.forget()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer for whole texts, built once it is needed."""
+        return build_tokenizer(self.model)
+
     def forget(self) -> None:
         """Drops all kept words."""
         self.hashes, self.ends, self.exact = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, bool)

@@ -150,9 +150,11 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, radius: int = RAD
     marked = written(fingerprints(docs, words), "fingerprints")
     distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
     components = connected_components(fingerprint_links(distinct, radius, bucket)).withColumnRenamed("node", "fingerprint")
-    placed = written(distinct.join(components, "fingerprint", "left"), "fingerprint_components")
-    least = placed.where("component is not null").groupBy("component").agg(F.min("first").alias("least"))
-    known = placed.join(least, "component", "left").select("fingerprint", F.coalesce("least", "first").alias("component_id"))
+    component = F.coalesce("component", "fingerprint").alias("component")
+    placed = written(distinct.join(components, "fingerprint", "left").select("fingerprint", component, "first"), "fingerprint_components")
+    # Written first, so that Spark splits a component of very many fingerprints in the join.
+    least = written(placed.groupBy("component").agg(F.min("first").alias("component_id")), "least_documents")
+    known = placed.join(least, "component").select("fingerprint", "component_id")
     return marked.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridership.llm import texts
 from ridership.workspace import run_dir
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -31,16 +33,37 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give back what a finished task no longer needs.
+
+    A Python worker lives on for other tasks and keeps freed memory to itself, so that an
+    executor's workers would together hold the most that each ever needed.
+    """
+    texts.forget_powers()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
     """``df.mapInArrow`` in batches of about ``BATCH_BYTES``, however long the texts are.
 
     Spark and Python each hold a batch per task, so this bounds both. The size is a setting
-    of the session; one that the session already has is left alone.
+    of the session; one that the session already has is left alone. Memory that ``run``
+    leaves behind in the Python process is released when a task ends.
     """
     settings = df.sparkSession.conf
     if BATCH_SETTING not in settings.getAll:
         settings.set(BATCH_SETTING, str(BATCH_BYTES))
-    return df.mapInArrow(run, schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            release_memory()
+
+    return df.mapInArrow(task, schema)
 
 
 def first_by_hash(df: DataFrame, by: str, rows: int) -> DataFrame:

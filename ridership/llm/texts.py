@@ -88,6 +88,11 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
     return _powers[inverse][:n]
 
 
+def forget_powers() -> None:
+    """Drops the kept powers, which a long text may have made many."""
+    _powers.clear()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """64-bit hashes with every input bit spread over all output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ridership.functions.text import report_json
 from ridership.operators.reports import slot_report_columns, with_report_keys
@@ -124,28 +124,43 @@ def unbound(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     return _binding_join(messages, b, "left_anti")
 
 
-def parse_gender_reports(messages: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Gender report messages parsed back into typed report rows.
+def report_body(spec: ReportSpec) -> StructType:
+    """The fields of a report's message body with their types."""
+    kinds = {"time_day": StringType(), "time_hour": StringType(), "peopleNum": LongType()}
+    kinds |= {f.total: LongType() for f in spec.fields}
+    return StructType([StructField(c, kinds.get(c, DoubleType())) for c in spec.report_columns])
 
-    Bodies that are not a complete JSON object give no row; a missing or mistyped field is
-    null.
+
+def typed_bodies(messages: DataFrame, body: StructType) -> DataFrame:
+    """Messages with ``complete`` and the fields of ``body`` in place of their text.
+
+    ``complete`` tells whether the text is one whole JSON object. A missing or mistyped
+    field is null, and so are all fields of any other text.
     """
-    rows = subscribe(messages, spec.exchange, spec.routing_key).where(F.col("body").isNotNull())
     # A parser stops after the first value; an element behind the body shows that it ended there.
     closed = F.from_json(F.concat(F.lit("["), "body", F.lit(',"end"]')), "array<string>")
-    parsed = rows.where((F.get(closed, F.lit(1)) == "end") & F.json_object_keys("body").isNotNull()).select(
-        "msg_id",
-        "published_at",
-        F.from_json("body", GENDER_REPORT_BODY, {"mode": "PERMISSIVE"}).alias("r"),
-        F.try_parse_json("body").alias("v"),
-    )
+    complete = (F.get(closed, F.lit(1)) == "end") & F.json_object_keys("body").isNotNull()
+    held = [c for c in messages.columns if c != "body"]
+    flagged = messages.withColumn("complete", F.coalesce(complete, F.lit(False)))
+    whole = F.when(F.col("complete"), F.col("body"))
+    parsed = flagged.select(*held, "complete", F.from_json(whole, body, {"mode": "PERMISSIVE"}).alias("r"), F.try_parse_json(whole).alias("v"))
     fields = []
-    for field in GENDER_REPORT_BODY.fields:
+    for field in body.fields:
         kind = F.schema_of_variant(F.try_variant_get("v", f"$.{field.name}", "variant"))
         typed = kind == "STRING" if field.dataType == StringType() else kind != "STRING"
         # An object with a repeated key has no variant; its fields are taken as read.
         fields.append(F.when(F.coalesce(typed, F.col("v").isNull()), F.col(f"r.{field.name}")).alias(field.name))
-    return parsed.select("msg_id", "published_at", *fields)
+    return parsed.select(*held, "complete", *fields)
+
+
+def parse_gender_reports(messages: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Gender report messages parsed back into typed report rows.
+
+    Bodies that are not a complete JSON object give no row; a missing or mistyped field is
+    null.
+    """
+    rows = subscribe(messages, spec.exchange, spec.routing_key).where(F.col("body").isNotNull())
+    return typed_bodies(rows, GENDER_REPORT_BODY).where("complete").select("msg_id", "published_at", *GENDER_REPORT_BODY.names)
 
 
 def latest_per_hour(parsed: DataFrame) -> DataFrame:

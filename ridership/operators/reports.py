@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ridership.functions.shares import zero_safe_share
 from ridership.operators import decode as dec
 from ridership.functions.timekeys import day_key, hour_key, hour_number
-from ridership.specs import ReportSpec
+from ridership.specs import AGE, GENDER, ReportSpec
 
 HOUR = "hour"
+#: Columns of both reports side by side, after the keys.
+SIDE_BY_SIDE = ["gender_people", "age_people", *[f.share for f in (*GENDER.fields, *AGE.fields)]]
 
 
 def _sums(spec: ReportSpec) -> list[Column]:
@@ -128,3 +130,23 @@ def slot_report_columns(spec: ReportSpec) -> list[Column]:
     counts = [totals[f.total].alias(f.total) for f in spec.fields] if spec.report_counts else []
     shares = [zero_safe_share(totals[f.total], "peopleNum").alias(f.share) for f in spec.fields]
     return [F.col("peopleNum"), *counts, *shares]
+
+
+def side_by_side(records: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The gender and the age report side by side, one row per ``by`` and hour present in either.
+
+    Both reports come from one scan: records are summed per (task, hour), each summed row
+    carries its own report's columns, and a second aggregate over those few rows per
+    hour places the two reports side by side. No join is needed.
+    """
+    specs = (GENDER, AGE)
+    sums = task_hourly_sums(records, specs, by).where(F.col("usable") > 0)
+    cols = {}
+    for spec in specs:
+        is_task = F.col("task") == F.lit(spec.task)
+        report = dict(zip(spec.report_columns[2:], slot_report_columns(spec)))
+        cols[f"{spec.task}_people"] = F.when(is_task, F.col("peopleNum"))
+        for f in spec.fields:
+            cols[f.share] = F.when(is_task, report[f.share])
+    joined = sums.groupBy(*by, HOUR).agg(*[F.max(cols[c]).alias(c) for c in SIDE_BY_SIDE])
+    return with_report_keys(joined).select(*by, "time_day", "time_hour", *SIDE_BY_SIDE)

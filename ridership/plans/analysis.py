@@ -138,24 +138,8 @@ def hourly_share_outliers(
 
 
 def demographics_hourly_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gender and age reports side by side, one row per hour present in either.
-
-    Both reports come from one scan: records are summed per (task, hour), each summed row
-    carries its own report's columns, and a second aggregate over those few rows per
-    hour places the two reports side by side. No join is needed.
-    """
-    specs = (GENDER, AGE)
-    sums = rep.task_hourly_sums(read_records(spark, data_dir), specs).where(F.col("usable") > 0)
-    cols = {}
-    for spec in specs:
-        is_task = F.col("task") == F.lit(spec.task)
-        report = dict(zip(spec.report_columns[2:], rep.slot_report_columns(spec)))
-        cols[f"{spec.task}_people"] = F.when(is_task, F.col("peopleNum"))
-        for f in spec.fields:
-            cols[f.share] = F.when(is_task, report[f.share])
-    wanted = ["gender_people", "age_people", "malePercent", "femalePercent", *[f.share for f in AGE.fields]]
-    side_by_side = sums.groupBy("hour").agg(*[F.max(cols[c]).alias(c) for c in wanted])
-    return rep.with_report_keys(side_by_side).select("time_day", "time_hour", *wanted)
+    """Gender and age reports side by side, one row per hour present in either."""
+    return rep.side_by_side(read_records(spark, data_dir))
 
 
 def late_record_audit(spark: SparkSession, data_dir: str, lag_hours: int = 8) -> DataFrame:

@@ -28,7 +28,7 @@ from ridership.operators.export import flatten_export
 from ridership.functions.payload import payload_reason
 from ridership.functions.shares import zero_safe_share
 from ridership.plans.runs import pending_hours
-from ridership.sources import read_export, read_history, read_job_runs, read_records, table_path
+from ridership.sources import read_export, read_history, read_job_runs, read_records, source_of
 from ridership.specs import AGE, GENDER, ReportSpec
 from ridership.workspace import run_dir
 from ridership import schemas
@@ -91,7 +91,7 @@ def gender_hourly_job(
     data_dir: str,
     as_of: str = "2025-03-20 19:20:00",
     lag_hours: int = 8,
-    on_error: str = "drop",
+    on_error: str = "fail",
     max_records: int | None = None,
     outbox: str | None = None,
     publisher_factory=None,
@@ -108,7 +108,7 @@ def age_hourly_job(
     data_dir: str,
     as_of: str = "2025-03-20 19:20:00",
     lag_hours: int = 8,
-    on_error: str = "drop",
+    on_error: str = "fail",
     max_records: int | None = None,
     outbox: str | None = None,
     publisher_factory=None,
@@ -150,6 +150,24 @@ def in_periods(records: DataFrame, periods: list[int], hours: int) -> DataFrame:
     return records.where(inside)
 
 
+def messages_of_hours(records: DataFrame, hours: DataFrame, start, end, on_error: str = "fail") -> DataFrame:
+    """The messages of the reports and hours listed in ``hours`` (``report``, ``hour``).
+
+    All hours lie between ``start`` and ``end``. Both reports come from one scan of the
+    listed hours: others are neither read nor decoded, so a malformed payload there can't
+    stop the run.
+    """
+    first, last = (int(utc_timestamp(t).timestamp()) // 3600 for t in (start, end))
+    wanted = hours.select(F.col("report").alias("task"), "hour")
+    records = filters.time_range(records, start, end)
+    if last - first <= MAX_BROADCAST_PERIODS:
+        records = in_periods(records, [r[0] for r in wanted.select("hour").distinct().collect()], 1)
+        wanted = F.broadcast(wanted)
+    records = records.withColumn("hour", hour_number("createTime")).join(wanted, ["task", "hour"], "left_semi").drop("hour")
+    sums = rep.task_hourly_sums(records, (GENDER, AGE), on_error=on_error)
+    return msg.messages_from_task_sums(sums, (GENDER, AGE), keep=("task", "hour", "usable"))
+
+
 def hourly_catchup_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -181,16 +199,7 @@ def hourly_catchup_backfill(
     last = int(end.timestamp()) // 3600
     pending = _write_read(pending_hours(spark, runs, first, last), f"{work}/pending/run={run}")
 
-    # Both reports from one scan of the pending hours: other hours are neither read nor
-    # decoded, so a malformed payload in a finished hour can't stop the run.
-    wanted = pending.select(F.col("report").alias("task"), "hour")
-    records = filters.time_range(read_records(spark, data_dir), start, end)
-    if last - first <= MAX_BROADCAST_PERIODS:
-        records = in_periods(records, [r[0] for r in wanted.select("hour").distinct().collect()], 1)
-        wanted = F.broadcast(wanted)
-    records = records.withColumn("hour", hour_number("createTime")).join(wanted, ["task", "hour"], "left_semi").drop("hour")
-    sums = rep.task_hourly_sums(records, (GENDER, AGE), on_error=on_error)
-    messages = msg.messages_from_task_sums(sums, (GENDER, AGE), keep=("task", "hour", "usable"))
+    messages = messages_of_hours(read_records(spark, data_dir), pending, start, end, on_error)
     emitted = _write_read(
         messages.select(
             F.col("task").alias("report"),
@@ -398,7 +407,7 @@ def document_export_ingest(
     Rows equal in every field collapse; a rerun replaces the table.
     """
     path = table or run_dir(spark, "recognize_export_flat")
-    export = read_export(spark, table_path(data_dir, "recognize_export"))
+    export = read_export(spark, source_of(data_dir, "recognize_export"))
     flat = flatten_export(export).distinct()
     return _write_read(flat, path)
 
@@ -451,7 +460,7 @@ def records_ingest_validated(
 def union_sources_gender_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gender report over the stored records and the flattened document export."""
     stored = read_records(spark, data_dir).select("createTime", "task", "result")
-    export = flatten_export(read_export(spark, table_path(data_dir, "recognize_export")))
+    export = flatten_export(read_export(spark, source_of(data_dir, "recognize_export")))
     rows = stored.unionByName(export.select("createTime", "task", "result"))
     return rep.report(dec.usable(rows, GENDER, on_error="drop"), GENDER)
 

@@ -16,7 +16,7 @@ from ridership.operators import decode as dec
 from ridership.operators import filters
 from ridership.operators.export import flatten_export
 from ridership.operators.reports import with_report_keys
-from ridership.sources import read_export, read_records, table_path
+from ridership.sources import read_export, read_records, source_of
 from ridership.specs import AGE, GENDER, SPECS
 from ridership.workspace import run_dir
 
@@ -29,7 +29,7 @@ def scan_records(spark: SparkSession, data_dir: str, fmt: str = "parquet", exten
     ``record_id`` is the text of their id.
     """
     if extended:
-        rows = flatten_export(read_export(spark, table_path(data_dir, "recognize_result", fmt), fmt=fmt))
+        rows = flatten_export(read_export(spark, source_of(data_dir, "recognize_result", fmt)))
     else:
         rows = read_records(spark, data_dir, fmt=fmt)
     return rows.select("record_id", "createTime", "task", "result")

@@ -51,6 +51,17 @@ BINDINGS = StructType(
     ]
 )
 
+INSTALLS = StructType(
+    [
+        StructField("install_id", LongType()),
+        StructField("cameraId", StringType()),
+        StructField("site", StringType()),
+        StructField("elevator", StringType()),
+        StructField("installed_at", TimestampType()),
+        StructField("removed_at", TimestampType()),
+    ]
+)
+
 JOB_RUNS = StructType(
     [
         StructField("run_id", LongType()),
@@ -92,6 +103,8 @@ GENDER_REPORT_BODY = StructType(
 TABLE_SCHEMAS = {
     "recognize_result": RECORDS,
     "recognize_export": EXPORT,
+    "recognize_export_main": EXPORT,
+    "camera_installs": INSTALLS,
     "mq_messages": MESSAGES,
     "queue_bindings": BINDINGS,
     "job_runs": JOB_RUNS,
@@ -104,6 +117,7 @@ __all__ = [
     "EXPORT",
     "GENDER_REPORT_BODY",
     "GENDER_REPORT_HISTORY",
+    "INSTALLS",
     "JOB_RUNS",
     "MESSAGES",
     "RECORDS",

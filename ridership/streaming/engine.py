@@ -54,6 +54,20 @@ def drain(
     return writer.trigger(processingTime=trigger).start()
 
 
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the micro-batches that the checkpoint of a drained stream records as done.
+
+    Spark keeps the newest ones and forgets the others, which were done before them.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{root}/checkpoint/commits")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(name) for name in names if name.isdigit())
+
+
 def read_drained(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Everything a drained stream wrote, without the batch id."""
     path = f"{root}/table"

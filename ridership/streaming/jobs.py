@@ -25,7 +25,7 @@ from ridership.operators import reports as rep
 from ridership.operators import sinks
 from ridership.sources import read_messages, read_records
 from ridership.specs import AGE, GENDER, ReportSpec, spec_for
-from ridership.streaming.engine import drain, read_drained
+from ridership.streaming.engine import committed_batches, drain, read_drained, table_schema
 from ridership.workspace import run_dir
 
 
@@ -105,6 +105,20 @@ def hourly_report_stream(
     return running or read_drained(spark, root, _report_schema(spec))
 
 
+def rebuild_outbox(spark: SparkSession, root: str, spec: ReportSpec, outbox: str | None = None) -> None:
+    """Write a report stream's outbox again from the micro-batches that its checkpoint records.
+
+    Rows of a batch that never finished are left out: the stream repeats it when it goes
+    on. Neither the checkpoint nor the reports change, and a second run writes the same.
+    """
+    done = committed_batches(spark, root)
+    if not done:
+        return
+    schema = f"{table_schema(_report_schema(spec))}, batch_id bigint"
+    reports = spark.read.schema(schema).parquet(f"{root}/table").where(F.col("batch_id") <= done[-1])
+    sinks.write_outbox(msg.to_messages(reports, spec, with_batch=True), outbox or f"{root}/outbox")
+
+
 def stream_hourly_shares(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -40,3 +40,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of the job ``name``."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder under the shared one and read back.
+
+    What is read several times is then computed once, and a lost executor costs one read.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

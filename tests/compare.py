@@ -12,6 +12,8 @@ import duckdb
 TABLES = [
     "recognize_result",
     "recognize_export",
+    "recognize_export_main",
+    "camera_installs",
     "mq_messages",
     "queue_bindings",
     "job_runs",
@@ -27,6 +29,11 @@ MODULES = [
     "ridership.plans.messaging",
     "ridership.plans.runs",
     "ridership.plans.jobs",
+    "ridership.plans.sites",
+    "ridership.plans.sources",
+    "ridership.plans.corrections",
+    "ridership.streaming.service",
+    "ridership.streaming.dashboard",
     "ridership.streaming.jobs",
 ]
 

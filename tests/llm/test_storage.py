@@ -24,7 +24,7 @@ def test_tasks_release_their_memory(spark):
 
     seen = {}
     for _ in range(10):
-        pid, before, _ = map_batches(spark.range(1, numPartitions=1), run, "pid long, before double, n long").first()
+        pid, before, _ = map_batches(spark.range(1, numPartitions=1), run, "pid long, before double, n long").collect()[0]
         seen.setdefault(pid, []).append(before)
     assert max(map(len, seen.values())) > 1
     assert all(max(sizes) < sizes[0] + 40 for sizes in seen.values())

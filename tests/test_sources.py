@@ -55,3 +55,51 @@ def test_scan_reads_extended_json_exports(spark, tmp_path):
     assert [r["record_id"] for r in rows] == ["01", "02", "03", "04", "05"]
     assert rows[0]["createTime"].isoformat().startswith("2024-01-15T08:30:45.123")
     assert rows[2]["createTime"] is None
+
+
+class MadeUpStore:
+    """Defines a source without a path, whose rows follow from its options."""
+
+    @staticmethod
+    def register(spark):
+        from pyspark.sql.datasource import DataSource, DataSourceReader
+
+        class Reader(DataSourceReader):
+            def __init__(self, people):
+                self.people = people
+
+            def read(self, partition):
+                import datetime
+
+                at = datetime.datetime(2025, 3, 10, 8, 30, tzinfo=datetime.timezone.utc)
+                yield (1, at, "gender", f"male:{self.people},female:1", "test-car01", at)
+
+        class Store(DataSource):
+            @classmethod
+            def name(cls):
+                return "made_up_store"
+
+            def reader(self, schema):
+                return Reader(self.options["people"])
+
+        spark.dataSource.register(Store)
+
+
+def test_named_jobs_read_any_source(spark):
+    from ridership.plans.jobs import gender_hourly_job
+    from ridership.plans.records import scan_records
+    from ridership.sources import Source
+
+    MadeUpStore.register(spark)
+    tables = {"recognize_result": Source("made_up_store", options={"people": "3"})}
+    assert [r["result"] for r in scan_records(spark, tables).collect()] == ["male:3,female:1"]
+    message = gender_hourly_job(spark, tables, as_of="2025-03-10 17:10:00").collect()
+    assert len(message) == 1 and '"peopleNum":4' in message[0]["body"]
+
+
+def test_a_second_load_replaces_the_unified_table(spark, sf0001, tmp_path):
+    from ridership.plans.sources import records_unified_load
+
+    table = str(tmp_path / "records")
+    first = records_unified_load(spark, sf0001, table).count()
+    assert records_unified_load(spark, sf0001, table).count() == first > 0

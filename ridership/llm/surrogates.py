@@ -2,10 +2,14 @@
 
 Found entities are replaced by invented ones of the same type and format: a phone number
 keeps its country code and punctuation, an address its shape, a name its title, gender and
-script, a card number a right check digit. The replacement depends on a key and on the entity alone, so every mention of one
-entity, in any document, gets the same surrogate. Two entities never share a surrogate,
-and none gets another's real value: a dictionary of all distinct entities is checked for
-such collisions, and the later entity draws again.
+script, a card number a right check digit.
+
+Each entity has an identity that doesn't depend on how it is written: the digits of a number,
+the given and the family name of a person. What is drawn depends on a key and on the identity
+alone, so "Mrs. Anna Weber", "Mrs. Weber" and a later "Anna Weber" stay one person, and a
+number stays one number, in every document. Two identities never get the same draw, and
+none gets another's real value: a dictionary of all identities is checked for such
+collisions, and the later one draws again.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ NAME = (
     r"(?<![\p{L}])(?:" + "|".join(t.replace(".", r"\.") for ts in TITLES.values() for t in ts)
     + r")\x20\p{Lu}\p{Ll}+(?:\x20\p{Lu}\p{Ll}+)?"
 )
+#: Country codes of phone numbers, with the plus sign.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ENTITY = "|".join((EMAIL, PHONE, CARD, ADDRESS, NAME))
 
 
@@ -56,7 +62,8 @@ def entity_pattern(text: Column) -> Column:
 
 
 def _digits(number: Column) -> Column:
-    return F.translate(number, " -", "")
+    """A phone or card number without its punctuation."""
+    return F.translate(number, " -.()", "")
 
 
 def _byte(seed: Column, i: Column) -> Column:
@@ -81,59 +88,96 @@ def _same_format(value: Column, seed: Column, keep: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), drawn), "")
 
 
-def _card(value: Column, seed: Column) -> Column:
-    """A card number in the format of ``value``, with its first digit and a right check digit."""
-    drawn = _same_format(F.substr(value, F.lit(1), F.length(value) - 1), seed, F.lit(1))
-    right = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.call_function("luhn_check", F.concat(_digits(drawn), d)))
+def _card(digits: Column, seed: Column) -> Column:
+    """As many digits, with the same first one and a right check digit."""
+    drawn = _same_format(F.substr(digits, F.lit(1), F.length(digits) - 1), seed, F.lit(1))
+    right = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.call_function("luhn_check", F.concat(drawn, d)))
     return F.concat(drawn, F.get(right, F.lit(0)))
 
 
-def _name(value: Column, seed: Column, attempt: Column) -> Column:
-    """A name with the title of ``value``, a given name of its gender if it has two, and a new family name."""
+def identities(value: Column) -> Column:
+    """What an entity is, however it is written: one text, or of a name ``family ...`` and ``f ...`` or ``m ...``."""
     words = F.split(value, " ")
-    title = F.get(words, F.lit(0))
-    cyrillic = value.rlike(r"\p{IsCyrillic}")
+    gender = F.when(F.get(words, F.lit(0)).isin(*TITLES["f"]), "f").otherwise("m")
+    family = F.concat(F.lit("family "), F.element_at(words, -1))
+    number = value.rlike(r"^\+|^[0-9]+(?!\.|[0-9])")
+    return (
+        F.when(value.contains("@"), F.array(value))
+        .when(number, F.array(_digits(value)))
+        .when(value.rlike("^[0-9]"), F.array(value))
+        .when(F.size(words) > 2, F.array(family, F.concat_ws(" ", gender, F.get(words, F.lit(1)))))
+        .otherwise(F.array(family))
+    )
 
-    def pick(options: dict[str, tuple[str, ...]], i: Column | int) -> Column:
-        at = F.pmod(_byte(seed, F.lit(i) if isinstance(i, int) else i), F.lit(len(options["latin"])))
-        return F.when(cyrillic, F.get(F.array(*map(F.lit, options["cyrillic"])), at)).otherwise(
-            F.get(F.array(*map(F.lit, options["latin"])), at)
-        )
 
-    given = F.when(title.isin(*TITLES["f"]), pick(GIVEN["f"], 0)).otherwise(pick(GIVEN["m"], 0))
+def draw(identity: Column, key: str, attempt: Column) -> Column:
+    """The identity that takes the place of ``identity`` at its ``attempt``-th draw.
+
+    Digits and letters are drawn within their class. A phone number keeps its country code,
+    a card its first digit, and an e-mail address its top domain; octets are drawn whole.
+    """
+    seed = F.sha2(F.concat_ws("\u0000", F.lit(key), attempt.cast("string"), identity), 256)
+    octets = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda i: (F.pmod(_byte(seed, i), F.lit(254)) + 1).cast("string")), ".")
+    top = F.regexp_extract(identity, r"\.[A-Za-z0-9-]+$", 0)
+    email = F.concat(_same_format(F.substr(identity, F.lit(1), F.length(identity) - F.length(top)), seed, F.lit(0)), top)
+    cyrillic = identity.rlike(r"\p{IsCyrillic}")
+
+    def pick(options: dict[str, tuple[str, ...]], i: Column) -> Column:
+        at = F.pmod(_byte(seed, i), F.lit(len(options["latin"])))
+        return F.when(cyrillic, F.get(F.array(*map(F.lit, options["cyrillic"])), at)).otherwise(F.get(F.array(*map(F.lit, options["latin"])), at))
+
+    def given(gender: str) -> Column:
+        return F.concat(F.lit(f"{gender} "), F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: pick(GIVEN[gender], i)), "-"))
+
     family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), attempt + 3), lambda i: pick(SYLLABLES, i)), ""))
-    return F.concat_ws(" ", title, F.when(F.size(words) > 2, given), family)
+    return (
+        F.when(identity.contains("@"), email)
+        .when(identity.startswith("+"), _same_format(identity, seed, F.length(F.regexp_extract(identity, COUNTRY, 0))))
+        .when(identity.contains("."), octets)
+        .when(identity.rlike("^[0-9]"), _card(identity, seed))
+        .when(identity.startswith("family "), F.concat(F.lit("family "), family))
+        .when(identity.startswith("f "), given("f"))
+        .otherwise(given("m"))
+    )
 
 
-def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The replacement of the entity ``value`` at its ``attempt``-th draw.
+def surrogate(value: Column, key: str, attempts: Column) -> Column:
+    """The replacement of the entity ``value``; ``attempts`` tells which identities drew again."""
+    drawn = F.transform(identities(value), lambda i: draw(i, key, F.coalesce(attempts[i], F.lit(0))))
+    first = F.get(drawn, F.lit(0))
 
-    Digits and letters are drawn within their class. What carries the format stays: a
-    phone number's country code, a card's first digit, and of an e-mail address the top
-    domain. Octets of an address are drawn whole, and a card's last digit is its check digit.
-    """
-    seed = F.sha2(F.concat_ws("\u0000", F.lit(key), attempt.cast("string"), value), 256)
-    octets = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda i: (F.pmod(_byte(seed, i), F.lit(254)) + 1).cast("string")), ".")
-    top = F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0)
-    email = F.concat(_same_format(F.substr(value, F.lit(1), F.length(value) - F.length(top)), seed, F.lit(0)), top)
+    def digit(c: Column, i: Column) -> Column:
+        return F.when(c.rlike("[ .()-]"), c).otherwise(F.substr(first, F.length(_digits(F.substr(value, F.lit(1), i + 1))), F.lit(1)))
+
+    formatted = F.array_join(F.transform(F.split(value, ""), digit), "")
+    names = F.transform(F.reverse(drawn), lambda n: F.substring_index(n, " ", -1))
     return (
-        F.when(value.contains("@"), email)
-        .when(value.startswith("+"), _same_format(value, seed, F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]", 0))))
-        .when(value.rlike(r"^[0-9]+\."), octets)
-        .when(value.rlike("^[0-9]"), _card(value, seed))
-        .otherwise(_name(value, seed, attempt))
+        F.when(first.contains("@"), first)
+        .when(first.startswith("+") | first.rlike("^[0-9]+$"), formatted)
+        .when(first.rlike("^[0-9]"), first)
+        .otherwise(F.concat_ws(" ", F.substring_index(value, " ", 1), F.array_join(names, " ")))
     )
 
 
-def redrawn_entities(entities: DataFrame, key: str) -> DataFrame | None:
-    """Entities (column ``value``) whose first draw collides, with the ``attempt`` that doesn't.
+def full_names(found: Column) -> Column:
+    """The persons among the entities of a text that have a title, a given and a family name."""
+    return F.array_distinct(F.filter(found, lambda m: ~m.rlike("[0-9@]") & (F.size(F.split(m, " ")) > 2)))
+
+
+def mention_pattern(persons: Column) -> Column:
+    """What to add to a pattern to find these persons where their title is missing."""
+    names = F.array_join(F.transform(persons, lambda p: F.substring_index(p, " ", -2)), "|")
+    return F.concat(F.lit(r"|(?<![\p{L}])(?:"), names, F.lit(r")(?![\p{L}])"))
+
+
+def redrawn_identities(known: DataFrame, key: str) -> DataFrame | None:
+    """Identities (column ``value``) whose first draw collides, with the ``attempt`` that doesn't.
 
-    A draw collides if it is a real entity's value or another entity's surrogate; of the
-    entities that share one, the least value at the lowest attempt keeps it. Returns None
-    if there are none.
+    A draw collides if it is a real identity or another one's draw; of the identities that
+    share one, the least value at the lowest attempt keeps it. Returns None if there are none.
     """
     drawn = written(
-        entities.distinct().select("value", F.lit(0).alias("attempt")).withColumn("new", surrogate(F.col("value"), key, F.col("attempt"))),
+        known.distinct().select("value", F.lit(0).alias("attempt")).withColumn("new", draw(F.col("value"), key, F.col("attempt"))),
         "surrogates",
     )
     start = drawn
@@ -149,46 +193,58 @@ def redrawn_entities(entities: DataFrame, key: str) -> DataFrame | None:
         ).toDF("value", "attempt")
         if again.isEmpty():
             return redrawn
-        fresh = again.withColumn("new", surrogate(F.col("value"), key, F.col("attempt")))
+        fresh = again.withColumn("new", draw(F.col("value"), key, F.col("attempt")))
         earlier = fresh if redrawn is None else fresh.unionByName(redrawn.join(again, "value", "left_anti"))
         redrawn = written(earlier, "surrogates_redrawn")
         drawn = start.join(redrawn, "value", "left_anti").unionByName(redrawn)
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with the personal data in ``text`` replaced by surrogates.
-
-    All columns stay, whatever their names; a null or empty text stays as it is. Repeated
-    rows are replaced alike, and an empty table gives an empty table. Documents only move
-    between executors if some entity had to draw again.
-    """
+def replaced(docs: DataFrame, key: str) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, its text replaced, and the entities ``found`` in it."""
     found = F.regexp_extract_all("text", entity_pattern(F.col("text")), F.lit(0))
-    entities = docs.select(F.explode(found).alias("value"))
-    redrawn = redrawn_entities(entities, key)
+    known = docs.select(F.explode(found).alias("entity")).distinct().select(F.explode(identities(F.col("entity"))).alias("value"))
+    redrawn = redrawn_identities(known, key)
     attempts = F.lit(None).cast("map<string,int>")
     held = docs.select(F.struct("*").alias("doc"))
     if redrawn is not None:
+        own = F.array_distinct(F.flatten(F.transform(found, identities)))
         ids = written(
-            docs.select(F.xxhash64("text").alias("at"), "text", F.explode(F.array_distinct(found)).alias("value")).join(redrawn, "value")
-            .groupBy("at", "text").agg(F.map_from_entries(F.collect_set(F.struct("value", "attempt"))).alias("attempts")),
+            docs.select(F.sha2("text", 256).alias("of"), F.explode(own).alias("value")).join(redrawn, "value")
+            .groupBy("of").agg(F.map_from_entries(F.collect_set(F.struct("value", "attempt"))).alias("attempts")),
             "surrogates_of_texts",
-        ).select(F.col("text").alias("of"), "attempts")
-        held = held.join(ids, F.col("doc.text") == F.col("of"), "left")
+        )
+        held = held.join(ids, F.sha2("doc.text", 256) == F.col("of"), "left")
         attempts = F.col("attempts")
     text = F.col("doc.text")
     sought = held.select("doc", attempts.alias("attempts"), entity_pattern(text).alias("pattern"))
-    matched = sought.select("*", F.regexp_extract_all(text, F.col("pattern"), F.lit(0)).alias("found"))
+    titled = sought.select("*", F.regexp_extract_all(text, F.col("pattern"), F.lit(0)).alias("titled"))
+    persons = titled.select("*", full_names(F.col("titled")).alias("persons"))
+    named = F.size("persons") > 0
+    wider = persons.withColumn("pattern", F.when(named, F.concat("pattern", mention_pattern(F.col("persons")))).otherwise(F.col("pattern")))
+    matched = wider.select("*", F.when(named, F.regexp_extract_all(text, F.col("pattern"), F.lit(0))).otherwise(F.col("titled")).alias("found"))
     between = matched.select("*", F.when(F.size("found") > 0, F.split(text, F.col("pattern"), -1)).alias("gaps"))
-    pieces = F.zip_with(
-        "gaps",
-        F.transform("found", lambda m: surrogate(m, key, F.coalesce(F.col("attempts")[m], F.lit(0)))),
-        lambda g, n: F.concat(g, F.coalesce(n, F.lit(""))),
-    )
+
+    def new(mention: Column) -> Column:
+        person = F.get(F.filter("persons", lambda p: F.substring_index(p, " ", -2) == mention), F.lit(0))
+        later = F.substring_index(surrogate(person, key, F.col("attempts")), " ", -2)
+        return F.when(person.isNotNull(), later).otherwise(surrogate(mention, key, F.col("attempts")))
+
+    pieces = F.zip_with("gaps", F.transform("found", new), lambda g, n: F.concat(g, F.coalesce(n, F.lit(""))))
     new_text = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(text)
-    return between.select(F.col("doc").withField("text", new_text).alias("doc")).select("doc.*")
+    return between.select(F.col("doc").withField("text", new_text).alias("doc"), "found")
+
+
+def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with the personal data in ``text`` replaced by surrogates.
+
+    All columns stay, whatever their names; a null or empty text stays as it is. Repeated
+    rows are replaced alike, and an empty table gives an empty table. Documents only move
+    between executors if some identity had to draw again.
+    """
+    return replaced(docs, key).select("doc.*")
 
 
 def documents_with_surrogates(spark: SparkSession, sf_dir: str, key: str = "surrogates") -> DataFrame:
     """Every document with its personal data replaced, and the number of entities found."""
-    docs = read_table(spark, sf_dir, "documents").withColumn("n_entities", F.coalesce(F.regexp_count("text", entity_pattern(F.col("text"))), F.lit(0)))
-    return replace_personal_data(docs, key).select("doc_id", "text", "n_entities")
+    found = replaced(read_table(spark, sf_dir, "documents"), key)
+    return found.select("doc.doc_id", "doc.text", F.when(F.col("doc.text").isNull(), 0).otherwise(F.size("found")).alias("n_entities"))

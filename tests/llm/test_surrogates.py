@@ -59,12 +59,28 @@ def test_colliding_draws_are_drawn_again(spark):
     """Addresses of one letter have 26 surrogates, so 12 of them collide on the first draw."""
     values = [f"{c}@1.com" for c in "abcdefghijkl"]
     docs = spark.createDataFrame([(i, f"{v} {v}") for i, v in enumerate(values)], "doc_id long, text string")
-    assert surrogates.redrawn_entities(docs.select(F.split("text", " ")[0].alias("value")), "k") is not None
+    assert surrogates.redrawn_identities(docs.select(F.split("text", " ")[0].alias("value")), "k") is not None
     texts = [r["text"].split(" ") for r in replace_personal_data(docs, "k").collect()]
     assert all(a == b for a, b in texts)
     assert len({a for a, _ in texts}) == len(values)
     assert not {a for a, _ in texts} & set(values)
 
 
+def test_mentions_of_one_entity_stay_one(spark):
+    """Made-up persons and numbers, each written in several ways and in two documents."""
+    first = "Mrs. Anna Weber met Mrs. Weber's son. Anna Weber called +49 30 1234-5678; Mrs. Eva Weber called +493012345678."
+    second = "Mrs. Anna Weber, +49 (30) 1234 5678, card 4111 1111 1111 1111 or 4111111111111111. Anna stayed."
+    docs = spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")
+    a, b = (r["text"] for r in replace_personal_data(docs, "k").orderBy("doc_id").collect())
+    name = r"(\w+(?:-\w+)*)"
+    m = re.fullmatch(rf"Mrs\. {name} (\w+) met Mrs\. (\w+)'s son\. {name} (\w+) called (\+49 \d\d \d{{4}}-\d{{4}}); Mrs\. {name} (\w+) called (\+49\d{{10}})\.", a)
+    assert m and m[2] == m[3] == m[5] == m[8] != "Weber"
+    assert m[1] == m[4] != m[7]
+    assert re.sub("[ -]", "", m[6]) == m[9] != "+493012345678"
+    n = re.fullmatch(rf"Mrs\. {name} (\w+), (\+49 \(\d\d\) \d{{4}} \d{{4}}), card (\d{{4}} \d{{4}} \d{{4}} \d{{4}}) or (\d{{16}})\. Anna stayed\.", b)
+    assert n and (n[1], n[2]) == (m[1], m[2]) and re.sub("[ ()]", "", n[3]) == m[9]
+    assert n[4].replace(" ", "") == n[5] != "4111111111111111" and is_card(n[5])
+
+
 def test_no_rows(no_docs):
     assert replace_personal_data(no_docs, "k").count() == 0

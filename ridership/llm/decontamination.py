@@ -157,6 +157,8 @@ def search(index: DataFrame, benchmark: DataFrame, slop: int = 0) -> DataFrame:
     for block in range(blocks):
         mine = known.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         hits = map_batches(hits, searcher([tuple(r) for r in mine.collect()]), hits.schema)
+        if blocks > 1:  # so that neither the driver nor a task holds more than one block
+            hits = written(hits, "passage_hits")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,11 +1,11 @@
 """Sharding by a hierarchical weighted hash tree.
 
-Shards hang in racks and racks in regions. A key draws an exponential number for every
-shard at the rate of the shard's weight; a rack's draw is the least of its shards' and a
-region's the least of its racks', which is again an exponential draw at the rate of the
-summed weight. The key descends from the root to the child with the least draw, so a
-node receives keys in proportion to its weight. Changing the weight of one shard, or
-adding one, changes no other draw: only keys that enter or leave that shard move.
+Shards hang in racks and racks in regions. A key descends from the root: among the children
+of a node it goes to the one with the least draw, an exponential number at the rate of the
+weights below that child. So every node receives keys in proportion to its weight. A draw
+depends on the key, the node's place and its weight alone: where a weight changes, keys
+move only in or out of that subtree and within it. A shard in a region of its own takes
+its keys from all others and moves none between them.
 """
 
 from __future__ import annotations
@@ -27,22 +27,33 @@ def even_tree(shards: int, rack: int = 2, racks: int = 2) -> Tree:
     return [groups[i : i + racks] for i in range(0, len(groups), racks)]
 
 
-def _least(draws: list[Column]) -> Column:
-    return F.least(*draws) if len(draws) > 1 else draws[0]
+def with_region(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
+    """``tree`` with one more shard, in a region of its own."""
+    return [*tree, [[(shard, weight)]]]
 
 
-def tree_shard(key: Column, tree: Tree) -> Column:
-    """The shard that ``key`` descends to; null keys share one shard."""
+def _descend(key: Column, children: dict[str, tuple[float, Column]]) -> Column:
+    """What hangs below the child with the least draw; ``children`` has each one's weight and content."""
+    draws = []
+    for place, (weight, below) in children.items():
+        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(place)), 11)
+        draw = -F.log((bits + F.lit(0.5)) / F.lit(float(2**53))) / F.lit(weight)
+        draws.append(F.struct(draw.alias("draw"), below.alias("shard")))
+    return (F.least(*draws) if len(draws) > 1 else draws[0])["shard"]
 
-    def leaf(shard: int, weight: float) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11)
-        return F.struct(
-            (-F.log((bits + F.lit(0.5)) / F.lit(float(2**53))) / F.lit(weight)).alias("draw"),
-            F.lit(shard).alias("shard"),
-        )
 
-    regions = [_least([_least([leaf(*s) for s in rack if s[1] > 0]) for rack in racks]) for racks in tree]
-    return _least(regions)["shard"]
+def tree_shard(key: Column, tree: Tree) -> Column:
+    """The shard that ``key`` descends to; null keys share one shard. Shards without weight get none."""
+    regions = {}
+    for i, racks in enumerate(tree):
+        held = {}
+        for j, rack in enumerate(racks):
+            shards = {f"{i}/{j}/{shard}": (weight, F.lit(shard)) for shard, weight in rack if weight > 0}
+            if shards:
+                held[f"{i}/{j}"] = (sum(w for w, _ in shards.values()), _descend(key, shards))
+        if held:
+            regions[f"{i}"] = (sum(w for w, _ in held.values()), _descend(key, held))
+    return _descend(key, regions)
 
 
 def shard_documents(docs: DataFrame, tree: Tree, grown: Tree) -> DataFrame:
@@ -93,4 +104,5 @@ def shard_documents(docs: DataFrame, tree: Tree, grown: Tree) -> DataFrame:
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:
     """All documents in ``shards`` equal shards, and where one more shard would put them."""
     docs = read_table(spark, sf_dir, "documents")
-    return shard_documents(docs, even_tree(shards), even_tree(shards + 1))
+    tree = even_tree(shards)
+    return shard_documents(docs, tree, with_region(tree, shards))

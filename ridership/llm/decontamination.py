@@ -131,7 +131,7 @@ def search(index: DataFrame, benchmark: DataFrame, slop: int = 0) -> DataFrame:
     kind = index.schema["doc_id"].dataType.elementType.simpleString()
     hits = index.select("*", F.array().cast("array<array<string>>").alias("items"), F.lit(b"").alias("hit"))
 
-    def searcher(items: list[tuple[str, str]]):
+    def searcher(items: list[tuple[str, str]], last: bool):
         windows = passage_windows(items, WINDOW)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,27 +148,25 @@ def search(index: DataFrame, benchmark: DataFrame, slop: int = 0) -> DataFrame:
                             marks[(starts[:, None] + np.arange(size)).ravel()] = True
                             for doc in np.unique(np.searchsorted(at, starts, "right") - 1):
                                 names[doc].add(items[owner[w]][0])
-                    columns = [one.column(c) for c in FOUND[:5]]
-                    lists = pa.array([[sorted(x) for x in names]], pa.list_(pa.list_(pa.string())))
-                    yield pa.RecordBatch.from_arrays([*columns, lists, pa.array([marks.tobytes()])], FOUND)
+                    lists = pa.array([sorted(x) for x in names], pa.list_(pa.string()))
+                    if last:
+                        before = np.concatenate([[0], np.cumsum(marks)])
+                        counts = [pa.array(np.diff(at)), pa.array(before[at[1:]] - before[at[:-1]])]
+                        yield pa.RecordBatch.from_arrays([one.column("doc_id")[0].values, *counts, lists], ["doc_id", "n_words", "n_hit", "items"])
+                    else:
+                        of_all = pa.ListArray.from_arrays(pa.array([0, len(lists)], pa.int32()), lists)
+                        yield pa.RecordBatch.from_arrays([*(one.column(c) for c in FOUND[:5]), of_all, pa.array([marks.tobytes()])], FOUND)
 
         return run
 
     for block in range(blocks):
         mine = known.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        hits = map_batches(hits, searcher([tuple(r) for r in mine.collect()]), hits.schema)
-        if blocks > 1:  # so that neither the driver nor a task holds more than one block
+        last = block == blocks - 1
+        schema = f"doc_id {kind}, n_words bigint, n_hit bigint, items array<string>" if last else hits.schema
+        hits = map_batches(hits, searcher([tuple(r) for r in mine.collect()], last), schema)
+        if not last:  # written, so that neither the driver nor a task holds more than one block
             hits = written(hits, "passage_hits")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                at = batch.column("words")[row].values.to_numpy()
-                marks = np.concatenate([[0], np.cumsum(np.frombuffer(batch.column("hit")[row].as_py(), bool))])
-                columns = [batch.column("doc_id")[row].values, pa.array(np.diff(at)), pa.array(marks[at[1:]] - marks[at[:-1]]), batch.column("items")[row].values]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "items"])
-
-    return map_batches(hits, count, f"doc_id {kind}, n_words bigint, n_hit bigint, items array<string>")
+    return hits
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, slop: int = 0) -> DataFrame:

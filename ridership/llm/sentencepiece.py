@@ -155,8 +155,8 @@ class Codec:
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encodes new words and keeps their codes, and whether they decode to themselves."""
         codes = []
-        for i in range(0, len(words), 5000):  # an encoding holds far more than its codes
-            codes += [np.array(e.ids, np.int32) for e in self.words.encode_batch_fast(words[i : i + 5000], add_special_tokens=False)]
+        for i in range(0, len(words), 1000):  # an encoding holds far more than its codes
+            codes += [np.array(e.ids, np.int32) for e in self.words.encode_batch_fast(words[i : i + 1000], add_special_tokens=False)]
         exact = [a == b for a, b in zip(self.words.decode_batch(codes), words, strict=True)]
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(c) for c in codes], dtype=np.int64)])
         self.codes = np.concatenate([self.codes, *codes])

@@ -6,10 +6,11 @@ partial aggregate of a report run in one code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridership.functions.payload import (
+    REASON_OVERFLOW,
     parsed_counts,
     payload_reason,
     payload_tokens,
@@ -41,12 +42,22 @@ def decode(records: DataFrame, spec: ReportSpec, result: str = "result") -> Data
     return parsed.withColumns(counts).drop(PARSED)
 
 
+def _total(counts: list[Column]) -> Column:
+    """The sum of some counts, or null if it doesn't fit a long."""
+    total = counts[0]
+    for count in counts[1:]:
+        total = F.try_add(total, count)
+    return total
+
+
 def with_people(df: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Add ``peopleNum``, the row-wise sum of the decoded counts."""
-    total = None
-    for name in spec.field_names:
-        total = F.col(name) if total is None else total + F.col(name)
-    return df.withColumn("peopleNum", total)
+    """Add ``peopleNum``, the row-wise sum of the decoded counts.
+
+    Counts whose sum doesn't fit a long are no head counts: such a row becomes malformed.
+    """
+    summed = df.withColumn("peopleNum", _total([F.col(name) for name in spec.field_names]))
+    fits = F.col("peopleNum").isNotNull()
+    return summed.withColumns({name: F.when(fits, F.col(name)) for name in spec.field_names} | {"valid": fits})
 
 
 def handle_errors(df: DataFrame, spec: ReportSpec, on_error: str = "fail") -> DataFrame:
@@ -57,7 +68,7 @@ def handle_errors(df: DataFrame, spec: ReportSpec, on_error: str = "fail") -> Da
         return df.where(F.col("valid"))
     message = F.concat(
         F.lit(f"malformed {spec.task} payload ("),
-        payload_reason("result", spec),
+        F.coalesce(payload_reason("result", spec), F.lit(REASON_OVERFLOW)),
         F.lit("): "),
         F.coalesce(F.col("result"), F.lit("null")),
     )
@@ -103,10 +114,9 @@ def usable(
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
     rows = select_records(records, spec, start, end, max_records)
-    decoded = decode(rows, spec)
+    decoded = with_people(decode(rows, spec), spec)
     if on_error == "fail":
         decoded = handle_errors(decoded, spec, "fail")
-    decoded = with_people(decoded, spec)
     return decoded.select(*spec.observation_columns, "valid", *keep)
 
 
@@ -125,7 +135,7 @@ def observations(
     (such as ``cameraId``) through, after the standard ones.
     """
     rows = select_records(records, spec, start, end, max_records)
-    decoded = with_people(handle_errors(decode(rows, spec), spec, on_error), spec)
+    decoded = handle_errors(with_people(decode(rows, spec), spec), spec, on_error)
     return decoded.select(*spec.observation_columns, *keep)
 
 
@@ -192,7 +202,9 @@ def decode_by_task(
     raw = _by_task(specs, lambda spec: raw_counts(TOKENS, spec))
     rows = split.select(*[c for c in split.columns if c != TOKENS], raw.alias(RAW))
     complete = F.size(F.array_compact(F.col(RAW))) == F.size(F.col(RAW))
-    checked = F.when(complete, F.col(RAW))
+    width = max(len(s.fields) for s in specs)
+    total = _total([F.coalesce(F.get(F.col(RAW), i), F.lit(0).cast("long")) for i in range(width)])
+    checked = F.when(complete & total.isNotNull(), F.col(RAW))
     if on_error == "fail":
         message = F.concat(
             F.lit("malformed "), F.col("_task"), F.lit(" payload: "),

@@ -81,7 +81,10 @@ def normalize(rows) -> list[tuple]:
 
 def compare(spark, data_dir: str, name: str, sql: str) -> str | None:
     """None when the job's rows equal the SQL's rows as multisets, else a description."""
-    df = job(name)(spark, data_dir)
+    run = job(name)
+    # The SQL leaves malformed payloads out; the hourly jobs do so only if told to.
+    options = {"on_error": "drop"} if "on_error" in inspect.signature(run).parameters else {}
+    df = run(spark, data_dir, **options)
     got_cols = df.columns
     got = [tuple(r) for r in df.collect()]
     cols, want = duck_rows(data_dir, sql)

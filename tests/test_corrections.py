@@ -2,9 +2,13 @@
 
 import os
 
+import pytest
+from pyspark.errors import PySparkException
+
 from ridership.operators.sinks import read_outbox
 from ridership.plans.corrections import broker_catchup_publish, late_correction_messages
 from ridership.plans.jobs import gender_hourly_job
+from ridership.plans.reports import gender_hourly_shares
 from tests.made_up import gender, records
 
 
@@ -39,3 +43,16 @@ def test_hours_in_the_broker_log_are_not_published_again(spark, sf001, tmp_path)
     outbox = str(tmp_path / "outbox")
     sent = broker_catchup_publish(spark, sf001, outbox=outbox)
     assert sent.count() == read_outbox(spark, outbox).count() > 0
+
+
+@pytest.mark.parametrize("payload", ["male:x,female:1", "male:9223372036854775807,female:1"])
+def test_a_malformed_payload_stops_the_hourly_job_but_no_report(spark, tmp_path, payload):
+    """Also counts that fit a long, but whose sum doesn't."""
+    folder = str(tmp_path)
+    bad = (2, "2025-03-10 08:10:00", "gender", payload, "test-car01", "2025-03-10 08:10:00")
+    records(spark, [gender(1, "2025-03-10 08:00:00", 3), bad]).write.parquet(f"{folder}/recognize_result.parquet")
+    with pytest.raises(PySparkException, match="malformed gender payload"):
+        gender_hourly_job(spark, folder, as_of="2025-03-10 17:00:00")
+    sent = gender_hourly_job(spark, folder, as_of="2025-03-10 17:00:00", on_error="drop").collect()
+    assert '"peopleNum":3' in sent[0]["body"]
+    assert [r["peopleNum"] for r in gender_hourly_shares(spark, folder).collect()] == [3]

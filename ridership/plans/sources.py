@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridership.functions.payload import INTEGER_PATTERN, payload_tokens
 from ridership.operators import decode as dec
 from ridership.operators.export import flatten_export
 from ridership.operators.overlap import documents_on_both_sides, without_stored
@@ -56,3 +57,25 @@ def export_overlap_report(spark: SparkSession, data_dir: Tables) -> DataFrame:
         "export_rows",
         F.coalesce(again, F.lit(0)).cast("long").alias("people_again"),
     )
+
+
+def payload_layout_profile(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """The labels found at each token position of every source's payloads, and their numbers.
+
+    Reports decode payloads by token position and label width; this shows whether these
+    still fit what the cameras send. A label is a token's text up to its last colon.
+    Only labels and counts are shuffled, never the payloads.
+    """
+    rows = None
+    for name in ("recognize_result", *EXPORTS):
+        read = read_records(spark, data_dir) if name == "recognize_result" else flatten_export(read_export(spark, source_of(data_dir, name)))
+        part = read.where("result is not null").select(F.lit(name).alias("source"), "task", F.posexplode(payload_tokens("result")).alias("place", "token"))
+        rows = part if rows is None else rows.unionByName(part)
+    labelled = rows.withColumn("label", F.regexp_extract("token", r"(?s)\A.*:", 0))
+    value = F.substr(F.col("token"), F.length("label") + 1)
+    numbered = labelled.withColumn("number", F.when(value.rlike(INTEGER_PATTERN), value.try_cast("long")))
+    found = numbered.groupBy("source", "task", (F.col("place") + 1).alias("position"), "label").agg(
+        F.count(F.lit(1)).alias("tokens"), F.count("number").alias("integers"), F.min("number").alias("min_value"), F.max("number").alias("max_value")
+    )
+    width = F.length("label").alias("prefix_width")
+    return found.select("source", "task", "position", "label", "tokens", width, "integers", "min_value", "max_value")

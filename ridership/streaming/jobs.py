@@ -243,33 +243,28 @@ def stream_dedupe_records(
 ) -> DataFrame:
     """Pass each record id downstream once, with its earliest storeTime.
 
-    Each micro-batch keeps the earliest copy per id and drops ids already passed by an
-    earlier batch. Only ids first stored within ``horizon_days`` of the batch's earliest
-    storeTime are consulted, which bounds the state read per batch the way a watermark
-    on storeTime would; copies of one id never lie further apart.
+    Each micro-batch keeps the earliest copy per id and drops ids that an earlier batch
+    had. What each batch had is kept in ``<root>/state``, so the output may be moved or
+    compacted. Only ids stored within ``horizon_days`` of the batch's earliest storeTime are
+    consulted, which bounds the state read per batch the way a watermark on storeTime
+    would; copies of one id never lie further apart.
     """
     root = root or run_dir(spark, "stream_dedupe_records")
     rows = read_records(spark, data_dir, streaming=True).select("record_id", "storeTime")
-    horizon = horizon_days * 24 * MICROS_PER_HOUR
+    horizon = _dt.timedelta(days=horizon_days)
 
     def first_copies(batch: DataFrame, batch_id: int) -> DataFrame:
-        firsts = batch.groupBy("record_id").agg(F.min("storeTime").alias("first_store"))
-        path = f"{root}/table"
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return firsts
-        low = batch.agg(F.min("storeTime")).first()[0]
-        if low is None:
+        # Written once: the time bound and the new ids follow from the written rows.
+        path = f"{root}/state/batch_id={batch_id}"
+        batch.groupBy("record_id").agg(F.min("storeTime").alias("first_store")).write.mode("overwrite").parquet(path)
+        firsts = spark.read.schema(_FIRST_SEEN).parquet(path)
+        low = firsts.agg(F.min("first_store")).first()[0]
+        if low is None or batch_id == 0:
             return firsts
         # A literal bound on first_store reaches the Parquet scan, so row groups of
         # batches older than the horizon are skipped by their statistics, unread.
-        seen = spark.read.schema("record_id bigint, first_store timestamp, batch_id bigint").parquet(path)
-        recent = seen.where(
-            (F.col("batch_id") < batch_id)
-            & (F.col("first_store") >= F.lit(low - _dt.timedelta(microseconds=horizon)))
-        )
+        seen = spark.read.schema(f"{table_schema(_FIRST_SEEN)}, batch_id bigint").parquet(f"{root}/state")
+        recent = seen.where((F.col("batch_id") < batch_id) & (F.col("first_store") >= F.lit(low - horizon)))
         return firsts.join(recent.select("record_id"), "record_id", "left_anti")
 
     drain(rows, root, first_copies)

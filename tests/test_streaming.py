@@ -83,6 +83,7 @@ def test_dedupe_across_batches_and_restarts(spark, sf001, tmp_path):
     records.where(F.col("storeTime") >= F.lit(cut)).write.mode("append").parquet(table)
     got = streams.stream_dedupe_records(spark, folder, root=root)
     want = records.groupBy("record_id").agg(F.min("storeTime").alias("first_store"))
+    assert spark.read.parquet(f"{root}/state").select("record_id").distinct().count() == want.count()
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
 

@@ -153,6 +153,16 @@ def typed_bodies(messages: DataFrame, body: StructType) -> DataFrame:
     return parsed.select(*held, "complete", *fields)
 
 
+def report_messages(messages: DataFrame, specs: tuple[ReportSpec, ...]) -> DataFrame:
+    """``report``, ``time_day`` and ``time_hour`` of every message in a log that holds a whole report."""
+    found = None
+    for spec in specs:
+        bodies = typed_bodies(subscribe(messages, spec.exchange, spec.routing_key), report_body(spec))
+        hours = bodies.where("complete").select(F.lit(spec.task).alias("report"), "time_day", "time_hour")
+        found = hours if found is None else found.unionByName(hours)
+    return found
+
+
 def parse_gender_reports(messages: DataFrame, spec: ReportSpec) -> DataFrame:
     """Gender report messages parsed back into typed report rows.
 

@@ -16,7 +16,7 @@ SPREAD = 64
 
 
 def installation_periods(installs: DataFrame) -> DataFrame:
-    """``cameraId``, ``since``, ``until``, ``site`` and ``elevator``, without overlaps.
+    """``cameraId``, ``since``, ``until``, ``install_id``, ``site`` and ``elevator``, without overlaps.
 
     Of several installations that cover a moment the one installed last counts, then the
     larger ``install_id``. ``until`` is excluded, and null while the camera hangs there. A
@@ -27,17 +27,17 @@ def installation_periods(installs: DataFrame) -> DataFrame:
     pieces = changes.withColumn("until", F.lead("since").over(Window.partitionBy("cameraId").orderBy("since")))
     covers = (F.col("installed_at") <= F.col("since")) & (F.col("removed_at").isNull() | (F.col("removed_at") > F.col("since")))
     covering = pieces.join(installs, "cameraId").where(covers)
-    last = F.max_by(F.struct("site", "elevator"), F.struct("installed_at", "install_id")).alias("place")
-    return covering.groupBy("cameraId", "since", "until").agg(last).select("cameraId", "since", "until", "place.site", "place.elevator")
+    last = F.max_by(F.struct("install_id", "site", "elevator"), F.struct("installed_at", "install_id")).alias("place")
+    return covering.groupBy("cameraId", "since", "until").agg(last).select("cameraId", "since", "until", "place.*")
 
 
 def with_place(rows: DataFrame, periods: DataFrame, at: str = "createTime") -> DataFrame:
-    """``rows`` with the ``site`` and ``elevator`` where their ``cameraId`` hung at the time ``at``.
+    """``rows`` with the ``install_id``, ``site`` and ``elevator`` where their ``cameraId`` hung at the time ``at``.
 
-    Both are null for rows without a camera or a fitting period. ``periods`` don't overlap,
+    All are null for rows without a camera or a fitting period. ``periods`` don't overlap,
     so no row is repeated; it is read twice and best written before.
     """
-    held = periods.select(F.col("cameraId").alias("_camera"), "since", "until", "site", "elevator")
+    held = periods.select(F.col("cameraId").alias("_camera"), "since", "until", "install_id", "site", "elevator")
     fits = (F.col("cameraId") == F.col("_camera")) & (F.col(at) >= F.col("since")) & (F.col("until").isNull() | (F.col(at) < F.col("until")))
     if periods.count() <= MAX_BROADCAST_PERIODS:
         return rows.join(F.broadcast(held), fits, "left").drop("_camera", "since", "until")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridership.functions.timekeys import MICROS_PER_HOUR, floor_div, hour_number
+from ridership.functions.payload import parsed_counts
+from ridership.functions.timekeys import MICROS_PER_HOUR, floor_div, hour_number, utc_timestamp
 from ridership.operators import decode as dec
 from ridership.operators import filters
 from ridership.operators import reports as rep
 from ridership.operators.sketches import heavy_hitters
-from ridership.sources import read_records
-from ridership.specs import GENDER
+from ridership.sources import Tables, read_installs, read_records
+from ridership.specs import AGE, GENDER
+from ridership.workspace import write_table
 
 
 def top_cameras_by_passengers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -143,3 +145,70 @@ def camera_traffic_anomalies(
         "score",
         F.when(F.col("score") > 0, "surge").otherwise("drop").alias("kind"),
     )
+
+
+def _epoch_day(time: Column | str) -> Column:
+    return floor_div(hour_number(time), 24)
+
+
+def camera_days(installs: DataFrame, first: int, last: int) -> DataFrame:
+    """``cameraId``, ``day``, ``site`` and ``elevator`` of each day from ``first`` to ``last`` on which a camera hung.
+
+    Days are numbers since the epoch (UTC). Of several installations on a day the one
+    installed last counts, then the larger ``install_id``.
+    """
+    removed = _epoch_day(F.timestamp_micros(F.unix_micros("removed_at") - 1))
+    since = F.greatest(_epoch_day("installed_at"), F.lit(first))
+    until = F.least(removed, F.lit(last))  # without the null of one that still hangs
+    held = installs.withColumns({"_since": since, "_until": until}).where("_since <= _until")
+    days = held.withColumn("day", F.explode(F.sequence("_since", "_until")))
+    place = F.max_by(F.struct("site", "elevator"), F.struct("installed_at", "install_id")).alias("place")
+    return days.groupBy("cameraId", "day").agg(place).select("cameraId", "day", "place.*")
+
+
+def _latest_sightings(records: DataFrame) -> DataFrame:
+    """The latest version of every record, with ``unreadable`` in place of its payload.
+
+    Payloads of the reports travel whole, as they are short. Of others the beginning does: it
+    only decides which of two versions stored at the same moment counts.
+    """
+    reported = F.col("task").isin(GENDER.task, AGE.task)
+    payload = F.when(F.coalesce(reported, F.lit(False)), F.col("result")).otherwise(F.substring("result", 1, 200))
+    version = F.struct((-F.unix_micros("storeTime")).alias("_stored"), "createTime", "task", payload.alias("result"), "cameraId", "storeTime")
+    latest = records.groupBy("record_id").agg(F.min(version).alias("v")).select("v.*").where("cameraId is not null")
+    unreadable = None
+    for spec in (GENDER, AGE):
+        broken = parsed_counts("result", spec).isNull()
+        is_task = F.col("task") == spec.task
+        unreadable = F.when(is_task, broken) if unreadable is None else unreadable.when(is_task, broken)
+    return latest.select("cameraId", "createTime", "storeTime", unreadable.alias("unreadable"))
+
+
+def camera_health_daily(
+    spark: SparkSession, data_dir: Tables, start: str = "2025-03-03 00:00:00", end: str = "2025-04-03 00:00:00", lag_hours: int = 8
+) -> DataFrame:
+    """Every day of every camera that hung somewhere: what it stored, and what was wrong with it.
+
+    Days are UTC days of storage. ``unreadable`` counts gender and age payloads that don't
+    decode, ``wrong_clock`` records without a time or with an impossible one, and ``late``
+    other records that missed their hour's run. ``silent_days`` tells for how many of its
+    days a camera has stored nothing. Cameras that never stored a record are left out.
+    """
+    first, after = (int(utc_timestamp(t).timestamp()) // 86_400 for t in (start, end))
+    wrong = F.coalesce(filters.wrong_clock(), F.lit(True))
+    cutoff = (hour_number("createTime") + F.lit(1 + lag_hours)) * F.lit(MICROS_PER_HOUR)
+    counts = _latest_sightings(read_records(spark, data_dir)).groupBy("cameraId", _epoch_day("storeTime").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("unreadable").alias("unreadable"),
+        F.count_if(wrong).alias("wrong_clock"),
+        F.count_if(~wrong & (F.unix_micros("storeTime") >= cutoff)).alias("late"),
+    )
+    counts = write_table(counts, "camera_day_counts")
+    hung = camera_days(read_installs(spark, data_dir), first, after - 1).join(counts.select("cameraId").distinct(), "cameraId", "left_semi")
+    values = ["records", "unreadable", "wrong_clock", "late"]
+    days = hung.join(counts, ["cameraId", "day"], "left").fillna(0, values)
+    in_order = Window.partitionBy("cameraId").orderBy("day")
+    days = days.withColumn("_n", F.row_number().over(in_order))
+    active = F.max(F.when(F.col("records") > 0, F.col("_n"))).over(in_order)
+    silent = (F.col("_n") - F.coalesce(active, F.lit(0))).cast("long").alias("silent_days")
+    return days.select("cameraId", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "site", "elevator", *values, silent)

@@ -63,16 +63,6 @@ def late_correction_messages(
     return _send(spark, changed_messages(known, lag_hours, on_error), outbox, publisher_factory)
 
 
-def delivered_hours(messages: DataFrame) -> DataFrame:
-    """``report``, ``time_day`` and ``time_hour`` of every report message in a broker log."""
-    found = None
-    for spec in SPECS:
-        bodies = msg.typed_bodies(msg.subscribe(messages, spec.exchange, spec.routing_key), msg.report_body(spec))
-        hours = bodies.where("complete").select(F.lit(spec.task).alias("report"), "time_day", "time_hour").distinct()
-        found = hours if found is None else found.unionByName(hours)
-    return found
-
-
 def broker_catchup_publish(
     spark: SparkSession,
     data_dir: Tables,
@@ -91,6 +81,6 @@ def broker_catchup_publish(
     _, end = previous_hour_range(as_of, lag_hours)
     first, last = (int(utc_timestamp(t).timestamp()) // 3600 for t in (start, end))
     due = spark.range(first, last).select(F.explode(F.array(*[F.lit(s.task) for s in SPECS])).alias("report"), F.col("id").alias("hour"))
-    missing = rep.with_report_keys(due).join(delivered_hours(read_messages(spark, data_dir)), ["report", "time_day", "time_hour"], "left_anti")
+    missing = rep.with_report_keys(due).join(msg.report_messages(read_messages(spark, data_dir), SPECS), ["report", "time_day", "time_hour"], "left_anti")
     missing = write_table(missing.select("report", "hour"), "missing_hours")
     return _send(spark, messages_of_hours(read_records(spark, data_dir), missing, start, end, on_error), outbox, publisher_factory)

@@ -23,14 +23,14 @@ def candidate_hours(spark: SparkSession, start_hour: int, end_hour: int) -> Data
 
 
 def run_outcomes(runs: DataFrame) -> DataFrame:
-    """Per (report, hour): attempts, whether one succeeded, and the latest status."""
+    """Per (report, hour): attempts, how many succeeded, and the latest status."""
     micros = F.unix_micros("hour_start")
     keyed = runs.where(F.pmod(micros, F.lit(MICROS_PER_HOUR)) == 0).withColumn(
         "hour", floor_div(micros, MICROS_PER_HOUR)
     )
     return keyed.groupBy("report", "hour").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max((F.col("status") == "ok").cast("int")).alias("has_ok"),
+        F.count_if(F.col("status") == "ok").alias("ok_runs"),
         F.max(F.struct("started_at", "run_id", "status")).alias("last"),
     )
 
@@ -41,7 +41,7 @@ def pending_hours(spark: SparkSession, runs: DataFrame, start_hour: int, end_hou
     joined = candidate_hours(spark, start_hour, end_hour).join(
         outcomes, ["report", "hour"], "left"
     )
-    pending = joined.where(F.coalesce(F.col("has_ok"), F.lit(0)) == 0)
+    pending = joined.where(F.coalesce(F.col("ok_runs"), F.lit(0)) == 0)
     return pending.select(
         "report",
         "hour",

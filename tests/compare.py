@@ -32,6 +32,7 @@ MODULES = [
     "ridership.plans.sites",
     "ridership.plans.sources",
     "ridership.plans.corrections",
+    "ridership.plans.delivery",
     "ridership.streaming.service",
     "ridership.streaming.dashboard",
     "ridership.streaming.jobs",

@@ -58,7 +58,7 @@ class Segment:
         return self.positions[self.ends[term - 1] if term else 0 : self.ends[term]]
 
     def find(self, windows: np.ndarray, slop: int = 0) -> Iterator[tuple[int, np.ndarray]]:
-        """The number and the start positions of each window that occurs.
+        """The number of each window that occurs, and the positions of its words, a row per occurrence.
 
         ``windows`` has a row of term hashes per window. With ``slop`` every word may stand
         up to that many words from its place, counted from the window's rarest word.
@@ -77,14 +77,27 @@ class Segment:
             for place in rare[1:]:
                 if not len(starts):
                     break
-                listed = self.postings(number[w, place])
-                low = np.maximum(starts + place - slop, self.at[row])
-                high = np.minimum(starts + place + slop, self.at[row + 1] - 1)
-                near = listed[np.minimum(np.searchsorted(listed, low), len(listed) - 1)]
-                met = (near >= low) & (near <= high)
+                _, met = self.near(number[w, place], starts + place, row, slop)
                 starts, row = starts[met], row[met]
             if len(starts):
-                yield int(w), starts
+                found = starts[:, None] + np.arange(windows.shape[1])
+                for place in rare[1:] if slop else ():
+                    found[:, place], _ = self.near(number[w, place], starts + place, row, slop)
+                yield int(w), found
+
+    def near(self, term: int, places: np.ndarray, row: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
+        """A position of the term for each of ``places``, and whether it lies in its document within ``slop``.
+
+        It is the place itself if the term stands there, and else the first position in reach.
+        """
+        listed = self.postings(term)
+        low = np.maximum(places - slop, self.at[row])
+        high = np.minimum(places + slop, self.at[row + 1] - 1)
+        near = listed[np.minimum(np.searchsorted(listed, low), len(listed) - 1)]
+        if slop:
+            exact = listed[np.minimum(np.searchsorted(listed, places), len(listed) - 1)]
+            near = np.where(exact == places, exact, near)
+        return near, (near >= low) & (near <= high)
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -143,10 +156,10 @@ def search(index: DataFrame, benchmark: DataFrame, slop: int = 0) -> DataFrame:
                     segment = Segment(np.frombuffer(terms, np.uint64), np.frombuffer(ends, np.int32), np.frombuffer(positions, np.int32), at)
                     marks = np.frombuffer(hit, bool).copy() if hit else np.zeros(at[-1], bool)
                     names = [set(x) for x in one.column("items")[0].as_py()] or [set() for _ in at[1:]]
-                    for size, (hashes, owner) in windows.items():
-                        for w, starts in segment.find(hashes, slop):
-                            marks[(starts[:, None] + np.arange(size)).ravel()] = True
-                            for doc in np.unique(np.searchsorted(at, starts, "right") - 1):
+                    for hashes, owner in windows.values():
+                        for w, places in segment.find(hashes, slop):
+                            marks[places.ravel()] = True
+                            for doc in np.unique(np.searchsorted(at, places[:, 0], "right") - 1):
                                 names[doc].add(items[owner[w]][0])
                     lists = pa.array([sorted(x) for x in names], pa.list_(pa.string()))
                     if last:

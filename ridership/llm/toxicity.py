@@ -13,14 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridership.llm import texts
-from ridership.llm.storage import first_by_hash, map_batches, read_table
+from ridership.llm.storage import first_by_hash, map_batches, read_table, written
 
 BITS = 22
 THRESHOLD = 0.7
+#: Features of all texts that a model is fitted on, at most: 4 bytes each.
+MAX_FEATURES = 50_000_000
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,10 +121,19 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000) -> SparseModel:
+def within_total(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """``rows`` whose arrays in ``column`` have at most ``limit`` elements together: the longest are left out."""
+    sizes = rows.select(F.size(column).alias("n")).groupBy("n").agg(F.sum("n").alias("all"))
+    running = sizes.select("n", F.sum("all").over(Window.orderBy("n")).alias("all"))
+    longest = running.where(F.col("all") <= limit).agg(F.max("n")).first()[0]
+    return rows.where(F.size(column) <= (-1 if longest is None else longest))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, max_features: int = MAX_FEATURES) -> SparseModel:
     """A model from up to ``max_rows`` labelled documents that aren't held out, the first by hash.
 
-    Rows without id or label take no part.
+    Should these have over ``max_features`` features together, the longest are left out: the
+    model is fitted in one process. Rows without id or label take no part.
     """
     known = (
         labels.where("doc_id is not null and toxic is not null")
@@ -140,7 +151,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000) ->
 
     rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
     kind = dict(docs.dtypes)["doc_id"]
-    table = map_batches(rows.select("doc_id", "text", "toxic"), extract, f"doc_id {kind}, toxic double, features array<int>").toArrow()
+    found = map_batches(rows.select("doc_id", "text", "toxic"), extract, f"doc_id {kind}, toxic double, features array<int>")
+    table = within_total(written(found, "toxicity_features"), "features", max_features).toArrow()
     order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
     lists = table["features"].combine_chunks()
     return calibrated_model([lists[int(i)].values.to_numpy() for i in order], table["toxic"].to_numpy()[order])

@@ -1,6 +1,8 @@
 import re
 
-from ridership.llm.decontamination import find_contaminated
+import pyarrow as pa
+
+from ridership.llm.decontamination import Segment, find_contaminated, passage_windows
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 PASSAGE = "Why does the old Lighthouse keeper étude count twelve grey gulls before the morning ferry leaves?"
@@ -50,6 +52,13 @@ def test_slop_finds_words_near_their_places(spark):
     assert found == {1, 2}
 
 
+def test_slop_marks_the_words_that_matched():
+    segment = Segment.of(pa.array(["w", "one two x three four", "one two three four"]))
+    window = passage_windows([("a", "one two three four")])[4][0]
+    found = {tuple(map(int, places)) for _, rows in segment.find(window, slop=1) for places in rows}
+    assert found == {(1, 2, 4, 5), (6, 7, 8, 9)}
+
+
 def test_no_rows(no_docs, odd_docs, spark):
     nothing = spark.createDataFrame([], "item_id string, text string")
     assert find_contaminated(no_docs, nothing).count() == 0

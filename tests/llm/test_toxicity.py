@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ridership.llm.toxicity import features, fit_toxicity, held_out, score_documents
+from ridership.llm.toxicity import features, fit_toxicity, held_out, score_documents, within_total
 
 
 def test_held_out_accuracy(spark):
@@ -30,6 +30,12 @@ def test_features_are_words_pairs_and_skips():
     assert rows[3] < rows[0] and len(rows[4] & rows[0]) == 2
 
 
+def test_the_longest_texts_are_left_out_beyond_the_limit(spark):
+    rows = spark.createDataFrame([(n, list(range(n))) for n in (0, 2, 2, 3, 9)], "n int, found array<int>")
+    kept = {limit: sorted(r["n"] for r in within_total(rows, "found", limit).collect()) for limit in (1, 4, 8, 16)}
+    assert kept == {1: [0], 4: [0, 2, 2], 8: [0, 2, 2, 3], 16: [0, 2, 2, 3, 9]}
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs, spark):
     docs = odd_docs()
     labels = spark.createDataFrame([(4, None), (None, 1)], "doc_id long, toxic int")

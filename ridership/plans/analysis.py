@@ -215,13 +215,15 @@ def passenger_count_forecast(
     data_dir: str,
     alpha: float = 0.25,
     until: str | None = None,
+    max_days: int = 60,
 ) -> DataFrame:
     """Forecast the next day's hourly passenger counts from the hourly gender totals.
 
     The forecast for an hour of the day is an exponentially weighted mean of that hour's
-    count over all earlier days with a report (weight ``(1 - alpha) ** age``), with hours
-    without a report row counted as zero. ``low`` and ``high`` bound it by two weighted
-    standard deviations. The last day of history is ``until`` (UTC date) or the last day
+    count over the last ``max_days`` days (weight ``(1 - alpha) ** age``). Days without any
+    report are skipped, and other hours without a report row count as zero. ``low`` and
+    ``high`` bound it by two weighted standard deviations. The last day of history is
+    ``until`` (UTC date) or the last day
     that sightings fill to its end. Sightings stored before they were seen come from
     cameras whose clocks run ahead and don't move that day.
     """
@@ -238,7 +240,7 @@ def passenger_count_forecast(
     else:
         seen = read_records(spark, data_dir).where("createTime <= storeTime")
         last = seen.select(floor_div(F.max(hour_number("createTime")) + 1, 24) - 1).scalar()
-    window = sums.where(F.col("day") <= last)
+    window = sums.where((F.col("day") <= last) & (F.col("day") > last - F.lit(max_days)))
     present = window.select("day").distinct()
     grid = present.select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod"))
     filled = grid.join(window, ["day", "hod"], "left").select(

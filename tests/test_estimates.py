@@ -114,6 +114,8 @@ def test_forecast_beats_a_flat_mean_on_a_held_out_day(spark, sf001):
     flat_err = sum(abs(flat - actual.get(h, 0)) for h in pred)
     assert err < flat_err
     assert all(r["low"] <= r["forecast_people"] <= r["high"] for r in fc)
+    # Days of cameras whose clocks were reset don't count.
+    assert all(r["days_used"] == 24 for r in fc)
 
 
 def test_traffic_anomalies_are_far_from_the_norm(spark, sf001):

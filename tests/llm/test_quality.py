@@ -4,6 +4,8 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from ridership.llm.quality_forest import COUNTS, fit_forest, judge_documents, keep_good, statistics
 
@@ -74,6 +76,21 @@ def test_forest_rejects_repeated_words_and_lines(spark, junk):
     assert sum(judged[i]["kept"] == (i % 10 != 0) for i in unseen) >= 0.98 * len(unseen)
 
 
+def test_forest_learns_from_every_labelled_document(spark):
+    """Also from the few bad ones among many, whatever the order of ids or of their hashes."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 8))) for _ in range(500)]
+    rows = [(i, " ".join(rng.choices(words, k=30))) for i in range(7000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    place = Window.orderBy(F.desc(F.shiftrightunsigned(F.xxhash64("doc_id"), 1)))
+    last = docs.withColumn("bad", F.row_number().over(place) <= 300)
+    # Symbols stuck to the words of bad texts are made up for this test.
+    docs = last.select("doc_id", F.when(F.col("bad"), F.replace("text", F.lit(" "), F.lit("*** "))).otherwise(F.col("text")).alias("text"), "bad")
+    forest = fit_forest(docs, docs.selectExpr("doc_id", "int(not bad) quality"))
+    wrong = judge_documents(docs, forest).join(docs, "doc_id").where("kept = bad").count()
+    assert wrong <= 10
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs, spark):
     docs = odd_docs()
     labels = spark.createDataFrame([(4, None), (None, 1)], "doc_id long, quality int")

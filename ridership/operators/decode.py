@@ -42,6 +42,16 @@ def decode(records: DataFrame, spec: ReportSpec, result: str = "result") -> Data
     return parsed.withColumns(counts).drop(PARSED)
 
 
+def where_decoded(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows that fit a condition on decoded columns.
+
+    The optimizer would move a filter below the projections that decode, and there repeat
+    the whole decoding for every column that each step mentions. It leaves a generator in
+    its place, and this one yields a row once or not at all.
+    """
+    return rows.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_fits")).drop("_fits")
+
+
 def _total(counts: list[Column]) -> Column:
     """The sum of some counts, or null if it doesn't fit a long."""
     total = counts[0]
@@ -65,7 +75,7 @@ def handle_errors(df: DataFrame, spec: ReportSpec, on_error: str = "fail") -> Da
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
     if on_error == "drop":
-        return df.where(F.col("valid"))
+        return where_decoded(df, F.col("valid"))
     message = F.concat(
         F.lit(f"malformed {spec.task} payload ("),
         F.coalesce(payload_reason("result", spec), F.lit(REASON_OVERFLOW)),

@@ -103,7 +103,7 @@ def people_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = dec.decode_by_task(read_records(spark, data_dir), (GENDER, AGE))
     _, people = dec.slot_people(max(len(GENDER.fields), len(AGE.fields)))
-    return rows.where(F.col(dec.SLOT).isNotNull()).select("record_id", "task", people.alias("peopleNum"))
+    return dec.where_decoded(rows, F.col(dec.SLOT).isNotNull()).select("record_id", "task", people.alias("peopleNum"))
 
 
 def positional_count(

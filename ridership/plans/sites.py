@@ -17,6 +17,14 @@ from ridership.specs import AGE, GENDER
 from ridership.workspace import write_table
 
 
+#: Rows that one task puts in order, so that its memory doesn't grow with the table.
+TASK_ROWS = 500_000
+
+
+def _partitions(rows: DataFrame) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // TASK_ROWS))
+
+
 def _periods(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return write_table(installation_periods(read_installs(spark, data_dir)), "installation_periods")
 
@@ -33,7 +41,9 @@ def site_hourly_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elevator_rides(spark: SparkSession, data_dir: str, gap_seconds: int = 60) -> DataFrame:
     """Each camera's rides, in which passengers seen several times count once."""
-    return group_rides(sightings(read_records(spark, data_dir)), gap_seconds)
+    records = read_records(spark, data_dir)
+    seen = write_table(sightings(records, _partitions(records)), "sightings")
+    return group_rides(seen, gap_seconds, partitions=_partitions(seen))
 
 
 def site_lift_peaks(spark: SparkSession, data_dir: Tables, gap_seconds: int = 60) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from ridership.operators.rides import sightings
 from ridership.plans.records import age_observations, gender_observations, people_total
+from ridership.sources import read_records
 from ridership.specs import AGE, GENDER
 
 
@@ -12,6 +14,7 @@ from ridership.specs import AGE, GENDER
         (age_observations, len(AGE.fields)),
         (gender_observations, len(GENDER.fields)),
         (people_total, len(AGE.fields) + len(GENDER.fields)),
+        (lambda spark, tables: sightings(read_records(spark, tables)), len(AGE.fields) + len(GENDER.fields)),
     ],
 )
 def test_a_payload_is_decoded_once(spark, sf0001, query, fields):

@@ -1,5 +1,7 @@
 """Places of cameras that moved, and rides across blocks of time."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from ridership.functions.timekeys import utc_timestamp
 from ridership.operators import places
 from ridership.operators.rides import group_rides, sightings
 from ridership.plans.analysis import demographics_hourly_joined
+from ridership.plans import sites
 from ridership.plans.sites import elevator_rides, site_hourly_demographics
 from tests.made_up import gender, records
 
@@ -55,3 +58,14 @@ def test_rides_do_not_depend_on_the_blocks(spark, sf0001):
     from ridership.sources import read_records
 
     assert whole == sorted(map(tuple, group_rides(sightings(read_records(spark, sf0001)), 60, 100).collect()))
+
+
+def test_rides_are_dealt_to_more_tasks_as_records_grow(spark, sf0001, monkeypatch):
+    """With few rows a task, and the same rides."""
+    rides = sorted(map(tuple, elevator_rides(spark, sf0001).collect()))
+    monkeypatch.setattr(sites, "TASK_ROWS", 50)
+    found = elevator_rides(spark, sf0001)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"RepartitionByExpression \[cameraId.*?\], (\d+)", plan)]
+    assert dealt and min(dealt) > spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, found.collect())) == rides

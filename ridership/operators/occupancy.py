@@ -18,7 +18,7 @@ def _daily(uses: DataFrame, start: str, end: str) -> DataFrame:
     return days.withColumns({"_from": F.greatest(first, midnight), "_to": F.least(last, midnight + F.lit(MICROS_PER_DAY - 1))})
 
 
-def most_at_once(uses: DataFrame, group: str, thing: str, start: str, end: str) -> DataFrame:
+def most_at_once(uses: DataFrame, group: str, thing: str, start: str, end: str, partitions: int | None = None) -> DataFrame:
     """Per ``group`` and UTC ``day``: things ``used``, the ``peak`` of things at one moment, and ``peak_at``.
 
     A thing is in use from ``start`` to ``end`` of each of its rows, both included. Rows of one
@@ -26,12 +26,15 @@ def most_at_once(uses: DataFrame, group: str, thing: str, start: str, end: str)
     first moment of the day with that number.
 
     Rows are put in order per thing and day, and the merged ones per group and day. Rides of
-    a camera lie at least a minute apart, so a lift has at most 1440 a day and camera.
+    a camera lie at least a minute apart, so a lift has at most 1440 a day and camera. With
+    ``partitions``, the days of all groups are dealt to so many tasks once, for every step.
     """
+    days = _daily(uses, start, end).select(group, "_day", thing, "_from", "_to")
+    if partitions:
+        days = days.repartition(partitions, group, "_day")
     of_thing = Window.partitionBy(group, "_day", thing).orderBy("_from", "_to")
     before = F.max("_to").over(of_thing.rowsBetween(Window.unboundedPreceding, -1))
-    marked = _daily(uses, start, end).select(group, "_day", thing, "_from", "_to", before.alias("_before"))
-    opens = marked.withColumn("_opens", F.when(F.col("_from") <= F.col("_before"), 0).otherwise(1))
+    opens = days.withColumn("_before", before).withColumn("_opens", F.when(F.col("_from") <= F.col("_before"), 0).otherwise(1))
     spans = opens.withColumn("_span", F.sum("_opens").over(of_thing.rowsBetween(Window.unboundedPreceding, 0)))
     merged = spans.groupBy(group, "_day", thing, "_span").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
     begins = F.struct(F.col("_from").alias("at"), F.lit(1).alias("change"), (F.col("_span") == 1).cast("int").alias("first"))

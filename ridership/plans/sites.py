@@ -52,8 +52,9 @@ def site_lift_peaks(spark: SparkSession, data_dir: Tables, gap_seconds: int = 60
     A lift is in use from the first to the last sighting of a ride, whichever of its cameras
     saw it. Rides of cameras without a known place are left out.
     """
-    rides = with_place(elevator_rides(spark, data_dir, gap_seconds), _periods(spark, data_dir), "ride_start")
-    peaks = most_at_once(rides.where("site is not null"), "site", "elevator", "ride_start", "ride_end")
+    rides = write_table(elevator_rides(spark, data_dir, gap_seconds), "elevator_rides")
+    placed = with_place(rides, _periods(spark, data_dir), "ride_start").where("site is not null")
+    peaks = most_at_once(placed, "site", "elevator", "ride_start", "ride_end", _partitions(rides))
     return peaks.select("site", "day", F.col("used").alias("lifts_used"), F.col("peak").alias("peak_lifts"), "peak_at")
 
 

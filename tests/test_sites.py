@@ -11,7 +11,7 @@ from ridership.operators import places
 from ridership.operators.rides import group_rides, sightings
 from ridership.plans.analysis import demographics_hourly_joined
 from ridership.plans import sites
-from ridership.plans.sites import elevator_rides, site_hourly_demographics
+from ridership.plans.sites import elevator_rides, site_hourly_demographics, site_lift_peaks
 from tests.made_up import gender, records
 
 
@@ -61,11 +61,12 @@ def test_rides_do_not_depend_on_the_blocks(spark, sf0001):
 
 
 def test_rides_are_dealt_to_more_tasks_as_records_grow(spark, sf0001, monkeypatch):
-    """With few rows a task, and the same rides."""
-    rides = sorted(map(tuple, elevator_rides(spark, sf0001).collect()))
+    """With few rows a task, and the same rides and peaks."""
+    rides, peaks = (sorted(map(tuple, q(spark, sf0001).collect())) for q in (elevator_rides, site_lift_peaks))
     monkeypatch.setattr(sites, "TASK_ROWS", 50)
     found = elevator_rides(spark, sf0001)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     dealt = [int(n) for n in re.findall(r"RepartitionByExpression \[cameraId.*?\], (\d+)", plan)]
     assert dealt and min(dealt) > spark.sparkContext.defaultParallelism
     assert sorted(map(tuple, found.collect())) == rides
+    assert sorted(map(tuple, site_lift_peaks(spark, sf0001).collect())) == peaks

Search for personal data looks closer only where an entity can start

Symptom: op6_surrogates spends most of its CPU time on searching texts, though few hold personal data.
Evidence: Over 0.51 GB of documents the two stages that search took 249 and 341 task seconds. Each character was tried against all five kinds of entity, and each word against the e-mail pattern.
Fix: One look at a character now rules out phone numbers, cards, addresses and names, and e-mail addresses are sought only in texts with an "@". What is found stays the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 941 -> 388 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 12331 -> 2524 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 109 -> 22 s, peak JVM execution memory of a task 77 -> 77 MB; with hot keys, at 0.6 GB of input CPU 560 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -44,21 +44,26 @@ NAME = (
 )
 #: Country codes of phone numbers, with the plus sign.
 COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
-ENTITY = "|".join((EMAIL, PHONE, CARD, ADDRESS, NAME))
+#: First characters of all entities but e-mail addresses: few characters of a text, so one look rules out the others.
+STARTS = "[+0-9" + "".join(sorted({t[0] for ts in TITLES.values() for t in ts})) + "]"
+#: All entities but e-mail addresses.
+NO_EMAIL = f"(?={STARTS})(?:" + "|".join((PHONE, CARD, ADDRESS, NAME)) + ")"
 
 
 def entity_pattern(text: Column) -> Column:
     """The pattern that finds the entities of ``text``.
 
-    It is ``ENTITY``, except that numbers of this text with a wrong check digit are no cards.
-    The pattern passes over them instead of matching them, as a card or an address may start
-    within: four digits before a card look like its first ones.
+    E-mail addresses may start at any word, so they are only sought in a text with an "@".
+    Numbers of this text with a wrong check digit are no cards. The pattern passes over them
+    instead of matching them, as a card or an address may start within: four digits before a
+    card look like its first ones.
     """
-    numbers = F.regexp_extract_all(text, F.lit(f"(?=({CARD}))"), F.lit(1))
+    numbers = F.regexp_extract_all(text, F.lit(f"(?=[3-6])(?=({CARD}))"), F.lit(1))
     wrong = F.array_distinct(F.filter(numbers, lambda n: ~F.call_function("luhn_check", _digits(n))))
-    before, after = ENTITY.split(CARD)
+    before, after = NO_EMAIL.split(CARD)
     passing = F.concat(F.lit(before + "(?!(?:"), F.array_join(wrong, "|"), F.lit(")(?![0-9A-Za-z]))" + CARD + after))
-    return F.when(F.size(wrong) > 0, passing).otherwise(F.lit(ENTITY))
+    email = F.when(text.contains("@"), EMAIL + "|").otherwise("")
+    return F.concat(email, F.when(F.size(wrong) > 0, passing).otherwise(F.lit(NO_EMAIL)))
 
 
 def _digits(number: Column) -> Column:

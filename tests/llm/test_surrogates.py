@@ -49,6 +49,20 @@ def test_only_numbers_with_a_right_check_digit_are_cards(spark):
         assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", old) and text[5] == old[5]
 
 
+def test_search_skips_what_no_entity_starts_with_and_finds_all_kinds(odd_docs):
+    """Made-up entities of every kind, also right behind and before other characters."""
+    names = [f"{title} {name}" for titles in surrogates.TITLES.values() for title in titles for name in ("Anna Weber", "Петрова")]
+    found = [*names, "+1 (625) 555-7196", "4405240589021364", "78.118.65.158", "9.9.9.9", "%a@b.c", "Mr.@b.c", "+49@b.c"]
+    docs = odd_docs(*TEXTS, *found, *(f"{a}{e}{b}" for e in found for a, b in (("x", "."), ("1", "1"), ("é", " "), (" +", "@"), ("\n.", "-"))))
+    pattern = surrogates.entity_pattern(F.col("text"))
+    every = "|".join((surrogates.EMAIL, surrogates.PHONE, surrogates.CARD, surrogates.ADDRESS, surrogates.NAME))
+    kinds = F.regexp_extract_all("text", F.lit(every), F.lit(0))
+    rows = docs.select("text", pattern.alias("pattern"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("found"), kinds.alias("expected")).collect()
+    assert all(r["found"] == r["expected"] for r in rows)
+    assert {r["text"] for r in rows if r["found"] == [r["text"]]} >= set(found)
+    assert all(r["pattern"].startswith(surrogates.EMAIL) == ("@" in r["text"]) for r in rows if r["text"] is not None)
+
+
 def test_texts_without_personal_data_stay(odd_docs):
     docs = odd_docs()
     before = sorted(docs.select("doc_id", "text").collect(), key=str)

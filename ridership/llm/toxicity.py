Toxicity features are sorted, not hashed, to drop repeated ones

Symptom: op3_toxicity spends nearly all of its CPU time in the Python step that scores texts.
Evidence: Over 0.51 GB of documents scoring took 135 task seconds, 3 of them in the JVM. Over 25 MB of texts, 7.3 of the 10 seconds spent on features went into np.unique, which fills a hash table with mostly distinct numbers; sorting them took 0.2.
Fix: The numbers are sorted in place and repeated neighbours dropped. Features, model and scores stay the same.
Effect: at 0.6 GB of input CPU 472 -> 217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3503 -> 828 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 12.23 GB, longest task 82 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 286 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -39,7 +39,11 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pair = texts.mix(h[:-gap] * np.uint64(2 * gap + 1) + texts.mix(h[gap:] + np.uint64(gap)))
         keys.append(pair[same])
         rows.append(row[gap:][same])
-    found = np.unique((np.concatenate(rows) << np.uint64(BITS)) | (np.concatenate(keys) >> np.uint64(64 - BITS)))
+    found = (np.concatenate(rows) << np.uint64(BITS)) | (np.concatenate(keys) >> np.uint64(64 - BITS))
+    found.sort()  # np.unique fills a hash table first, which takes far longer where most features are distinct
+    first = np.ones(len(found), bool)
+    first[1:] = found[1:] != found[:-1]
+    found = found[first]
     offsets = np.searchsorted(found, np.arange(len(column) + 1, dtype=np.uint64) << np.uint64(BITS))
     return (found & np.uint64(2**BITS - 1)).astype(np.int32), offsets
 

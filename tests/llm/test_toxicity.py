@@ -30,6 +30,18 @@ def test_features_are_words_pairs_and_skips():
     assert rows[3] < rows[0] and len(rows[4] & rows[0]) == 2
 
 
+def test_features_come_sorted_and_once_a_text():
+    """Repeated words, pairs and whole texts, among empty and null ones."""
+    texts = ["a b a b a b c", None, "a b a b a b c", "", " ", "c c c c", "b"]
+    found, at = features(pa.array(texts))
+    rows = [found[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)]
+    assert rows == [sorted(set(r)) for r in rows]
+    assert [len(r) for r in rows] == [9, 0, 9, 0, 0, 3, 1] and rows[0] == rows[2]
+    for empty in ([], [None], [""]):
+        found, at = features(pa.array(empty, pa.string()))
+        assert len(found) == 0 and at.tolist() == [0] * (len(empty) + 1)
+
+
 def test_the_longest_texts_are_left_out_beyond_the_limit(spark):
     rows = spark.createDataFrame([(n, list(range(n))) for n in (0, 2, 2, 3, 9)], "n int, found array<int>")
     kept = {limit: sorted(r["n"] for r in within_total(rows, "found", limit).collect()) for limit in (1, 4, 8, 16)}

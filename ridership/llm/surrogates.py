Each surrogate is drawn once, not for every character it replaces

Symptom: op6_surrogates takes twice as long to replace personal data as to find it.
Evidence: Over 0.51 GB of documents the step that finds entities took 48 task seconds and the one that replaces them 104. Its plan held one expression that drew a surrogate anew for each character and each kind of entity.
Fix: The entities that mentions stand for and the surrogates drawn for them are columns of their own; the last step only writes them in the format of the text. Surrogates stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 941 -> 388 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 12331 -> 2524 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 109 -> 22 s, peak JVM execution memory of a task 77 -> 77 MB; with hot keys, at 0.6 GB of input CPU 560 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -146,9 +146,8 @@ def draw(identity: Column, key: str, attempt: Column) -> Column:
     )
 
 
-def surrogate(value: Column, key: str, attempts: Column) -> Column:
-    """The replacement of the entity ``value``; ``attempts`` tells which identities drew again."""
-    drawn = F.transform(identities(value), lambda i: draw(i, key, F.coalesce(attempts[i], F.lit(0))))
+def surrogate(value: Column, drawn: Column) -> Column:
+    """The replacement of the entity ``value``, written with what was ``drawn`` for its identities."""
     first = F.get(drawn, F.lit(0))
 
     def digit(c: Column, i: Column) -> Column:
@@ -229,14 +228,23 @@ def replaced(docs: DataFrame, key: str) -> DataFrame:
     matched = wider.select("*", F.when(named, F.regexp_extract_all(text, F.col("pattern"), F.lit(0))).otherwise(F.col("titled")).alias("found"))
     between = matched.select("*", F.when(F.size("found") > 0, F.split(text, F.col("pattern"), -1)).alias("gaps"))
 
-    def new(mention: Column) -> Column:
-        person = F.get(F.filter("persons", lambda p: F.substring_index(p, " ", -2) == mention), F.lit(0))
-        later = F.substring_index(surrogate(person, key, F.col("attempts")), " ", -2)
-        return F.when(person.isNotNull(), later).otherwise(surrogate(mention, key, F.col("attempts")))
+    def whole(mention: Column) -> Column:
+        return F.coalesce(F.get(F.filter("persons", lambda p: F.substring_index(p, " ", -2) == mention), F.lit(0)), mention)
 
-    pieces = F.zip_with("gaps", F.transform("found", new), lambda g, n: F.concat(g, F.coalesce(n, F.lit(""))))
+    def drawn(entity: Column) -> Column:
+        return F.transform(identities(entity), lambda i: draw(i, key, F.coalesce(F.col("attempts")[i], F.lit(0))))
+
+    # Columns of their own, as a lambda works out an expression anew wherever it names it.
+    entities = between.select("*", F.transform("found", whole).alias("entities"))
+    draws = entities.select("*", F.transform("entities", drawn).alias("drawn"))
+
+    def new(entity: Column, i: Column) -> Column:
+        written_out = surrogate(entity, F.get("drawn", i))
+        return F.when(entity == F.get("found", i), written_out).otherwise(F.substring_index(written_out, " ", -2))
+
+    pieces = F.zip_with("gaps", F.transform("entities", new), lambda g, n: F.concat(g, F.coalesce(n, F.lit(""))))
     new_text = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(text)
-    return between.select(F.col("doc").withField("text", new_text).alias("doc"), "found")
+    return draws.select(F.col("doc").withField("text", new_text).alias("doc"), "found")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

@@ -96,5 +96,11 @@ def test_mentions_of_one_entity_stay_one(spark):
     assert n[4].replace(" ", "") == n[5] != "4111111111111111" and is_card(n[5])
 
 
+def test_surrogates_are_drawn_in_one_step(odd_docs):
+    """The step that puts them into the text only formats them; a draw there would be repeated for each character."""
+    plan = surrogates.replaced(odd_docs(*TEXTS), "k")._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    assert [i for i, step in enumerate(plan) if "sha2(" in step] == [1]
+
+
 def test_no_rows(no_docs):
     assert replace_personal_data(no_docs, "k").count() == 0
